@@ -34,7 +34,7 @@ def _fail(msg: str, value) -> F.Column:
     return F.raise_error(F.concat(F.lit(msg), F.coalesce(value.cast("string"), F.lit("NULL"))))
 
 
-def conform_weather_facts(raw: DataFrame, kpi: DataFrame) -> DataFrame:
+def conform_weather_facts(raw: DataFrame, kpi: DataFrame, first_by: tuple[str, ...] = ()) -> DataFrame:
     """Map raw weather rows to daily facts, one row per
     (station_id, date_, common_kpi_name, common_unit).
 
@@ -43,7 +43,8 @@ def conform_weather_facts(raw: DataFrame, kpi: DataFrame) -> DataFrame:
     so 203 tenths become exactly 20.3. Flags are ignored. An invalid date or
     value, or an id longer than 11 characters, fails the query. Among repeats of
     a key the smallest value wins, then the smallest observation time (NULLs
-    last). No date cut is applied here.
+    last). ``first_by`` names raw columns that decide first (for example the
+    arrival time of a streamed line). No date cut is applied here.
     """
     mapped = map_kpi_by_name(raw, kpi)
     date = parse_compact_date(F.col("date_"))
@@ -61,8 +62,11 @@ def conform_weather_facts(raw: DataFrame, kpi: DataFrame) -> DataFrame:
         .otherwise(scaled)
         .alias("data_value"),
         "observ_time",
+        *first_by,
     )
-    return pick_first(typed, FACT_KEY, [F.col("data_value"), F.col("observ_time")])
+    order = [F.col(c) for c in first_by] + [F.col("data_value"), F.col("observ_time")]
+    first = pick_first(typed, FACT_KEY, order)
+    return first.drop(*first_by) if first_by else first
 
 
 def conform_weather_stations(parsed: DataFrame) -> DataFrame:

@@ -48,7 +48,7 @@ def load_air_quality(wh: Warehouse, records: DataFrame, history_start: str = AIR
     flat = flatten_air_records(records)
     run_id = new_run_id()
     gate = failed_delivery_days(flat, kpi, history_start)
-    wh.append("failed_days", gate)
+    wh.append("failed_days", new_rows(gate, wh.failed_days(), ["delivery_day", "rule"]))
     failed = wh.failed_days().select("delivery_day").distinct()
     # One row per rejected delivery day: bounded by the calendar, safe to broadcast.
     passing = flat.join(F.broadcast(failed), "delivery_day", "left_anti")

@@ -36,3 +36,19 @@ def read_air_ndjson(spark: SparkSession, paths: str | Sequence[str], prefix: str
     )
     cols = delivery_columns(F.col("_metadata.file_path"), prefix)
     return df.select(*cols, *[F.col(f.name) for f in AIR_JSON_SCHEMA.fields]).select(*AIR_RECORD_SCHEMA.fieldNames())
+
+
+def day_folders_glob(root: str, folders: Sequence[str]) -> str:
+    """One glob over the files directly under the given day folders of ``root``."""
+    return f"{root.rstrip('/')}/{{{','.join(folders)}}}/*"
+
+
+def read_air_day_folders(
+    spark: SparkSession, root: str, first_run_day, last_run_day, prefix: str = "airq"
+) -> DataFrame:
+    """Records of the day folders read by daily runs from ``first_run_day`` to
+    ``last_run_day``: each run reads only the files directly under the previous
+    day's folder, which is complete by then. All folders go through one scan."""
+    from stratus.sources.selection import air_day_folders
+
+    return read_air_ndjson(spark, day_folders_glob(root, air_day_folders(first_run_day, last_run_day, prefix)), prefix)
