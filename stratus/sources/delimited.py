@@ -97,17 +97,31 @@ def write_quoted_delimited(df: DataFrame, path: str, sep: str = "|", mode: str =
     )
 
 
+# Stands in for a quoted empty field while reading, so that it is told apart
+# from an unquoted empty field (NULL); mapped back to "" afterwards.
+_EMPTY_MARK = "\u0000"
+
+
 def read_quoted_delimited(spark: SparkSession, path: str, schema: StructType, sep: str = "|") -> DataFrame:
-    """Read back what :func:`write_quoted_delimited` wrote, with ``schema``."""
-    return (
+    """Read back what :func:`write_quoted_delimited` wrote, with ``schema``: an
+    unquoted empty field is NULL, a quoted empty field an empty string."""
+    df = (
         spark.read.schema(schema)
         .option("sep", sep)
         .option("quote", '"')
         .option("escape", '"')
         .option("header", True)
         .option("mode", "FAILFAST")
+        .option("emptyValue", _EMPTY_MARK)
         .option("timestampFormat", TIMESTAMP_TEXT)
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
         .csv(path)
     )
+    cols = [
+        F.when(F.col(f.name) == _EMPTY_MARK, F.lit("")).otherwise(F.col(f.name)).alias(f.name)
+        if isinstance(f.dataType, StringType)
+        else F.col(f.name)
+        for f in schema.fields
+    ]
+    return df.select(*cols)
