@@ -11,14 +11,16 @@ from pyspark.sql import DataFrame, SparkSession
 from stratus.plans.air_loads import load_air_quality
 from stratus.plans.warehouse import Warehouse
 from stratus.plans.weather_loads import load_weather_dimensions, load_weather_facts
+from stratus.sources.parallelism import spread
 
 # Country of the monthly climate report.
 REPORT_COUNTRY = "GM"
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """One raw table of a tables folder (``<tables_dir>/<name>.parquet``)."""
-    return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
+    """One raw table of a tables folder (``<tables_dir>/<name>.parquet``), spread
+    over the cluster when the file cannot be split into enough scan tasks."""
+    return spread(spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet"))
 
 
 _built: dict[tuple[str, str], str] = {}

@@ -315,3 +315,19 @@ def refresh_dimensions_on_change(spark: SparkSession, tables_dir: str) -> DataFr
         RUN_TIME,
     )
 
+
+
+def refresh_weather_year_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Year-file versions taken by daily runs over 2021-2023, each loading only the
+    lines appended since the previous take: lines and facts added per take."""
+    from stratus.plans.year_file_refresh import refresh_weather_year_files as refresh
+
+    wh = Warehouse.fresh(spark, "year-file-refresh")
+    return refresh(
+        wh,
+        read_table(spark, tables_dir, "file_listing"),
+        _rows(spark, tables_dir),
+        FIRST_RUN_DAY,
+        LAST_RUN_DAY,
+        RUN_TIME,
+    )

@@ -34,7 +34,9 @@ def _fail(msg: str, value) -> F.Column:
     return F.raise_error(F.concat(F.lit(msg), F.coalesce(value.cast("string"), F.lit("NULL"))))
 
 
-def conform_weather_facts(raw: DataFrame, kpi: DataFrame, first_by: tuple[str, ...] = ()) -> DataFrame:
+def conform_weather_facts(
+    raw: DataFrame, kpi: DataFrame, first_by: tuple[str, ...] = (), keep_first_by: bool = False
+) -> DataFrame:
     """Map raw weather rows to daily facts, one row per
     (station_id, date_, common_kpi_name, common_unit).
 
@@ -44,7 +46,8 @@ def conform_weather_facts(raw: DataFrame, kpi: DataFrame, first_by: tuple[str, .
     value, or an id longer than 11 characters, fails the query. Among repeats of
     a key the smallest value wins, then the smallest observation time (NULLs
     last). ``first_by`` names raw columns that decide first (for example the
-    arrival time of a streamed line). No date cut is applied here.
+    arrival time of a streamed line); ``keep_first_by`` keeps the winner's
+    values of those columns. No date cut is applied here.
     """
     mapped = map_kpi_by_name(raw, kpi)
     date = parse_compact_date(F.col("date_"))
@@ -66,7 +69,7 @@ def conform_weather_facts(raw: DataFrame, kpi: DataFrame, first_by: tuple[str, .
     )
     order = [F.col(c) for c in first_by] + [F.col("data_value"), F.col("observ_time")]
     first = pick_first(typed, FACT_KEY, order)
-    return first.drop(*first_by) if first_by else first
+    return first if keep_first_by or not first_by else first.drop(*first_by)
 
 
 def conform_weather_stations(parsed: DataFrame) -> DataFrame:

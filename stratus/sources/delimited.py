@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType, TimestampType
 
 from stratus.schemas import WEATHER_CSV_COLUMNS
+from stratus.sources.parallelism import spread
 
 # Text form of timestamps in delimited files: microseconds and an explicit
 # offset, so that the instant survives a round trip in any session time zone.
@@ -55,12 +56,13 @@ def read_weather_year_files(spark: SparkSession, paths: str | Sequence[str], pre
     """Headerless comma-separated weather year files into the eight positional text
     columns, plus ``src_file``: the object path from ``prefix`` on.
 
-    gzip files cannot be split, so each file is one read task; the result is
-    repartitioned by the caller's next shuffle (aggregate or join) anyway.
+    gzip files cannot be split, so each file is one read task; the lines are
+    spread over the cluster before any further work when there are fewer
+    files than cores.
     """
     df = read_delimited(spark, paths, WEATHER_CSV_COLUMNS, sep=",", header=False)
     src = F.regexp_extract(F.col("_file"), "(" + prefix.strip("/") + "/[^/]+)$", 1)
-    return df.select(*WEATHER_CSV_COLUMNS, src.alias("src_file"))
+    return spread(df.select(*WEATHER_CSV_COLUMNS, src.alias("src_file")))
 
 
 def quoted_line(df: DataFrame, sep: str = "|") -> F.Column:
