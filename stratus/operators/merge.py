@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -38,11 +38,30 @@ def new_rows(batch: DataFrame, target: DataFrame, keys: Sequence[str]) -> DataFr
 
 
 def fail_on_repeated_keys(df: DataFrame, keys: Sequence[str], what: str) -> DataFrame:
-    """Pass rows through, failing the query if any key occurs more than once."""
+    """One row per key, failing the query if any key occurs more than once.
+
+    An aggregate rather than a window: the count is pre-aggregated on the map
+    side, so even a key repeated millions of times costs one row per task.
+    """
     keys = list(keys)
-    n = F.count(F.lit(1)).over(Window.partitionBy(*keys))
-    flag = F.when(n > 1, F.raise_error(F.lit(f"repeated key in {what}"))).otherwise(F.lit(True))
-    return df.select("*", flag.alias("_unique")).where(F.col("_unique")).drop("_unique")
+    payload = [c for c in df.columns if c not in keys]
+    grouped = df.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("_n"), F.first(F.struct(*[F.col(c) for c in payload])).alias("_row")
+    )
+    flag = F.when(F.col("_n") > 1, F.raise_error(F.lit(f"repeated key in {what}"))).otherwise(F.lit(True))
+    out = [F.col(c) if c in keys else F.col(f"_row.{c}").alias(c) for c in df.columns]
+    return grouped.where(flag).select(*out)
+
+
+def broadcast_bounded(df: DataFrame, max_rows: int = 2_000_000) -> DataFrame:
+    """Broadcast a dimension after checking that it holds at most ``max_rows`` rows.
+
+    Joining facts to a broadcast dimension needs no shuffle of the facts, so a
+    station holding a third of all facts cannot pile up in one task. Beyond
+    the bound the join is left to Spark (sort-merge with adaptive skew
+    splitting).
+    """
+    return F.broadcast(df) if df.count() <= max_rows else df
 
 
 def upsert(target: DataFrame, batch: DataFrame, keys: Sequence[str], update_cols: Sequence[str]) -> DataFrame:

@@ -16,6 +16,7 @@ from stratus.functions.dates import parse_compact_date, parse_iso_day
 from stratus.functions.numbers import finite_decimal, is_integer_text
 from stratus.operators.air import has_station_key, in_history, is_hourly
 from stratus.operators.kpi import map_kpi_by_name_unit
+from stratus.operators.merge import broadcast_bounded
 
 
 class CheckFailed(ValueError):
@@ -192,7 +193,7 @@ def link_checks(
     pairs = kpi.select("common_kpi_name", "common_unit").distinct()
     weather_stations = stations.where(F.col("source") == "noaa")
     counts = [
-        facts.join(stations.select("station_id"), "station_id", "left_anti"),
+        facts.join(broadcast_bounded(stations.select("station_id")), "station_id", "left_anti"),
         facts.join(F.broadcast(pairs), ["common_kpi_name", "common_unit"], "left_anti"),
         weather_stations.join(countries.select("country_id"), "country_id", "left_anti"),
         inventory.join(weather_stations.select("station_id"), "station_id", "left_anti"),

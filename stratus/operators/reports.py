@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stratus.functions.dates import as_date
+from stratus.operators.merge import broadcast_bounded
 from stratus.schemas import FACT_COLUMNS
 
 # Sentinels of the monthly report: a temperature with no fact in the month, and
@@ -34,11 +35,11 @@ def restrict_to_country(facts: DataFrame, stations: DataFrame, country_id: str)
     """Facts of stations whose ``country_id`` equals ``country_id`` exactly.
 
     A semi-join: facts of unknown stations drop and no fact is repeated. The
-    filtered station ids are one country's slice of a dimension table; Spark
-    broadcasts them when its size estimate allows and shuffles otherwise.
+    country's station ids are broadcast after a size check, so the facts are
+    never shuffled by station (one station may hold a large share of them).
     """
     ids = stations.where(F.col("country_id") == F.lit(country_id)).select("station_id")
-    return facts.join(ids, "station_id", "left_semi")
+    return facts.join(broadcast_bounded(ids), "station_id", "left_semi")
 
 
 def monthly_stats(facts: DataFrame) -> DataFrame:
@@ -84,7 +85,7 @@ def monthly_report_all_countries(facts: DataFrame, stations: DataFrame) -> DataF
     """The monthly climate report for every country at once, tagged with the
     station's country; stations without a country and unknown stations drop."""
     countries = stations.where(F.col("country_id").isNotNull()).select("station_id", "country_id")
-    tagged = facts.join(countries, "station_id", "inner")
+    tagged = facts.join(broadcast_bounded(countries), "station_id", "inner")
     return tagged.groupBy("country_id", "station_id", month_of().alias("month")).agg(*_report_measures())
 
 

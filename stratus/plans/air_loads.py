@@ -7,10 +7,12 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stratus.functions.dates import parse_iso_day
 from stratus.operators.air import (
     derive_air_stations_first_delivery,
     first_delivery_wins,
     flatten_air_records,
+    in_history,
     per_delivery_means,
 )
 from stratus.operators.kpi import seed_kpi_lookup
@@ -23,6 +25,12 @@ from stratus.schemas import FACT_KEY, STATION_COLUMNS
 AIR_HISTORY_START = "2021-02-01"
 
 
+def per_day_years(flat: DataFrame, history_start: str) -> DataFrame:
+    """Distinct calendar years of the UTC days of readings in history."""
+    day = parse_iso_day(F.col("date_utc"))
+    return flat.where(in_history(history_start)).select(F.year(day).alias("year")).where(F.col("year").isNotNull()).distinct()
+
+
 @dataclass
 class AirLoad:
     run_id: str
@@ -66,6 +74,9 @@ def load_air_quality(wh: Warehouse, records: DataFrame, history_start: str = AIR
         "data_value",
         F.lit(None).cast("string").alias("observ_time"),
     )
-    wh.append_facts(new_rows(facts, wh.facts(), FACT_KEY), run_id)
+    # The stored facts are probed only in the years the batch touches (a short list).
+    years = [r[0] for r in per_day_years(passing, history_start).collect()]
+    stored = wh.facts().where(F.col("year").isin(years) & (F.col("source") == "openaq"))
+    wh.append_facts(new_rows(facts, stored, FACT_KEY), run_id)
     added = wh.facts().where(F.col("run_id") == run_id)
     return AirLoad(run_id, wh.failed_days(), added)

@@ -91,13 +91,10 @@ def _pending(lines: DataFrame, wh: Warehouse, path: str) -> DataFrame:
     return joined.drop("_last")
 
 
-def _failing_versions(df: DataFrame, bad: F.Column) -> set:
-    rows = df.groupBy("file_modified").agg(F.count_if(bad).alias("n")).where(F.col("n") > 0).collect()
-    return {r["file_modified"] for r in rows}
-
-
-def _versions(df: DataFrame) -> list:
-    return sorted(r["file_modified"] for r in df.select("file_modified").distinct().collect())
+def _version_gate(df: DataFrame, bad: F.Column) -> tuple[list, set]:
+    """All file versions in ``df`` and those holding a row that breaks the gate (one small job)."""
+    rows = df.groupBy("file_modified").agg(F.count_if(bad).alias("n")).collect()
+    return sorted(r["file_modified"] for r in rows), {r["file_modified"] for r in rows if r["n"] > 0}
 
 
 def load_weather_dimensions(
@@ -125,7 +122,7 @@ def load_weather_dimensions(
 
     # Stations: first-wins across versions, smallest row within a version.
     st = parse_station_lines(_pending(station_lines, wh, STATIONS_FILE))
-    bad = _failing_versions(st, F.col("id").isNull())
+    versions, bad = _version_gate(st, F.col("id").isNull())
     ok = st.where(~F.col("file_modified").isin(list(bad))) if bad else st
     typed = ok.select(
         "file_modified",
@@ -140,20 +137,18 @@ def load_weather_dimensions(
     order = [F.col("file_modified"), F.col("latitude"), F.col("longitude"), F.col("elevation"), F.col("name")]
     first = pick_first(typed, ["station_id"], order).select(*STATION_COLUMNS)
     wh.append("stations", new_rows(first, wh.stations(), ["station_id"]))
-    for v in _versions(ok):
-        manifest_rows.append((STATIONS_FILE, v))
+    manifest_rows += [(STATIONS_FILE, v) for v in versions if v not in bad]
     result.failed += [(STATIONS_FILE, v, "null id") for v in sorted(bad)]
 
     # Countries: same merge rule.
     co = parse_country_lines(_pending(country_lines, wh, COUNTRIES_FILE))
-    bad = _failing_versions(co, F.col("country_id").isNull())
+    versions, bad = _version_gate(co, F.col("country_id").isNull())
     ok = co.where(~F.col("file_modified").isin(list(bad))) if bad else co
     typed = ok.select("file_modified", "country_id", "country", F.lit("noaa").alias("source"))
     first = pick_first(typed, ["country_id"], [F.col("file_modified"), F.col("country")])
     first = first.select("country_id", "country", "source")
     wh.append("countries", new_rows(first, wh.countries(), ["country_id"]))
-    for v in _versions(ok):
-        manifest_rows.append((COUNTRIES_FILE, v))
+    manifest_rows += [(COUNTRIES_FILE, v) for v in versions if v not in bad]
     result.failed += [(COUNTRIES_FILE, v, "null country_id") for v in sorted(bad)]
 
     # Inventory: the latest version holding a key sets its years.
@@ -167,14 +162,14 @@ def load_weather_dimensions(
         strict_int(F.col("from_year"), "from_year").alias("from_year"),
         strict_int(F.col("until_year"), "until_year").alias("until_year"),
     )
-    null_ids = _failing_versions(inv, F.col("id").isNull())
+    inv_versions, null_ids = _version_gate(inv, F.col("id").isNull())
     repeats = (
         mapped.groupBy("file_modified", *INVENTORY_KEY).count().where(F.col("count") > 1)
         .select("file_modified").distinct().collect()
     )
     bad = null_ids | {r["file_modified"] for r in repeats}
     ok = mapped.where(~F.col("file_modified").isin(list(bad))) if bad else mapped
-    versions = _versions(inv.where(~F.col("file_modified").isin(list(bad))) if bad else inv)
+    versions = [v for v in inv_versions if v not in bad]
     if versions:
         newest = pick_first(ok, INVENTORY_KEY, [-F.unix_micros("file_modified")]).select(*INVENTORY_COLUMNS)
         merged = upsert(wh.inventory(), newest, INVENTORY_KEY, ["from_year", "until_year"])
