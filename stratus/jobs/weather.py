@@ -291,10 +291,19 @@ RUN_TIME = dt.time(23, 0, 0)
 
 
 def changed_files(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Files new or strictly newer at the 2022-09-30 run than at the 2022-06-30 run."""
+    """Files new or strictly newer at the 2022-09-30 run than at the 2022-06-30 run.
+
+    The previous run's taken versions are recorded in a manifest table (as a
+    run does once its load has succeeded); the current run compares the
+    listing with that stored manifest.
+    """
     listing = read_table(spark, tables_dir, "file_listing")
-    taken = selection.latest_versions(listing, PREVIOUS_RUN).select("path", "modified_at")
-    return selection.changed_files(listing, taken, CURRENT_RUN)
+    wh = Warehouse.fresh(spark, "changed-files")
+    previous = selection.latest_versions(listing, PREVIOUS_RUN)
+    wh.append("manifest", previous.select(
+        F.lit("file").alias("kind"), "path", "modified_at", F.to_date(F.lit(PREVIOUS_RUN[:10])).alias("run_day")
+    ))
+    return selection.changed_files(listing, wh.manifest().select("path", "modified_at"), CURRENT_RUN)
 
 
 def refresh_dimensions_on_change(spark: SparkSession, tables_dir: str) -> DataFrame:

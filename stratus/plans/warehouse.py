@@ -166,14 +166,26 @@ class Warehouse:
     def append_facts(self, facts: DataFrame, run_id: str) -> None:
         """Append facts, partitioned by the calendar year of ``date_``.
 
-        Each task writes its own rows, clustered by year, station and day, so
-        no year is funnelled through one task and Parquet min/max statistics
-        skip row groups for station or date predicates.
+        Each task writes its own rows, clustered by year, source, station and
+        day, so no year is funnelled through one task and Parquet min/max
+        statistics skip row groups for source, station or date predicates.
         """
         out = facts.select(*FACT_COLUMNS, F.lit(run_id).alias("run_id"), F.year("date_").alias("year"))
-        out = out.sortWithinPartitions("year", "station_id", "date_")
+        out = out.sortWithinPartitions("year", "source", "station_id", "date_")
         self.append("facts", out, partition_by=("year",))
 
+    def kpi_names(self) -> DataFrame:
+        from stratus.operators.kpi import KPI_SCHEMA
+
+        return self.read("kpi_names", KPI_SCHEMA)
+
+    def seed_kpi_names(self, source: str | None = None) -> None:
+        """Add the measure lookup rows (of one source, or all) not stored yet."""
+        from stratus.operators.kpi import KPI_KEY, seed_kpi_lookup
+        from stratus.operators.merge import new_rows
+
+        self.append("kpi_names", new_rows(seed_kpi_lookup(self.spark, source), self.kpi_names(), KPI_KEY))
+
     def stations(self) -> DataFrame:
         return self.read("stations", STATION_SCHEMA)
 

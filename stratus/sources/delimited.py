@@ -52,6 +52,37 @@ def read_delimited(
     return df.select(*columns, F.col("_metadata.file_path").alias("_file"))
 
 
+def write_delimited(df: DataFrame, path: str, sep: str = ",", header: bool = False, quote_all: bool = False, mode: str = "errorifexists") -> None:
+    """Write delimited text. ``quote_all`` quotes every non-null field (see
+    :func:`write_quoted_delimited`); otherwise only fields that need it are
+    quoted, with inner quotes doubled. White space is never trimmed and NULL is
+    an empty field."""
+    if quote_all:
+        write_quoted_delimited(df, path, sep=sep, mode=mode)
+        return
+    (
+        df.write.mode(mode)
+        .option("sep", sep)
+        .option("quote", '"')
+        .option("escape", '"')
+        .option("header", header)
+        .option("nullValue", "")
+        .option("timestampFormat", TIMESTAMP_TEXT)
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
+        .csv(path)
+    )
+
+
+def read_weather_year_range(spark: SparkSession, root: str, since, run_date, prefix: str = "wx/by_year") -> DataFrame:
+    """Backfill read: only the year files from the year of ``since`` to the year of
+    ``run_date`` are opened, and every file is cut at ``since``."""
+    from stratus.sources.selection import backfill_year_files, dated_since
+
+    paths = [f"{root.rstrip('/')}/{p}" for p in backfill_year_files(since, run_date, prefix)]
+    return dated_since(read_weather_year_files(spark, paths, prefix), since)
+
+
 def read_weather_year_files(spark: SparkSession, paths: str | Sequence[str], prefix: str = "wx/by_year") -> DataFrame:
     """Headerless comma-separated weather year files into the eight positional text
     columns, plus ``src_file``: the object path from ``prefix`` on.

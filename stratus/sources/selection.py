@@ -79,3 +79,24 @@ def changed_files(listing: DataFrame, taken: DataFrame, run_at: str | dt.datetim
         F.col("modified_at") > F.col("_taken_at"), F.lit("changed")
     )
     return joined.select("path", "modified_at", "size_bytes", status.alias("status")).where(F.col("status").isNotNull())
+
+
+def list_files(spark, files_glob: str, root: str | None = None) -> DataFrame:
+    """Listing of the files matching a glob: (path, modified_at, size_bytes).
+
+    Uses the binary-file source without reading any content. With ``root``,
+    paths are made relative to it, as object paths in a bucket listing are.
+    """
+    listing = spark.read.format("binaryFile").load(files_glob).select(
+        F.col("path"), F.col("modificationTime").alias("modified_at"), F.col("length").alias("size_bytes")
+    )
+    if root:
+        base = root.rstrip("/") + "/"
+        rel = F.substring_index(F.col("path"), base, -1)
+        listing = listing.select(rel.alias("path"), "modified_at", "size_bytes")
+    return listing
+
+
+def record_taken(manifest_rows: DataFrame, taken: DataFrame) -> DataFrame:
+    """Manifest rows for versions that a successful load took; call only after the load."""
+    return taken.select("path", "modified_at").join(manifest_rows.select("path", "modified_at"), ["path", "modified_at"], "left_anti")

@@ -125,3 +125,11 @@ def test_dimension_versions_first_wins_and_rerun_is_noop(spark):
     again = load_weather_dimensions(wh, stations, inventory, countries)
     assert again.taken == [] or all(p == "wx/countries.txt" for p, _ in again.taken)
     assert wh.stations().count() == 2
+
+
+def test_seeding_the_lookup_twice_adds_nothing(spark):
+    wh = Warehouse.fresh(spark, "test-kpi")
+    wh.seed_kpi_names("noaa")
+    wh.seed_kpi_names("noaa")
+    wh.seed_kpi_names()
+    assert wh.kpi_names().count() == 15

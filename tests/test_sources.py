@@ -14,10 +14,16 @@ from pyspark.sql import functions as F
 
 from stratus.plans.air_files import reconcile_air_files
 from stratus.plans.warehouse import fresh_dir
-from stratus.sources.delimited import read_quoted_delimited, read_weather_year_files, write_quoted_delimited
+from stratus.sources.delimited import (
+    read_quoted_delimited,
+    read_weather_year_files,
+    read_weather_year_range,
+    write_delimited,
+    write_quoted_delimited,
+)
 from stratus.sources.fixed_width import parse_country_lines, parse_station_lines
 from stratus.sources.ndjson import read_air_day_folders, read_air_ndjson
-from stratus.sources.selection import air_day_folders, backfill_year_files, changed_files, latest_versions
+from stratus.sources.selection import air_day_folders, backfill_year_files, changed_files, latest_versions, list_files
 
 
 def local(path: str) -> str:
@@ -128,3 +134,31 @@ def test_backfill_years_and_changed_files(spark):
     taken = latest_versions(listing, "2022-06-30 23:59:59").select("path", "modified_at")
     out = {r.path: (r.status, r.size_bytes) for r in changed_files(listing, taken, "2022-09-30 00:00:00").collect()}
     assert out == {"a": ("changed", 2), "c": ("new", 1)}
+
+
+def test_listing_feeds_changed_files(spark):
+    root = local(fresh_dir(spark, "test-listing"))
+    _write_gzip(f"{root}/wx/stations.txt", "GME00000001  52.5200   13.4050   34.0    NORDFELD\n")
+    listing = list_files(spark, f"{root}/wx/*", root=root)
+    rows = listing.collect()
+    assert [r.path for r in rows] == ["wx/stations.txt"] and rows[0].size_bytes > 0
+    taken = spark.createDataFrame([("wx/stations.txt", rows[0].modified_at)], "path string, modified_at timestamp")
+    assert changed_files(listing, taken, dt.datetime.now().strftime("%Y-%m-%d %H:%M:%S")).count() == 0
+
+
+def test_year_range_reader_opens_only_the_range(spark):
+    root = local(fresh_dir(spark, "test-year-range"))
+    _write_gzip(f"{root}/wx/by_year/2021.csv.gz", "A0000000001,20210301,TMAX,1,,,,\n")
+    _write_gzip(f"{root}/wx/by_year/2022.csv.gz", "A0000000001,20220301,TMAX,1,,,,\nA0000000001,20220316,TMAX,2,,,,\nA0000000001,20230101,TMAX,3,,,,\n")
+    _write_gzip(f"{root}/wx/by_year/2023.csv.gz", "A0000000001,20230101,TMAX,4,,,,\n")
+    got = sorted(r.data_value for r in read_weather_year_range(spark, root, "2022-03-15", "2023-06-30").collect())
+    assert got == ["2", "3", "4"]
+
+
+def test_plain_delimited_writer_quotes_only_when_needed(spark):
+    df = spark.createDataFrame([("a|b", None, " x ")], "p string, q string, r string")
+    path = fresh_dir(spark, "test-plain")
+    write_delimited(df, path, sep="|", header=True)
+    files = [open(os.path.join(local(path), f)).read().splitlines() for f in os.listdir(local(path)) if f.endswith(".csv")]
+    assert all(lines[0] == "p|q|r" for lines in files)
+    assert [line for lines in files for line in lines[1:]] == ['"a|b"|| x ']
