@@ -1,8 +1,8 @@
-"""Reference SQL (DuckDB) for the air-quality jobs in :mod:`stratus.jobs.air`."""
+"""SQL (DuckDB) stating what the air-quality jobs in :mod:`stratus.jobs.air` return."""
 
 from __future__ import annotations
 
-from stratus.jobs.reference_sql import (
+from stratus.jobs.sql_parts import (
     FAILED_CTE,
     FLAT_CTE,
     HISTORY,

@@ -1,10 +1,10 @@
-"""Index of the jobs that have reference SQL: job name -> (job, SQL)."""
+"""Index of the jobs that have result SQL: job name -> (job, SQL)."""
 
 from __future__ import annotations
 
 from stratus.jobs import air, air_sql, warehouse, warehouse_sql, weather, weather_sql
 
-REFERENCE_SQL = {
+RESULT_SQL = {
     "flatten_air_records": (air.flatten_air_records, air_sql.FLATTEN_AIR_RECORDS_SQL),
     "within_history": (air.within_history, air_sql.WITHIN_HISTORY_SQL),
     "hourly_only": (air.hourly_only, air_sql.HOURLY_ONLY_SQL),

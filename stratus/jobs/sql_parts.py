@@ -1,4 +1,4 @@
-"""Shared pieces of the reference SQL that states what the jobs return.
+"""Shared pieces of the SQL that states what the jobs return.
 
 The statements run on DuckDB over the raw tables registered as views under
 their own names (``weather_rows``, ``air_records``, ``station_lines``,

@@ -1,9 +1,9 @@
-"""Reference SQL (DuckDB) for the cross-source jobs in :mod:`stratus.jobs.warehouse`."""
+"""SQL (DuckDB) stating what the cross-source jobs in :mod:`stratus.jobs.warehouse` return."""
 
 from __future__ import annotations
 
 from stratus.jobs.air_sql import LOAD_AIR_QUALITY_SQL
-from stratus.jobs.reference_sql import (
+from stratus.jobs.sql_parts import (
     FAILED_CTE,
     FLAT_CTE,
     HISTORY,

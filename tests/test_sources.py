@@ -77,6 +77,7 @@ def test_weather_csv_reader_keeps_first_line_and_fails_on_bad_lines(spark):
     rows = read_weather_year_files(spark, f"{root}/wx/by_year/*.csv.gz").collect()
     assert len(rows) == 2 and rows[0].src_file == "wx/by_year/2021.csv.gz"
     assert {r.observ_time for r in rows} == {None, "0700"}
+    # A deliberately short line (seven fields), made up for the test.
     _write_gzip(f"{root}/wx/by_year/2022.csv.gz", "GME00000001,20220201,TMAX,52,,,E\n")
     with pytest.raises((PySparkException, Py4JJavaError)):
         read_weather_year_files(spark, f"{root}/wx/by_year/*.csv.gz").collect()
@@ -97,6 +98,7 @@ def test_ndjson_reader_keeps_text_and_paths(spark):
     assert {r.value for r in rows} == {"10", "1.0"}
     assert rows[0].delivery_day == "2021-02-01" and rows[0].file_name == "airq/2021-02-01/a.ndjson.gz"
     assert {r.mobile for r in rows} == {"false"}
+    # A deliberately broken JSON line, made up for the test.
     _write_gzip(f"{root}/airq/2021-02-02/b.ndjson.gz", _air_line() + "\n{not json\n")
     with pytest.raises((PySparkException, Py4JJavaError)):
         read_air_ndjson(spark, f"{root}/airq/*/*.ndjson.gz").collect()
