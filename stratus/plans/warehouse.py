@@ -6,6 +6,7 @@ Tables:
 * ``stations``   station dimension of both sources, appended first-wins
 * ``countries``  country dimension, appended first-wins
 * ``inventory``  years per station and measure, replaced as a whole on each upsert
+  (versions under ``inventory/v=<n>``, committed in ``inventory.versions``)
 * ``manifest``   file versions taken by dimension loads
 * ``failed_days`` air delivery days rejected by the load gate
 * ``reports/<name>`` materialised reports
@@ -13,7 +14,7 @@ Tables:
 Plain Parquet has no transactions, so writes follow two rules: an append only
 ever adds rows for keys not stored yet (a retried or repeated load adds
 nothing), and a replaced table is written to a new version folder that readers
-pick up only once Spark has marked it complete. A path that a plan reads is
+pick up only once the version is committed to the table's version log. A path that a plan reads is
 never overwritten by the same plan.
 """
 
@@ -60,6 +61,7 @@ FAILED_DAYS_SCHEMA = StructType(
         StructField("n", LongType(), True),
     ]
 )
+VERSION_LOG_SCHEMA = StructType([StructField("version", IntegerType(), False)])
 STORED_FACT_SCHEMA = StructType(
     FACT_SCHEMA.fields
     + [StructField("run_id", StringType(), True), StructField("year", IntegerType(), True)]
@@ -87,12 +89,6 @@ def fresh_dir(spark: SparkSession, label: str) -> str:
     return f"{shared_dir(spark)}/stratus/{label}-{uuid.uuid4().hex[:12]}"
 
 
-def _hadoop_fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
-
-
 class Warehouse:
     """Tables of one warehouse under ``root``."""
 
@@ -125,34 +121,29 @@ class Warehouse:
             w = w.partitionBy(*partition_by)
         w.parquet(self.path(name))
 
-    def _versions(self, name: str) -> list[int]:
-        fs, base = _hadoop_fs(self.spark, self.path(name))
-        if not fs.exists(base):
-            return []
-        out = []
-        for st in fs.listStatus(base):
-            n = st.getPath().getName()
-            if st.isDirectory() and n.startswith("v=") and fs.exists(st.getPath().suffix("/_SUCCESS")):
-                out.append(int(n[2:]))
-        return sorted(out)
+    def _latest_version(self, name: str) -> int | None:
+        log = self.read(f"{name}.versions", VERSION_LOG_SCHEMA)
+        return log.agg(F.max("version")).collect()[0][0]
 
     def read_versioned(self, name: str, schema: StructType) -> DataFrame:
-        """The latest complete version of a replaced table (empty if none)."""
-        versions = self._versions(name)
-        if not versions:
+        """The latest committed version of a replaced table (empty if none)."""
+        latest = self._latest_version(name)
+        if latest is None:
             return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema).parquet(self.path(f"{name}/v={versions[-1]}"))
+        return self.spark.read.schema(schema).parquet(self.path(f"{name}/v={latest}"))
 
     def replace(self, name: str, df: DataFrame) -> None:
-        """Write ``df`` as the next version of ``name``.
+        """Write ``df`` as the next version of ``name``, then commit it.
 
-        Readers switch to it only when the write has completed, so a failed
-        write leaves the table as it was, and the plan may read the version it
-        replaces.
+        The version's files are written first; only then is its number
+        appended to the table's version log, which is what readers follow. A
+        failed write therefore leaves the table as it was, and a plan may read
+        the version it replaces.
         """
-        versions = self._versions(name)
-        nxt = (versions[-1] + 1) if versions else 1
-        df.write.mode("errorifexists").parquet(self.path(f"{name}/v={nxt}"))
+        latest = self._latest_version(name)
+        nxt = (latest or 0) + 1
+        df.write.mode("overwrite").parquet(self.path(f"{name}/v={nxt}"))
+        self.append(f"{name}.versions", self.spark.createDataFrame([(nxt,)], VERSION_LOG_SCHEMA))
 
     # ------------------------------------------------------------ named tables
 

@@ -16,6 +16,6 @@ def spread(df: DataFrame) -> DataFrame:
     so no extra shuffle is added where it is not needed.
     """
     target = df.sparkSession.sparkContext.defaultParallelism
-    if df._jdf.rdd().getNumPartitions() < target:
+    if df.rdd.getNumPartitions() < target:
         return df.repartition(target)
     return df

@@ -2,12 +2,18 @@
 
 from __future__ import annotations
 
+import contextlib
+import io
+
 from stratus.jobs import air, weather
 from tests.conftest import tables
 
 
 def plan(df) -> str:
-    return df._jdf.queryExecution().executedPlan().toString()
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        df.explain()
+    return out.getvalue()
 
 
 def test_lookup_join_is_broadcast_and_scan_is_pruned(spark):
