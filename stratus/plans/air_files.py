@@ -6,11 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stratus.operators.quality import reconcile_counts
+from stratus.plans.air_loads import AIR_HISTORY_START, AirLoad, load_air_quality
+from stratus.plans.warehouse import Warehouse
 from stratus.schemas import AIR_JSON_SCHEMA
 from stratus.sources.ndjson import delivery_columns, read_air_ndjson
 
 
-def reconcile_air_files(spark: SparkSession, files_glob: str, prefix: str = "airq") -> DataFrame:
+def reconcile_air_files(spark: SparkSession, files_glob: str | list[str], prefix: str = "airq") -> DataFrame:
     """Per delivery day: non-empty text lines in its files, records parsed from them,
     and whether the two agree.
 
@@ -18,9 +20,7 @@ def reconcile_air_files(spark: SparkSession, files_glob: str, prefix: str = "air
     still appears), a line count, and a full parse; only per-day counts are
     combined. No line is taken as a header.
     """
-    files = (
-        spark.read.format("binaryFile").load(files_glob).select(*delivery_columns(F.col("path"), prefix))
-    )
+    files = spark.read.format("binaryFile").load(files_glob).select(*delivery_columns(F.col("path"), prefix))
     lines = (
         spark.read.text(files_glob)
         .where(F.length(F.trim(F.col("value"))) > 0)
@@ -33,3 +33,25 @@ def reconcile_air_files(spark: SparkSession, files_glob: str, prefix: str = "air
     record = F.struct(*[F.col(f.name) for f in AIR_JSON_SCHEMA.fields])
     rows = parsed.groupBy("delivery_day").agg(F.count(record).alias("rows"))
     return reconcile_counts(lines, rows, files)
+
+
+def line_count_failures(counts: DataFrame) -> DataFrame:
+    """Gate rows (delivery_day, rule, n) for days whose lines and parsed rows differ."""
+    return counts.where(~F.col("passed")).select(
+        "delivery_day", F.lit("line_count").alias("rule"), F.abs(F.col("lines") - F.col("rows")).alias("n")
+    )
+
+
+def load_air_files(
+    spark: SparkSession,
+    wh: Warehouse,
+    files_glob: str | list[str],
+    prefix: str = "airq",
+    history_start: str = AIR_HISTORY_START,
+) -> AirLoad:
+    """Load delivered NDJSON files: read them with the fixed schema, add the
+    line-count check of each day to the gate, and load as
+    :func:`stratus.plans.air_loads.load_air_quality` does."""
+    records = read_air_ndjson(spark, files_glob, prefix)
+    failed = line_count_failures(reconcile_air_files(spark, files_glob, prefix))
+    return load_air_quality(wh, records, history_start, failed)

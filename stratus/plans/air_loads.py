@@ -38,7 +38,12 @@ class AirLoad:
     added: DataFrame
 
 
-def load_air_quality(wh: Warehouse, records: DataFrame, history_start: str = AIR_HISTORY_START) -> AirLoad:
+def load_air_quality(
+    wh: Warehouse,
+    records: DataFrame,
+    history_start: str = AIR_HISTORY_START,
+    extra_failed: DataFrame | None = None,
+) -> AirLoad:
     """Load air-quality deliveries as if each delivery day ran on its own, in day order.
 
     ``records`` holds the nested records of any number of delivery days. A
@@ -50,12 +55,16 @@ def load_air_quality(wh: Warehouse, records: DataFrame, history_start: str = AIR
     keys already stored win over all of them. Stations are derived the same
     way. Processing all pending days in one job gives exactly the result of
     running them one after another, because earlier deliveries always win.
+    ``extra_failed`` adds (delivery_day, rule, n) rows from checks made on the
+    delivered files themselves, such as line counts.
     """
     spark = records.sparkSession
     kpi = seed_kpi_lookup(spark, "openaq")
     flat = flatten_air_records(records)
     run_id = new_run_id()
     gate = failed_delivery_days(flat, kpi, history_start)
+    if extra_failed is not None:
+        gate = gate.unionByName(extra_failed.select("delivery_day", "rule", F.col("n").cast("bigint")))
     wh.append("failed_days", new_rows(gate, wh.failed_days(), ["delivery_day", "rule"]))
     failed = wh.failed_days().select("delivery_day").distinct()
     # One row per rejected delivery day: bounded by the calendar, safe to broadcast.

@@ -5,14 +5,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stratus.plans.air_files import line_count_failures, reconcile_air_files
 from stratus.plans.air_loads import AIR_HISTORY_START, load_air_quality
 from stratus.plans.warehouse import Warehouse
 from stratus.schemas import AIR_JSON_SCHEMA, AIR_RECORD_SCHEMA
 from stratus.sources.ndjson import delivery_columns
 
 
+# Full path of each record's file, kept for the per-batch line-count check.
+FILE_PATH = "_file_path"
+
+
 def air_file_stream(spark: SparkSession, root: str, prefix: str = "airq") -> DataFrame:
-    """Records of new files under ``<root>/<prefix>/<day>/``, with delivery day and file.
+    """Records of new files under ``<root>/<prefix>/<day>/``, with delivery day and
+    file, plus the full file path in ``_file_path``.
 
     No ``maxFilesPerTrigger``: a micro-batch takes every file that has
     landed, so a day folder that lands whole is never split. The file age
@@ -25,7 +31,8 @@ def air_file_stream(spark: SparkSession, root: str, prefix: str = "airq") -> Dat
         .json(f"{root.rstrip('/')}/{prefix}/*/")
     )
     cols = delivery_columns(F.col("_metadata.file_path"), prefix)
-    return stream.select(*cols, *[F.col(f.name) for f in AIR_JSON_SCHEMA.fields]).select(*AIR_RECORD_SCHEMA.fieldNames())
+    record = [F.col(f.name) for f in AIR_JSON_SCHEMA.fields]
+    return stream.select(*cols, *record, F.col("_metadata.file_path").alias(FILE_PATH))
 
 
 def ingest_new_air_files(
@@ -39,7 +46,8 @@ def ingest_new_air_files(
     """Process every file not processed before, then stop.
 
     Each micro-batch is gated and merged day by day exactly as
-    :func:`stratus.plans.air_loads.load_air_quality` does. There is no
+    :func:`stratus.plans.air_loads.load_air_quality` does, with each day's
+    delivered lines checked against the records parsed from its files. There is no
     event-time watermark: old reading dates are accepted, subject only to the
     history start. Run it again after new folders land (or after a crash) and
     it resumes from the checkpoint.
@@ -48,7 +56,10 @@ def ingest_new_air_files(
     def merge(batch: DataFrame, epoch_id: int) -> None:
         batch.persist()
         try:
-            load_air_quality(wh, batch, history_start)
+            # The files of one micro-batch: a listing-sized list, not data.
+            paths = [r[0] for r in batch.select(FILE_PATH).distinct().collect()]
+            failed = line_count_failures(reconcile_air_files(spark, paths, prefix)) if paths else None
+            load_air_quality(wh, batch.select(*AIR_RECORD_SCHEMA.fieldNames()), history_start, failed)
         finally:
             batch.unpersist()
 

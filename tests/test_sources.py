@@ -164,3 +164,20 @@ def test_plain_delimited_writer_quotes_only_when_needed(spark):
     files = [open(os.path.join(local(path), f)).read().splitlines() for f in os.listdir(local(path)) if f.endswith(".csv")]
     assert all(lines[0] == "p|q|r" for lines in files)
     assert [line for lines in files for line in lines[1:]] == ['"a|b"|| x ']
+
+
+def test_load_from_files_gates_on_line_counts(spark):
+    from stratus.operators.quality import reconcile_counts
+    from stratus.plans.air_files import load_air_files
+    from stratus.plans.warehouse import Warehouse
+
+    root = local(fresh_dir(spark, "test-air-files"))
+    _write_gzip(f"{root}/airq/2021-02-01/a.ndjson.gz", _air_line() + "\n" + _air_line(value=20) + "\n")
+    wh = Warehouse.fresh(spark, "test-air-files-wh")
+    load_air_files(spark, wh, f"{root}/airq/*/*")
+    assert [r.data_value for r in wh.fact_rows().collect()] == [15.0]
+    # A load that lost one row fails its day: two lines against one row.
+    lines = spark.createDataFrame([("2021-02-01", 2)], "delivery_day string, lines long")
+    rows = spark.createDataFrame([("2021-02-01", 1)], "delivery_day string, rows long")
+    out = reconcile_counts(lines, rows, lines.select("delivery_day")).collect()[0]
+    assert (out.lines, out.rows, out.passed) == (2, 1, False)
