@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 from stratus.functions.dates import parse_compact_date, parse_iso_day
 from stratus.functions.numbers import finite_decimal, is_integer_text
 from stratus.operators.air import has_station_key, in_history, is_hourly
-from stratus.operators.kpi import map_kpi_by_name_unit
 from stratus.operators.merge import broadcast_bounded
 
 
@@ -97,26 +96,42 @@ def null_key_checks(flat: DataFrame) -> DataFrame:
 AIR_GATE_RULES = ("null_location", "null_country", "bad_value", "bad_date")
 
 
-def failed_delivery_days(flat: DataFrame, kpi: DataFrame, start: str) -> DataFrame:
-    """Delivery days whose batch fails the load gate, one row per broken rule with its count.
+def delivery_day_summary(flat: DataFrame, kpi: DataFrame, start: str) -> DataFrame:
+    """One row per delivery day with the count of every gate rule and the range of
+    calendar years of its readings in history, in a single pass over the rows.
 
     Rules: a NULL location or country on any row; among readings the daily
-    means keep, a non-null value that is not a finite decimal number, or a UTC
-    day that is not a valid date. One aggregate over all days at once.
+    means keep (in history, hourly, mapped, with a station key), a non-null
+    value that is not a finite decimal number, or a UTC day that is not a
+    valid date.
     """
-    kept_flag = in_history(start) & is_hourly() & has_station_key()
-    kept = map_kpi_by_name_unit(flat.where(kept_flag), kpi).select("delivery_day", "value", "date_utc")
-    bad_value = F.col("value").isNotNull() & finite_decimal(F.col("value")).isNull()
-    bad_date = parse_iso_day(F.col("date_utc")).isNull()
-    by_day_keys = flat.groupBy("delivery_day").agg(
+    lookup = kpi.where(F.col("source") == "openaq").select(
+        F.col("orig_kpi_name").alias("_kpi_name"), F.col("orig_unit").alias("_kpi_unit"), F.lit(True).alias("_mapped")
+    )
+    cond = (flat["parameter"] == lookup["_kpi_name"]) & (flat["unit"] == lookup["_kpi_unit"])
+    tagged = flat.join(F.broadcast(lookup), cond, "left")
+    kept = F.col("_mapped").isNotNull() & in_history(start) & is_hourly() & has_station_key()
+    day = parse_iso_day(F.col("date_utc"))
+    bad_value = kept & F.col("value").isNotNull() & finite_decimal(F.col("value")).isNull()
+    year = F.when(in_history(start), F.year(day))
+    return tagged.groupBy("delivery_day").agg(
         F.count_if(F.col("location").isNull()).alias("null_location"),
         F.count_if(F.col("country").isNull()).alias("null_country"),
+        F.count_if(bad_value).alias("bad_value"),
+        F.count_if(kept & day.isNull()).alias("bad_date"),
+        F.min(year).alias("first_year"),
+        F.max(year).alias("last_year"),
     )
-    by_day_values = kept.groupBy("delivery_day").agg(
-        F.count_if(bad_value).alias("bad_value"), F.count_if(bad_date).alias("bad_date")
-    )
-    by_day = by_day_keys.join(by_day_values, "delivery_day", "left").na.fill(0, ["bad_value", "bad_date"])
-    return _unpivot(by_day, AIR_GATE_RULES, "rule", "n", keep=["delivery_day"]).where(F.col("n") > 0)
+
+
+def gate_failures(summary: DataFrame) -> DataFrame:
+    """(delivery_day, rule, n) for every broken rule of a day summary."""
+    return _unpivot(summary, AIR_GATE_RULES, "rule", "n", keep=["delivery_day"]).where(F.col("n") > 0)
+
+
+def failed_delivery_days(flat: DataFrame, kpi: DataFrame, start: str) -> DataFrame:
+    """Delivery days whose batch fails the load gate, one row per broken rule with its count."""
+    return gate_failures(delivery_day_summary(flat, kpi, start))
 
 
 # ---------------------------------------------------------------- weather constraints

@@ -7,17 +7,15 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stratus.functions.dates import parse_iso_day
 from stratus.operators.air import (
     derive_air_stations_first_delivery,
     first_delivery_wins,
     flatten_air_records,
-    in_history,
     per_delivery_means,
 )
 from stratus.operators.kpi import seed_kpi_lookup
 from stratus.operators.merge import new_rows
-from stratus.operators.quality import failed_delivery_days
+from stratus.operators.quality import delivery_day_summary, gate_failures
 from stratus.plans.warehouse import Warehouse, new_run_id
 from stratus.schemas import FACT_KEY, STATION_COLUMNS
 
@@ -25,10 +23,10 @@ from stratus.schemas import FACT_KEY, STATION_COLUMNS
 AIR_HISTORY_START = "2021-02-01"
 
 
-def per_day_years(flat: DataFrame, history_start: str) -> DataFrame:
-    """Distinct calendar years of the UTC days of readings in history."""
-    day = parse_iso_day(F.col("date_utc"))
-    return flat.where(in_history(history_start)).select(F.year(day).alias("year")).where(F.col("year").isNotNull()).distinct()
+DAY_SUMMARY_SCHEMA = (
+    "delivery_day string, null_location long, null_country long, bad_value long, bad_date long, "
+    "first_year int, last_year int"
+)
 
 
 @dataclass
@@ -62,13 +60,21 @@ def load_air_quality(
     kpi = seed_kpi_lookup(spark, "openaq")
     flat = flatten_air_records(records)
     run_id = new_run_id()
-    gate = failed_delivery_days(flat, kpi, history_start)
+    # One pass: gate counts and touched years per delivery day (one row per day).
+    days = delivery_day_summary(flat, kpi, history_start).collect()
+    summary = spark.createDataFrame(days, DAY_SUMMARY_SCHEMA)
+    gate = gate_failures(summary)
     if extra_failed is not None:
         gate = gate.unionByName(extra_failed.select("delivery_day", "rule", F.col("n").cast("bigint")))
     wh.append("failed_days", new_rows(gate, wh.failed_days(), ["delivery_day", "rule"]))
-    failed = wh.failed_days().select("delivery_day").distinct()
-    # One row per rejected delivery day: bounded by the calendar, safe to broadcast.
-    passing = flat.join(F.broadcast(failed), "delivery_day", "left_anti")
+    failed_days = {r["delivery_day"] for r in wh.failed_days().select("delivery_day").distinct().collect()}
+    failed = spark.createDataFrame([(d,) for d in sorted(failed_days)], "delivery_day string")
+    # Rejected delivery days are bounded by the calendar: safe to broadcast.
+    passing = flat.join(F.broadcast(failed), "delivery_day", "left_anti").persist()
+    years = sorted(
+        {y for r in days if r["delivery_day"] not in failed_days and r["first_year"] is not None
+         for y in range(r["first_year"], r["last_year"] + 1)}
+    )
 
     stations = derive_air_stations_first_delivery(passing, history_start).select(*STATION_COLUMNS)
     wh.append("stations", new_rows(stations, wh.stations(), ["station_id"]))
@@ -84,8 +90,8 @@ def load_air_quality(
         F.lit(None).cast("string").alias("observ_time"),
     )
     # The stored facts are probed only in the years the batch touches (a short list).
-    years = [r[0] for r in per_day_years(passing, history_start).collect()]
     stored = wh.facts().where(F.col("year").isin(years) & (F.col("source") == "openaq"))
     wh.append_facts(new_rows(facts, stored, FACT_KEY), run_id)
+    passing.unpersist()
     added = wh.facts().where(F.col("run_id") == run_id)
     return AirLoad(run_id, wh.failed_days(), added)

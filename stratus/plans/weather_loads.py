@@ -59,13 +59,17 @@ def load_weather_facts(
     resume = stored_resume_date(wh, start)
     since = max(start, resume - dt.timedelta(days=lookback_days))
     parsed = parse_compact_date(F.col("date_"))
-    batch = raw.where((parsed >= F.lit(since)) | parsed.isNull())
-    enforce_constraints(batch, kpi)
-    facts = conform_weather_facts(batch, kpi)
-    stored = wh.facts().where((F.col("year") >= since.year) & (F.col("date_") >= F.lit(since)))
-    added = new_rows(facts, stored, FACT_KEY)
-    run_id = new_run_id()
-    wh.append_facts(added, run_id)
+    # Gate and merge read the same batch: keep it between the two passes.
+    batch = raw.where((parsed >= F.lit(since)) | parsed.isNull()).persist()
+    try:
+        enforce_constraints(batch, kpi)
+        facts = conform_weather_facts(batch, kpi)
+        stored = wh.facts().where((F.col("year") >= since.year) & (F.col("date_") >= F.lit(since)))
+        added = new_rows(facts, stored, FACT_KEY)
+        run_id = new_run_id()
+        wh.append_facts(added, run_id)
+    finally:
+        batch.unpersist()
     return FactLoad(run_id, resume, since, wh.facts().where(F.col("run_id") == run_id).select(*FACT_COLUMNS))
 
 
