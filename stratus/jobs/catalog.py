@@ -53,6 +53,8 @@ RESULT_SQL = {
     "write_facts_by_year": (weather.write_facts_by_year, weather_sql.WRITE_FACTS_BY_YEAR_SQL),
     "inventory_fact_coverage": (weather.inventory_fact_coverage, weather_sql.INVENTORY_FACT_COVERAGE_SQL),
     "materialize_report": (weather.materialize_report, weather_sql.MATERIALIZE_REPORT_SQL),
+    "station_version_changes": (weather.station_version_changes, weather_sql.STATION_VERSION_CHANGES_SQL),
+    "weather_arrival_lag": (weather.weather_arrival_lag, weather_sql.WEATHER_ARRIVAL_LAG_SQL),
     "combine_sources": (warehouse.combine_sources, warehouse_sql.COMBINE_SOURCES_SQL),
     "build_monthly_report": (warehouse.build_monthly_report, warehouse_sql.BUILD_MONTHLY_REPORT_SQL),
     "link_checks": (warehouse.link_checks, warehouse_sql.LINK_CHECKS_SQL),

@@ -340,3 +340,17 @@ def refresh_weather_year_files(spark: SparkSession, tables_dir: str) -> DataFram
         LAST_RUN_DAY,
         RUN_TIME,
     )
+
+
+def station_version_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Station coordinates, elevation or names changed between station file versions."""
+    from stratus.operators.history import station_version_changes as changes
+
+    return changes(parse_station_lines(spark, tables_dir))
+
+
+def weather_arrival_lag(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many days after their measurement day weather lines arrive, per year file."""
+    from stratus.operators.history import weather_arrival_lag as lag
+
+    return lag(_rows(spark, tables_dir))

@@ -55,3 +55,22 @@ def load_air_files(
     records = read_air_ndjson(spark, files_glob, prefix)
     failed = line_count_failures(reconcile_air_files(spark, files_glob, prefix))
     return load_air_quality(wh, records, history_start, failed)
+
+
+def load_air_day_folders(
+    spark: SparkSession,
+    wh: Warehouse,
+    root: str,
+    first_run_day,
+    last_run_day,
+    prefix: str = "airq",
+    history_start: str = AIR_HISTORY_START,
+) -> AirLoad:
+    """Daily air-quality runs from ``first_run_day`` to ``last_run_day`` in one job:
+    each run's previous-day folder is read, line counts are checked per day,
+    and the days are gated and merged first-delivery-wins."""
+    from stratus.sources.ndjson import day_folders_glob
+    from stratus.sources.selection import air_day_folders
+
+    glob = day_folders_glob(root, air_day_folders(first_run_day, last_run_day, prefix))
+    return load_air_files(spark, wh, glob, prefix, history_start)

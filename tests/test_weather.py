@@ -141,3 +141,30 @@ def test_moving_average_skips_missing_days(spark):
     assert out[5] == (pytest.approx(8 / 3), 3)
     assert out[9] == (7.0, 2)  # 5 and 9; day 2 is eight days back
     assert out[10] == (8.0, 3)
+
+
+def test_station_version_changes_lists_changed_fields(spark):
+    from stratus.operators.history import station_version_changes
+    from stratus.sources.fixed_width import parse_station_lines
+
+    v1, v2 = dt.datetime(2021, 1, 20), dt.datetime(2022, 9, 14)
+    lines = spark.createDataFrame(
+        [
+            ("GME00000001  52.5200   13.4050   34.0    NORDFELD", v1),
+            ("GME00000001  52.5200   13.4050   36.5    NORDFELD OST", v2),
+            ("GME00000002  47.4200   10.9850 2960.0    BERG", v1),
+            ("GME00000002  47.4200   10.9850 2960.0    BERG", v2),
+            ("GME00000003  40.0000   10.0000    1.0    NEU", v2),
+        ],
+        "line string, file_modified timestamp",
+    )
+    out = sorted((r.station_id, r.field, r.old_value, r.new_value) for r in station_version_changes(parse_station_lines(lines)).collect())
+    assert out == [("GME00000001", "elevation", "34.0", "36.5"), ("GME00000001", "name", "NORDFELD", "NORDFELD OST")]
+
+
+def test_arrival_lag_shares_add_up(spark):
+    from stratus.operators.history import weather_arrival_lag
+
+    rows = weather_rows(spark, ["A0000000001,20210201,TMAX,1", "A0000000001,20210227,TMAX,1", "A0000000001,2021xx01,TMAX,1"])
+    out = sorted((r.lag_days, r.n_lines, r.share_within) for r in weather_arrival_lag(rows).collect())
+    assert out == [(2, 1, 0.5), (28, 1, 1.0)]  # both arrive on 1 March 2021
