@@ -97,13 +97,14 @@ AIR_GATE_RULES = ("null_location", "null_country", "bad_value", "bad_date")
 
 
 def delivery_day_summary(flat: DataFrame, kpi: DataFrame, start: str) -> DataFrame:
-    """One row per delivery day with the count of every gate rule and the range of
-    calendar years of its readings in history, in a single pass over the rows.
+    """One row per delivery day with the count of every gate rule and the span of
+    UTC days of its kept readings, in a single pass over the rows.
 
     Rules: a NULL location or country on any row; among readings the daily
     means keep (in history, hourly, mapped, with a station key), a non-null
     value that is not a finite decimal number, or a UTC day that is not a
-    valid date.
+    valid date. ``first_day`` and ``last_day`` span the UTC days of the kept
+    readings, which bounds the stored facts a merge has to probe.
     """
     lookup = kpi.where(F.col("source") == "openaq").select(
         F.col("orig_kpi_name").alias("_kpi_name"), F.col("orig_unit").alias("_kpi_unit"), F.lit(True).alias("_mapped")
@@ -113,14 +114,14 @@ def delivery_day_summary(flat: DataFrame, kpi: DataFrame, start: str) -> DataFra
     kept = F.col("_mapped").isNotNull() & in_history(start) & is_hourly() & has_station_key()
     day = parse_iso_day(F.col("date_utc"))
     bad_value = kept & F.col("value").isNotNull() & finite_decimal(F.col("value")).isNull()
-    year = F.when(in_history(start), F.year(day))
+    kept_day = F.when(kept, day)
     return tagged.groupBy("delivery_day").agg(
         F.count_if(F.col("location").isNull()).alias("null_location"),
         F.count_if(F.col("country").isNull()).alias("null_country"),
         F.count_if(bad_value).alias("bad_value"),
         F.count_if(kept & day.isNull()).alias("bad_date"),
-        F.min(year).alias("first_year"),
-        F.max(year).alias("last_year"),
+        F.min(kept_day).alias("first_day"),
+        F.max(kept_day).alias("last_day"),
     )
 
 

@@ -16,7 +16,7 @@ from stratus.operators.air import (
 from stratus.operators.kpi import seed_kpi_lookup
 from stratus.operators.merge import new_rows
 from stratus.operators.quality import delivery_day_summary, gate_failures
-from stratus.plans.warehouse import Warehouse, new_run_id
+from stratus.plans.warehouse import Warehouse, new_run_id, stored_within
 from stratus.schemas import FACT_KEY, STATION_COLUMNS
 
 # First UTC day of the air-quality history the warehouse keeps.
@@ -25,7 +25,7 @@ AIR_HISTORY_START = "2021-02-01"
 
 DAY_SUMMARY_SCHEMA = (
     "delivery_day string, null_location long, null_country long, bad_value long, bad_date long, "
-    "first_year int, last_year int"
+    "first_day date, last_day date"
 )
 
 
@@ -71,10 +71,7 @@ def load_air_quality(
     failed = spark.createDataFrame([(d,) for d in sorted(failed_days)], "delivery_day string")
     # Rejected delivery days are bounded by the calendar: safe to broadcast.
     passing = flat.join(F.broadcast(failed), "delivery_day", "left_anti").persist()
-    years = sorted(
-        {y for r in days if r["delivery_day"] not in failed_days and r["first_year"] is not None
-         for y in range(r["first_year"], r["last_year"] + 1)}
-    )
+    spans = [(r["first_day"], r["last_day"]) for r in days if r["delivery_day"] not in failed_days and r["first_day"]]
 
     stations = derive_air_stations_first_delivery(passing, history_start).select(*STATION_COLUMNS)
     wh.append("stations", new_rows(stations, wh.stations(), ["station_id"]))
@@ -89,8 +86,9 @@ def load_air_quality(
         "data_value",
         F.lit(None).cast("string").alias("observ_time"),
     )
-    # The stored facts are probed only in the years the batch touches (a short list).
-    stored = wh.facts().where(F.col("year").isin(years) & (F.col("source") == "openaq"))
+    # Stored facts are probed only within the batch's span of days: the year
+    # partitions are pruned and only facts of those days are shuffled.
+    stored = stored_within(wh.facts().where(F.col("source") == "openaq"), spans)
     wh.append_facts(new_rows(facts, stored, FACT_KEY), run_id)
     passing.unpersist()
     added = wh.facts().where(F.col("run_id") == run_id)

@@ -196,6 +196,17 @@ class Warehouse:
         return self.path(f"reports/{name}")
 
 
+def stored_within(facts: DataFrame, spans: list[tuple[dt.date, dt.date]]) -> DataFrame:
+    """Stored facts inside the union of the given day spans: a partition filter on
+    the years and a row filter on the days. No span means no stored fact can
+    collide, so nothing is read."""
+    if not spans:
+        return facts.where(F.lit(False))
+    first, last = min(a for a, _ in spans), max(b for _, b in spans)
+    years = list(range(first.year, last.year + 1))
+    return facts.where(F.col("year").isin(years) & F.col("date_").between(F.lit(first), F.lit(last)))
+
+
 def new_run_id() -> str:
     """Sortable id of one load run."""
     return dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f") + "-" + uuid.uuid4().hex[:6]

@@ -5,12 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stratus.functions.dates import as_date
+from stratus.functions.dates import as_date, parse_compact_date
 from stratus.operators.kpi import seed_kpi_lookup
 from stratus.operators.merge import new_rows
 from stratus.operators.quality import enforce_constraints
 from stratus.operators.weather import conform_weather_facts
-from stratus.plans.warehouse import Warehouse
+from stratus.plans.warehouse import Warehouse, stored_within
 from stratus.plans.weather_loads import HISTORY_START
 from stratus.schemas import FACT_KEY, WEATHER_ROWS_SCHEMA
 
@@ -34,9 +34,14 @@ def merge_weather_batch(wh: Warehouse, batch: DataFrame, epoch_id: int, history_
     """
     kpi = seed_kpi_lookup(batch.sparkSession, "noaa")
     enforce_constraints(batch, kpi)
+    start = as_date(history_start)
     facts = conform_weather_facts(batch, kpi, first_by=("arrived_at",))
-    facts = facts.where(F.col("date_") >= F.lit(as_date(history_start)))
-    wh.append_facts(new_rows(facts, wh.facts(), FACT_KEY), f"stream-{epoch_id}")
+    facts = facts.where(F.col("date_") >= F.lit(start))
+    # The batch's span of days bounds the stored facts the merge probes.
+    day = parse_compact_date(F.col("date_"))
+    first, last = batch.where(day >= F.lit(start)).agg(F.min(day), F.max(day)).collect()[0]
+    spans = [(first, last)] if first else []
+    wh.append_facts(new_rows(facts, stored_within(wh.facts(), spans), FACT_KEY), f"stream-{epoch_id}")
 
 
 def stream_weather_appends(
