@@ -40,6 +40,11 @@ class Check:
     expected: int | None = 0
     must_equal: bool = True
 
+    @classmethod
+    def from_sql(cls, spark, name: str, sql: str, expected: int | None = 0, must_equal: bool = True) -> "Check":
+        """A check whose number is the first cell of a Spark SQL query."""
+        return cls(name, spark.sql(sql), expected, must_equal)
+
 
 def count_nulls(df: DataFrame, column: str) -> DataFrame:
     """One row: the number of rows whose ``column`` is NULL."""

@@ -204,3 +204,40 @@ def arrived_before(raw: DataFrame, instant: str | dt.datetime) -> DataFrame:
 def arrived_from(raw: DataFrame, instant: str | dt.datetime) -> DataFrame:
     """Staged rows whose ``arrived_at`` is at or after a UTC instant."""
     return raw.where(F.col("arrived_at") >= utc_instant(instant))
+
+
+def load_weather_files(
+    wh: Warehouse,
+    root: str,
+    run_date: str | dt.date,
+    history_start: str | dt.date = HISTORY_START,
+    lookback_days: int = 0,
+    prefix: str = "wx/by_year",
+) -> FactLoad:
+    """Incremental load straight from the year files under ``root``: only the files
+    from the resume date's year to the run's year are opened, then the rows go
+    through the same gate and first-wins merge as :func:`load_weather_facts`."""
+    from stratus.sources.delimited import read_weather_year_files
+    from stratus.sources.selection import backfill_year_files
+
+    start = as_date(history_start)
+    since = max(start, stored_resume_date(wh, start) - dt.timedelta(days=lookback_days))
+    paths = [f"{root.rstrip('/')}/{p}" for p in backfill_year_files(since, run_date, prefix)]
+    rows = read_weather_year_files(wh.spark, paths, prefix)
+    return load_weather_facts(wh, rows, history_start, lookback_days)
+
+
+def load_dimension_files(wh: Warehouse, root: str, run_day: dt.date | None = None) -> DimensionLoad:
+    """Load the three fixed-width dimension files under ``root`` (``wx/stations.txt``,
+    ``wx/inventory.txt``, ``wx/countries.txt``); each file's modification time is
+    its version, so a file that has not changed since it was last taken is skipped."""
+    from pyspark.sql import functions as G
+
+    spark = wh.spark
+
+    def lines(name: str) -> DataFrame:
+        return spark.read.text(f"{root.rstrip('/')}/{name}").select(
+            G.col("value").alias("line"), G.col("_metadata.file_modification_time").alias("file_modified")
+        )
+
+    return load_weather_dimensions(wh, lines(STATIONS_FILE), lines(INVENTORY_FILE), lines(COUNTRIES_FILE), run_day)

@@ -133,3 +133,45 @@ def test_seeding_the_lookup_twice_adds_nothing(spark):
     wh.seed_kpi_names("noaa")
     wh.seed_kpi_names()
     assert wh.kpi_names().count() == 15
+
+
+def _write(path: str, text: str, gz: bool = False) -> None:
+    import gzip
+    import os
+
+    os.makedirs(os.path.dirname(path), exist_ok=True)
+    opener = gzip.open if gz else open
+    with opener(path, "wt", encoding="utf-8") as f:
+        f.write(text)
+
+
+def test_loads_straight_from_files(spark):
+    from stratus.plans.warehouse import fresh_dir
+    from stratus.plans.weather_loads import load_dimension_files, load_weather_files
+
+    root = fresh_dir(spark, "test-files").replace("file:", "")
+    _write(f"{root}/wx/stations.txt", "GME00000001  52.5200   13.4050   34.0    NORDFELD\n")
+    _write(f"{root}/wx/inventory.txt", "GME00000001  52.5200   13.4050 TMAX 1950 2021\n")
+    _write(f"{root}/wx/countries.txt", "GM Germany\n")
+    _write(f"{root}/wx/by_year/2020.csv.gz", "GME00000001,20201231,TMAX,5,,,,\n", gz=True)
+    _write(f"{root}/wx/by_year/2021.csv.gz", "\n".join(LINES) + "\n", gz=True)
+    wh = Warehouse.fresh(spark, "test-files-wh")
+    first = load_dimension_files(wh, root)
+    assert len(first.taken) == 3 and wh.stations().count() == 1
+    assert load_dimension_files(wh, root).taken == []  # unchanged files are not taken again
+    load = load_weather_files(wh, root, "2021-02-10", history_start="2021-02-01")
+    assert load.added.count() == 8
+
+
+def test_checks_configured_as_sql(spark):
+    from stratus.operators.quality import Check, enforce_checks, run_checks
+
+    spark.createDataFrame([(1,), (None,)], "x int").createOrReplaceTempView("check_input")
+    checks = [
+        Check.from_sql(spark, "no_nulls", "SELECT count(*) FROM check_input WHERE x IS NULL"),
+        Check.from_sql(spark, "has_rows", "SELECT count(*) FROM check_input", expected=0, must_equal=False),
+    ]
+    out = {r.check: r.passed for r in run_checks(checks).collect()}
+    assert out == {"no_nulls": False, "has_rows": True}
+    with pytest.raises(CheckFailed, match="no_nulls"):
+        enforce_checks(run_checks(checks))
