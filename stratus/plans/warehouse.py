@@ -40,7 +40,6 @@ from pyspark.sql.types import (
 from stratus.schemas import (
     COUNTRY_SCHEMA,
     FACT_COLUMNS,
-    FACT_KEY,
     FACT_SCHEMA,
     INVENTORY_SCHEMA,
     STATION_SCHEMA,
@@ -211,5 +210,3 @@ def new_run_id() -> str:
     """Sortable id of one load run."""
     return dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f") + "-" + uuid.uuid4().hex[:6]
 
-
-__all__ = ["FACT_KEY", "Warehouse", "fresh_dir", "new_run_id", "shared_dir"]

@@ -10,7 +10,6 @@ import os
 import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
-from pyspark.sql import functions as F
 
 from stratus.plans.air_files import reconcile_air_files
 from stratus.plans.warehouse import fresh_dir
