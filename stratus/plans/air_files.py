@@ -12,13 +12,19 @@ from stratus.schemas import AIR_JSON_SCHEMA
 from stratus.sources.ndjson import delivery_columns, read_air_ndjson
 
 
-def reconcile_air_files(spark: SparkSession, files_glob: str | list[str], prefix: str = "airq") -> DataFrame:
+def reconcile_air_files(
+    spark: SparkSession,
+    files_glob: str | list[str],
+    prefix: str = "airq",
+    records: DataFrame | None = None,
+) -> DataFrame:
     """Per delivery day: non-empty text lines in its files, records parsed from them,
     and whether the two agree.
 
-    Three scans of the same files: a listing (so that a day of empty files
-    still appears), a line count, and a full parse; only per-day counts are
-    combined. No line is taken as a header.
+    A listing (so that a day of empty files still appears), a line count and a
+    count of parsed records, combined per day; no line is taken as a header.
+    ``records`` are the records already parsed from the same files (with
+    ``delivery_day``); without them the files are parsed here.
     """
     files = spark.read.format("binaryFile").load(files_glob).select(*delivery_columns(F.col("path"), prefix))
     lines = (
@@ -28,7 +34,7 @@ def reconcile_air_files(spark: SparkSession, files_glob: str | list[str], prefix
         .groupBy("delivery_day")
         .agg(F.count(F.lit(1)).alias("lines"))
     )
-    parsed = read_air_ndjson(spark, files_glob, prefix)
+    parsed = records if records is not None else read_air_ndjson(spark, files_glob, prefix)
     # Counting a struct of every field forces each line to be parsed.
     record = F.struct(*[F.col(f.name) for f in AIR_JSON_SCHEMA.fields])
     rows = parsed.groupBy("delivery_day").agg(F.count(record).alias("rows"))
@@ -52,9 +58,12 @@ def load_air_files(
     """Load delivered NDJSON files: read them with the fixed schema, add the
     line-count check of each day to the gate, and load as
     :func:`stratus.plans.air_loads.load_air_quality` does."""
-    records = read_air_ndjson(spark, files_glob, prefix)
-    failed = line_count_failures(reconcile_air_files(spark, files_glob, prefix))
-    return load_air_quality(wh, records, history_start, failed)
+    records = read_air_ndjson(spark, files_glob, prefix).persist()
+    try:
+        failed = line_count_failures(reconcile_air_files(spark, files_glob, prefix, records))
+        return load_air_quality(wh, records, history_start, failed)
+    finally:
+        records.unpersist()
 
 
 def load_air_day_folders(

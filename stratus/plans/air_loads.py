@@ -58,7 +58,8 @@ def load_air_quality(
     """
     spark = records.sparkSession
     kpi = seed_kpi_lookup(spark, "openaq")
-    flat = flatten_air_records(records)
+    # The summary pass and both merges read the same rows: parse and flatten them once.
+    flat = flatten_air_records(records).persist()
     run_id = new_run_id()
     # One pass: gate counts and touched years per delivery day (one row per day).
     days = delivery_day_summary(flat, kpi, history_start).collect()
@@ -70,7 +71,7 @@ def load_air_quality(
     failed_days = {r["delivery_day"] for r in wh.failed_days().select("delivery_day").distinct().collect()}
     failed = spark.createDataFrame([(d,) for d in sorted(failed_days)], "delivery_day string")
     # Rejected delivery days are bounded by the calendar: safe to broadcast.
-    passing = flat.join(F.broadcast(failed), "delivery_day", "left_anti").persist()
+    passing = flat.join(F.broadcast(failed), "delivery_day", "left_anti")
     spans = [(r["first_day"], r["last_day"]) for r in days if r["delivery_day"] not in failed_days and r["first_day"]]
 
     stations = derive_air_stations_first_delivery(passing, history_start).select(*STATION_COLUMNS)
@@ -90,6 +91,6 @@ def load_air_quality(
     # partitions are pruned and only facts of those days are shuffled.
     stored = stored_within(wh.facts().where(F.col("source") == "openaq"), spans)
     wh.append_facts(new_rows(facts, stored, FACT_KEY), run_id)
-    passing.unpersist()
+    flat.unpersist()
     added = wh.facts().where(F.col("run_id") == run_id)
     return AirLoad(run_id, wh.failed_days(), added)

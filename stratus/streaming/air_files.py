@@ -58,8 +58,9 @@ def ingest_new_air_files(
         try:
             # The files of one micro-batch: a listing-sized list, not data.
             paths = [r[0] for r in batch.select(FILE_PATH).distinct().collect()]
-            failed = line_count_failures(reconcile_air_files(spark, paths, prefix)) if paths else None
-            load_air_quality(wh, batch.select(*AIR_RECORD_SCHEMA.fieldNames()), history_start, failed)
+            records = batch.select(*AIR_RECORD_SCHEMA.fieldNames())
+            failed = line_count_failures(reconcile_air_files(spark, paths, prefix, records)) if paths else None
+            load_air_quality(wh, records, history_start, failed)
         finally:
             batch.unpersist()
 
