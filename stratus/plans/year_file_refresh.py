@@ -67,7 +67,9 @@ def assign_lines(rows: DataFrame, takes: DataFrame) -> DataFrame:
         *rows.columns,
         F.greatest(utc_date(F.col("arrived_at")), F.col("_first_day")).alias("_day"),
     )
-    cand = bucketed.join(days, ["src_file", "_day"], "inner")
+    # Day buckets of taken versions: bounded by files x calendar days, so they are
+    # broadcast and the lines are never shuffled, even if one day brought most of them.
+    cand = bucketed.join(F.broadcast(days), ["src_file", "_day"], "inner")
     inside = (F.col("arrived_at") <= F.col("modified_at")) & (
         F.col("taken_after").isNull() | (F.col("arrived_at") > F.col("taken_after"))
     )
