@@ -28,3 +28,20 @@ def test_air_means_push_nothing_through_python(spark):
     assert "BroadcastHashJoin" in text
     assert "BatchEvalPython" not in text and "ArrowEvalPython" not in text
     assert "PushedFilters" in text
+
+
+def test_stored_fact_probe_prunes_years_and_days(spark):
+    import datetime as dt
+
+    from stratus.jobs.common import read_table
+    from stratus.operators.merge import new_rows
+    from stratus.plans.warehouse import Warehouse, stored_within
+    from stratus.plans.weather_loads import load_weather_facts
+    from stratus.schemas import FACT_KEY
+
+    wh = Warehouse.fresh(spark, "test-prune")
+    load_weather_facts(wh, read_table(spark, tables("0.001"), "weather_rows"))
+    stored = stored_within(wh.facts(), [(dt.date(2023, 12, 1), dt.date(2023, 12, 31))])
+    text = plan(new_rows(wh.fact_rows(), stored, FACT_KEY))
+    assert "PartitionFilters: [isnotnull(year" in text and "= 2023)" in text
+    assert "(date_" in text and ">= 2023-12-01" in text
