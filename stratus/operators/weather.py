@@ -123,15 +123,16 @@ def conform_inventory(parsed: DataFrame, kpi: DataFrame, id_prefix: str = "") ->
 
 def weather_key_conflicts(raw: DataFrame, kpi: DataFrame) -> DataFrame:
     """Raw keys (id, date_, element) of mapped measures delivered with more than one
-    distinct value text: repeats, distinct texts, and the value range as integers."""
+    distinct value text: repeats, distinct texts, and the value range as integers
+    (text that is not an integer is left out of the range rather than failing the report)."""
     mapped = map_kpi_by_name(raw, kpi)
     return (
         mapped.groupBy("id", "date_", "element")
         .agg(
             F.count(F.lit(1)).alias("n_rows"),
             F.count_distinct("data_value").alias("n_values"),
-            F.min(F.col("data_value").cast("bigint")).alias("min_value"),
-            F.max(F.col("data_value").cast("bigint")).alias("max_value"),
+            F.min(F.col("data_value").try_cast("bigint")).alias("min_value"),
+            F.max(F.col("data_value").try_cast("bigint")).alias("max_value"),
         )
         .where(F.col("n_values") > 1)
     )

@@ -168,3 +168,10 @@ def test_arrival_lag_shares_add_up(spark):
     rows = weather_rows(spark, ["A0000000001,20210201,TMAX,1", "A0000000001,20210227,TMAX,1", "A0000000001,2021xx01,TMAX,1"])
     out = sorted((r.lag_days, r.n_lines, r.share_within) for r in weather_arrival_lag(rows).collect())
     assert out == [(2, 1, 0.5), (28, 1, 1.0)]  # both arrive on 1 March 2021
+
+
+def test_key_conflicts_survive_non_integer_text(spark):
+    # A made-up line with non-integer text for a mapped measure.
+    rows = weather_rows(spark, ["GME00000001,20210202,TMAX,71", "GME00000001,20210202,TMAX,7x"])
+    out = weather_key_conflicts(rows, seed_kpi_lookup(spark)).collect()
+    assert [(r.n_rows, r.n_values, r.min_value, r.max_value) for r in out] == [(2, 2, 71, 71)]
