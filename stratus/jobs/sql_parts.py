@@ -107,7 +107,7 @@ WEATHER_FACTS_CTE = """w_mapped AS (
 w_typed AS (
   SELECT id AS station_id, 'noaa' AS source, CAST(strptime(date_, '%Y%m%d') AS DATE) AS date_,
     common_kpi_name, common_unit,
-    CAST(CAST(data_value AS DECIMAL(12,0)) * factor AS DOUBLE) AS data_value, observ_time, arrived_at
+    CAST(CAST(data_value AS DECIMAL(18,0)) * factor AS DOUBLE) AS data_value, observ_time, arrived_at
   FROM w_mapped
 )"""
 
