@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stratus.llm.components import connected_components, local_components
-from stratus.llm.storage import stored
+from stratus.llm.storage import key_side, stored
 from stratus.llm.words import SET_ROWS, chunks, mix, shingle_sets
 
 REGISTERS = 128
@@ -211,8 +211,9 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     # One text for each set of a group; the document table is read a second time for it.
     sources = filled.groupBy("set_id").agg(F.min(F.struct("doc_id", "text_hash")).alias("row")).join(groups.withColumnRenamed("node", "set_id"), "set_id")
     sources = sources.select(F.col("row.doc_id").alias("doc_id"), F.col("row.text_hash").alias("text_hash"), "set_id", "component")
+    sources = key_side(sources, "sources")
     same_row = hashed["doc_id"].eqNullSafe(sources["doc_id"]) & (hashed["text_hash"] == sources["text_hash"])
-    texts = hashed.join(sources.hint("shuffle_hash"), same_row).groupBy("component", "set_id").agg(F.first("text").alias("text"))
+    texts = hashed.join(sources, same_row).groupBy("component", "set_id").agg(F.first("text").alias("text"))
     texts = stored(texts, "candidates")
     sizes = texts.groupBy("component").agg(F.greatest(F.ceil(F.count("*") / BLOCK_ROWS), F.ceil(F.sum(F.octet_length("text")) / BLOCK_BYTES)).alias("blocks"))
     cells = in_blocks(texts.join(sizes, "component"), "component", F.col("blocks")).groupBy("cell").agg(F.collect_list(F.struct("set_id", "text")).alias("members")).select("members")

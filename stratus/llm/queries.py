@@ -11,8 +11,12 @@ from pyspark.sql import functions as F
 
 from stratus.jobs.common import read_table
 from stratus.llm.decontamination import benchmark_leaks
+from stratus.llm.exact_search import largest_products
+from stratus.llm.language import language, learn_languages
 from stratus.llm.near_duplicates import near_duplicates
 from stratus.llm.packing import pack
+from stratus.llm.page_text import page_text
+from stratus.llm.quality import learn_quality, quality_score
 from stratus.llm.sharding import shard
 from stratus.llm.token_counts import token_counts
 from stratus.llm.url_rules import BLOCKED_HOST_WORDS, host_word_rule, judge_urls, path_rule
@@ -56,3 +60,34 @@ def balanced_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
 def leaked_benchmark_items(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Documents that hold at least half of a benchmark item."""
     return benchmark_leaks(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark")).drop("text_hash")
+
+
+def page_articles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The article of every web page."""
+    return page_text(read_table(spark, tables_dir, "pages"))
+
+
+def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The language of every document, learned from four fifths of them by id."""
+    docs = read_table(spark, tables_dir, "documents")
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 5 == 0, F.lit(True))
+    model = learn_languages(docs.filter(~held_out), tokenizer_file())
+    return docs.select("doc_id", held_out.alias("held_out"), language(F.col("text"), model).alias("found")).select("doc_id", "held_out", "found.*")
+
+
+def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quality of every document, learned from two thirds of the labels by id."""
+    docs, labels = read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "labels")
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 3 == 1, F.lit(False))
+    model = learn_quality(docs, labels.filter(~held_out))
+    scored = docs.select("doc_id", held_out.alias("held_out"), quality_score(F.col("text"), model).alias("score"))
+    return scored.select("*", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def nearest_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The five embeddings with the largest inner product to every fiftieth one, in steps of
+    1/256. Vectors with a null, infinite or undefined component take no part."""
+    rows = read_table(spark, tables_dir, "embeddings")
+    finite = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
+    steps = F.transform("embedding", lambda x: F.floor(x.cast("double") * 256))
+    return largest_products(rows.filter(finite).select("vec_id", steps.alias("vector")), "vec_id % 50 = 0", 5)

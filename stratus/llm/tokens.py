@@ -69,6 +69,7 @@ class PieceEncoder(TextEncoder):
     def __init__(self, vocabulary: dict[bytes, int], special: dict[str, int]):
         import tiktoken
 
+        self.vocabulary = vocabulary
         self._bpe = tiktoken.Encoding("pieces", pat_str=SPLIT, mergeable_ranks=vocabulary, special_tokens=special)
         self.vocabulary_size = max([*vocabulary.values(), *special.values()]) + 1
         self._length = np.zeros(self.vocabulary_size, np.int64)
