@@ -21,8 +21,8 @@ def is_integer_text(c: Column) -> Column:
 
 
 def strict_double(c: Column, what: str) -> Column:
-    """Cast text to double; fail the query when a non-null text is not a number."""
-    parsed = c.try_cast("double")
+    """Cast text to double; fail the query when a non-null text is not a finite decimal number."""
+    parsed = finite_decimal(c)
     return F.when(c.isNotNull() & parsed.isNull(), F.raise_error(F.concat(F.lit(f"invalid {what}: "), c))).otherwise(parsed)
 
 

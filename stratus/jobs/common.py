@@ -3,10 +3,10 @@ built from them."""
 
 from __future__ import annotations
 
-import os
 import threading
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from stratus.plans.air_loads import load_air_quality
 from stratus.plans.warehouse import Warehouse
@@ -21,6 +21,16 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
 
 
+WAREHOUSE_TABLES = ("station_lines", "inventory_lines", "country_lines", "weather_rows", "air_records")
+
+
+def tables_state(spark: SparkSession, tables_dir: str, names: tuple[str, ...] = WAREHOUSE_TABLES) -> str:
+    """A digest of the files of some tables: their paths, sizes and modification times."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load([f"{tables_dir.rstrip('/')}/{n}.parquet" for n in names])
+    file = F.xxhash64("path", "length", "modificationTime").cast("decimal(20,0)")
+    return str(files.agg(F.sum(file), F.count("*")).first())
+
+
 _built: dict[tuple[str, str], str] = {}
 _lock = threading.Lock()
 
@@ -42,12 +52,13 @@ def build_warehouse(spark: SparkSession, tables_dir: str) -> Warehouse:
 
 
 def loaded_warehouse(spark: SparkSession, tables_dir: str) -> Warehouse:
-    """The warehouse loaded from ``tables_dir``, built once per Spark application.
+    """The warehouse loaded from ``tables_dir``, built once per Spark application
+    and state of its tables.
 
     Report and check jobs read the warehouse the loads produce, as they would
     in production; the first job that needs it runs the loads.
     """
-    key = (spark.sparkContext.applicationId, os.path.abspath(tables_dir))
+    key = (spark.sparkContext.applicationId, tables_state(spark, tables_dir))
     with _lock:
         root = _built.get(key)
         if root is None:

@@ -119,3 +119,19 @@ def first_fact_per_key(src: str, name: str) -> str:
                                  ORDER BY data_value NULLS LAST, observ_time NULLS LAST) AS rn
     FROM {src}) WHERE rn = 1
 )"""
+
+# Temperatures and precipitation of the facts of one month: the value that stands for a
+# missing measure is -9999 for temperatures and 0 for precipitation.
+CLIMATE_BY_MONTH = ", ".join(
+    ["CAST(date_trunc('month', date_) AS DATE) AS month"]
+    + [
+        f"ifnull({measure}(data_value) FILTER (common_kpi_name = '{kpi}'), {missing}) AS {name}"
+        for name, measure, kpi, missing in (
+            ("max_tmax_c", "max", "TMAX", -9999),
+            ("min_tmin_c", "min", "TMIN", -9999),
+            ("avg_tmax_c", "avg", "TMAX", -9999),
+            ("avg_tmin_c", "avg", "TMIN", -9999),
+            ("sum_prcp", "sum", "PRCP", 0),
+        )
+    ]
+)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from stratus.jobs.air_sql import LOAD_AIR_QUALITY_SQL
 from stratus.jobs.sql_parts import (
+    CLIMATE_BY_MONTH,
     FAILED_CTE,
     FLAT_CTE,
     HISTORY,
@@ -49,20 +50,9 @@ all_stations AS (
   SELECT station_id, country_id FROM stations UNION ALL SELECT station_id, country_id FROM air_stations
 )"""
 
-BUILD_MONTHLY_REPORT_SQL = f"""WITH {_WAREHOUSE},
-monthly AS (
-  SELECT station_id, common_kpi_name, CAST(date_trunc('month', date_) AS DATE) AS month,
-    avg(data_value) AS avg_v, min(data_value) AS min_v, max(data_value) AS max_v, sum(data_value) AS sum_v
-  FROM facts GROUP BY ALL
-)
-SELECT m.station_id, month,
-  max(CASE WHEN common_kpi_name = 'TMAX' THEN max_v ELSE -9999 END) AS max_tmax_c,
-  max(CASE WHEN common_kpi_name = 'TMIN' THEN min_v ELSE -9999 END) AS min_tmin_c,
-  max(CASE WHEN common_kpi_name = 'TMAX' THEN avg_v ELSE -9999 END) AS avg_tmax_c,
-  max(CASE WHEN common_kpi_name = 'TMIN' THEN avg_v ELSE -9999 END) AS avg_tmin_c,
-  sum(CASE WHEN common_kpi_name = 'PRCP' THEN sum_v ELSE 0 END) AS sum_prcp
-FROM monthly m JOIN all_stations s ON m.station_id = s.station_id
-WHERE s.country_id = 'GM' GROUP BY m.station_id, month"""
+BUILD_MONTHLY_REPORT_SQL = f"""WITH {_WAREHOUSE}
+SELECT station_id, {CLIMATE_BY_MONTH}
+FROM facts JOIN all_stations USING (station_id) WHERE country_id = 'GM' GROUP BY station_id, month"""
 
 LINK_CHECKS_SQL = f"""WITH {_WAREHOUSE},
 {parsed_cte('cp', 'country_lines', COUNTRY_LAYOUT)},

@@ -272,12 +272,10 @@ def materialize_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     wh = Warehouse.fresh(spark, "materialize")
     dims = loaded_warehouse(spark, tables_dir)
     stations = _weather_stations(dims)
-    path = wh.report_path("monthly_GM")
     load_facts_plan(wh, arrived_before(rows, MERGE_CUTOFF))
-    materialize(report_ops.monthly_climate_report(wh.fact_rows(), stations, REPORT_COUNTRY), path, refresh=True)
+    materialize(wh, "monthly_GM", report_ops.monthly_climate_report(wh.fact_rows(), stations, REPORT_COUNTRY))
     load_facts_plan(wh, rows)
-    materialize(report_ops.monthly_climate_report(wh.fact_rows(), stations, REPORT_COUNTRY), path, refresh=False)
-    return spark.read.parquet(path)
+    return materialize(wh, "monthly_GM", report_ops.monthly_climate_report(wh.fact_rows(), stations, REPORT_COUNTRY), refresh=False)
 
 
 # ---------------------------------------------------------------- file selection

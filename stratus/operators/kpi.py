@@ -26,21 +26,21 @@ KPI_SCHEMA = StructType(
 # source, description, and the factor that turns the original unit into the
 # common one. 'µ' is the micro sign U+00B5; ppm and µg/m³ are separate series.
 KPI_ROWS = [
-    ("PRCP", "1/10mm", "PRCP", "mm", "noaa", "Precipitation (tenths of mm)", 0.1),
-    ("SNOW", "mm", "SNOW", "mm", "noaa", "Snowfall (mm)", 1.0),
-    ("SNWD", "mm", "SNWD", "mm", "noaa", "Snow depth (mm)", 1.0),
-    ("TMAX", "1/10°C", "TMAX", "°C", "noaa", "Maximum temperature (tenths of degrees C)", 0.1),
-    ("TMIN", "1/10°C", "TMIN", "°C", "noaa", "Minimum temperature (tenths of degrees C)", 0.1),
-    ("o3", "ppm", "O3", "ppm", "openaq", "Ozone in ppm", 1.0),
-    ("co", "ppm", "CO", "ppm", "openaq", "Carbon monoxide in ppm", 1.0),
-    ("no2", "ppm", "NO2", "ppm", "openaq", "Nitrogene dioxide in ppm", 1.0),
-    ("so2", "ppm", "SO2", "ppm", "openaq", "Sulfur dioxide in ppm", 1.0),
-    ("o3", "µg/m³", "O3", "µg/m³", "openaq", "Ozone in µg/m³", 1.0),
-    ("pm25", "µg/m³", "PM25", "µg/m³", "openaq", "Particle matter smaller 2.5µm", 1.0),
-    ("pm10", "µg/m³", "PM10", "µg/m³", "openaq", "Particle matter smaller 10µm", 1.0),
-    ("co", "µg/m³", "CO", "µg/m³", "openaq", "Carbon monoxide in µg/m³", 1.0),
-    ("no2", "µg/m³", "NO2", "µg/m³", "openaq", "Nitrogene dioxide in µg/m³", 1.0),
-    ("so2", "µg/m³", "SO2", "µg/m³", "openaq", "Sulfur dioxide in µg/m³", 1.0),
+    ("PRCP", "1/10mm", "PRCP", "mm", "noaa", "Rain and melted snow of the day", 0.1),
+    ("SNOW", "mm", "SNOW", "mm", "noaa", "New snow of the day", 1.0),
+    ("SNWD", "mm", "SNWD", "mm", "noaa", "Height of lying snow", 1.0),
+    ("TMAX", "1/10°C", "TMAX", "°C", "noaa", "Warmest air of the day", 0.1),
+    ("TMIN", "1/10°C", "TMIN", "°C", "noaa", "Coldest air of the day", 0.1),
+    ("o3", "ppm", "O3", "ppm", "openaq", "Ozone by volume", 1.0),
+    ("co", "ppm", "CO", "ppm", "openaq", "Carbon monoxide by volume", 1.0),
+    ("no2", "ppm", "NO2", "ppm", "openaq", "Nitrogen dioxide by volume", 1.0),
+    ("so2", "ppm", "SO2", "ppm", "openaq", "Sulphur dioxide by volume", 1.0),
+    ("o3", "µg/m³", "O3", "µg/m³", "openaq", "Ozone by mass", 1.0),
+    ("pm25", "µg/m³", "PM25", "µg/m³", "openaq", "Fine dust by mass", 1.0),
+    ("pm10", "µg/m³", "PM10", "µg/m³", "openaq", "Coarse and fine dust by mass", 1.0),
+    ("co", "µg/m³", "CO", "µg/m³", "openaq", "Carbon monoxide by mass", 1.0),
+    ("no2", "µg/m³", "NO2", "µg/m³", "openaq", "Nitrogen dioxide by mass", 1.0),
+    ("so2", "µg/m³", "SO2", "µg/m³", "openaq", "Sulphur dioxide by mass", 1.0),
 ]
 
 # Key of the lookup table.

@@ -80,8 +80,10 @@ def run_checks(checks: Sequence[Check]) -> DataFrame:
 
 def enforce_checks(results: DataFrame) -> None:
     """Raise :class:`CheckFailed` at the first failing check, in configured order."""
-    rows = results.select("_order", "check", "observed", "expected_value", "passed").collect()
-    for r in sorted(rows, key=lambda r: r["_order"]):
+    rows = results.collect()  # one row for each configured check
+    if "_order" in results.columns:
+        rows.sort(key=lambda r: r["_order"])
+    for r in rows:
         if not r["passed"]:
             raise CheckFailed(f"check {r['check']} failed: observed {r['observed']}, expected {r['expected_value']}")
 

@@ -52,7 +52,7 @@ def conform_weather_facts(
     mapped = map_kpi_by_name(raw, kpi)
     date = parse_compact_date(F.col("date_"))
     text = F.col("data_value")
-    scaled = (text.cast("decimal(18,0)") * F.col("factor").cast("decimal(3,1)")).cast("double")
+    scaled = (text.cast("decimal(18,0)") * F.col("factor").cast("decimal(18,9)")).cast("double")
     typed = mapped.select(
         F.when(F.length("id") > STATION_ID_LENGTH, _fail("station id too long: ", F.col("id")))
         .otherwise(F.col("id"))

@@ -8,37 +8,27 @@ from pyspark.sql import functions as F
 from stratus.operators.quality import reconcile_counts
 from stratus.plans.air_loads import AIR_HISTORY_START, AirLoad, load_air_quality
 from stratus.plans.warehouse import Warehouse
-from stratus.schemas import AIR_JSON_SCHEMA
-from stratus.sources.ndjson import delivery_columns, read_air_ndjson
+from stratus.schemas import AIR_RECORD_SCHEMA
+from stratus.sources.ndjson import delivery_columns, read_air_lines
 
 
 def reconcile_air_files(
     spark: SparkSession,
     files_glob: str | list[str],
     prefix: str = "airq",
-    records: DataFrame | None = None,
+    lines: DataFrame | None = None,
 ) -> DataFrame:
     """Per delivery day: non-empty text lines in its files, records parsed from them,
     and whether the two agree.
 
-    A listing (so that a day of empty files still appears), a line count and a
-    count of parsed records, combined per day; no line is taken as a header.
-    ``records`` are the records already parsed from the same files (with
-    ``delivery_day``); without them the files are parsed here.
+    A listing makes days of empty files appear. Lines and records come from one
+    scan (:func:`stratus.sources.ndjson.read_air_lines`), or from ``lines`` if the
+    caller has made it; no line is taken as a header.
     """
     files = spark.read.format("binaryFile").load(files_glob).select(*delivery_columns(F.col("path"), prefix))
-    lines = (
-        spark.read.text(files_glob)
-        .where(F.length(F.trim(F.col("value"))) > 0)
-        .select(*delivery_columns(F.col("_metadata.file_path"), prefix))
-        .groupBy("delivery_day")
-        .agg(F.count(F.lit(1)).alias("lines"))
-    )
-    parsed = records if records is not None else read_air_ndjson(spark, files_glob, prefix)
-    # Counting a struct of every field forces each line to be parsed.
-    record = F.struct(*[F.col(f.name) for f in AIR_JSON_SCHEMA.fields])
-    rows = parsed.groupBy("delivery_day").agg(F.count(record).alias("rows"))
-    return reconcile_counts(lines, rows, files)
+    lines = read_air_lines(spark, files_glob, prefix) if lines is None else lines
+    counts = lines.groupBy("delivery_day").agg(F.count("*").alias("lines"), F.count_if("parsed").alias("rows"))
+    return reconcile_counts(counts, counts, files)
 
 
 def line_count_failures(counts: DataFrame) -> DataFrame:
@@ -57,13 +47,11 @@ def load_air_files(
 ) -> AirLoad:
     """Load delivered NDJSON files: read them with the fixed schema, add the
     line-count check of each day to the gate, and load as
-    :func:`stratus.plans.air_loads.load_air_quality` does."""
-    records = read_air_ndjson(spark, files_glob, prefix).persist()
-    try:
-        failed = line_count_failures(reconcile_air_files(spark, files_glob, prefix, records))
-        return load_air_quality(wh, records, history_start, failed)
-    finally:
-        records.unpersist()
+    :func:`stratus.plans.air_loads.load_air_quality` does. A line that can't be
+    parsed fails its delivery day, not the others."""
+    lines = read_air_lines(spark, files_glob, prefix)
+    failed = line_count_failures(reconcile_air_files(spark, files_glob, prefix, lines))
+    return load_air_quality(wh, lines.where("parsed").select(*AIR_RECORD_SCHEMA.fieldNames()), history_start, failed)
 
 
 def load_air_day_folders(

@@ -13,7 +13,6 @@ from stratus.operators.air import (
     flatten_air_records,
     per_delivery_means,
 )
-from stratus.operators.kpi import seed_kpi_lookup
 from stratus.operators.merge import new_rows
 from stratus.operators.quality import delivery_day_summary, gate_failures
 from stratus.plans.warehouse import Warehouse, new_run_id, stored_within
@@ -47,8 +46,8 @@ def load_air_quality(
     ``records`` holds the nested records of any number of delivery days. A
     day fails its gate - and writes nothing - when a row lacks its location or
     country, or a kept reading has a value that is not a finite decimal
-    number or an unreadable UTC day. The failed days are written to
-    ``failed_days`` first (a small side table). For the passing days, daily
+    number or an unreadable UTC day. ``failed_days`` then lists it until a
+    later load brings the day without fault. For the passing days, daily
     means are formed per delivery, and per key the earliest delivery wins;
     keys already stored win over all of them. Stations are derived the same
     way. Processing all pending days in one job gives exactly the result of
@@ -57,7 +56,7 @@ def load_air_quality(
     delivered files themselves, such as line counts.
     """
     spark = records.sparkSession
-    kpi = seed_kpi_lookup(spark, "openaq")
+    kpi = wh.kpi_lookup("openaq")
     # The summary pass and both merges read the same rows: parse and flatten them once.
     flat = flatten_air_records(records).persist()
     run_id = new_run_id()
@@ -67,8 +66,12 @@ def load_air_quality(
     gate = gate_failures(summary)
     if extra_failed is not None:
         gate = gate.unionByName(extra_failed.select("delivery_day", "rule", F.col("n").cast("bigint")))
-    wh.append("failed_days", new_rows(gate, wh.failed_days(), ["delivery_day", "rule"]))
-    failed_days = {r["delivery_day"] for r in wh.failed_days().select("delivery_day").distinct().collect()}
+    failures = gate.collect()  # a few rules for each delivery day
+    failed_days = {r["delivery_day"] for r in failures}
+    # What this load says about a day replaces what earlier loads said.
+    loaded = spark.createDataFrame([(d,) for d in sorted({r["delivery_day"] for r in days} | failed_days)], "delivery_day string")
+    earlier = wh.failed_days().join(F.broadcast(loaded), "delivery_day", "left_anti")
+    wh.replace("failed_days", earlier.unionByName(spark.createDataFrame(failures, gate.schema)))
     failed = spark.createDataFrame([(d,) for d in sorted(failed_days)], "delivery_day string")
     # Rejected delivery days are bounded by the calendar: safe to broadcast.
     passing = flat.join(F.broadcast(failed), "delivery_day", "left_anti")

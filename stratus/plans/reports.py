@@ -9,20 +9,23 @@ from stratus.operators.reports import combine_sources, monthly_climate_report
 from stratus.plans.warehouse import Warehouse
 
 
-def materialize(df: DataFrame, path: str, refresh: bool = True) -> None:
-    """Store a query result at ``path``: ``refresh`` replaces an existing table,
-    otherwise an existing table is left as it is."""
-    df.write.mode("overwrite" if refresh else "ignore").parquet(path)
+def materialize(wh: Warehouse, name: str, df: DataFrame, refresh: bool = True) -> DataFrame:
+    """Store a query result as the report ``name`` and return the stored table.
+
+    ``refresh`` replaces an existing report, otherwise it is left as it is. Readers see a
+    report only once it is complete, so a crashed first write counts as none, and a crashed
+    refresh leaves the old one."""
+    table = f"reports/{name}"
+    if refresh or not wh.has_version(table):
+        wh.replace(table, df)
+    return wh.read_versioned(table, df.schema)
 
 
 def build_monthly_report(wh: Warehouse, country_id: str = "GM", refresh: bool = True) -> DataFrame:
     """Build and store the monthly climate report of one country from the whole
     warehouse (facts and stations of every source); returns the stored table."""
     facts = combine_sources(wh.fact_rows())
-    report = monthly_climate_report(facts, wh.stations(), country_id)
-    path = wh.report_path(f"monthly_{country_id}")
-    materialize(report, path, refresh)
-    return wh.spark.read.parquet(path)
+    return materialize(wh, f"monthly_{country_id}", monthly_climate_report(facts, wh.stations(), country_id), refresh)
 
 
 def weather_facts(wh: Warehouse) -> DataFrame:

@@ -8,7 +8,7 @@ Tables:
 * ``inventory``  years per station and measure, replaced as a whole on each upsert
   (versions under ``inventory/v=<n>``, committed in ``inventory.versions``)
 * ``manifest``   file versions taken by dimension loads
-* ``failed_days`` air delivery days rejected by the load gate
+* ``failed_days`` air delivery days rejected by the load gate and not repaired since
 * ``reports/<name>`` materialised reports
 
 Plain Parquet has no transactions, so writes follow two rules: an append only
@@ -124,6 +124,10 @@ class Warehouse:
         log = self.read(f"{name}.versions", VERSION_LOG_SCHEMA)
         return log.agg(F.max("version")).collect()[0][0]
 
+    def has_version(self, name: str) -> bool:
+        """Whether a replaced table was ever written completely."""
+        return self._latest_version(name) is not None
+
     def read_versioned(self, name: str, schema: StructType) -> DataFrame:
         """The latest committed version of a replaced table (empty if none)."""
         latest = self._latest_version(name)
@@ -156,12 +160,13 @@ class Warehouse:
     def append_facts(self, facts: DataFrame, run_id: str) -> None:
         """Append facts, partitioned by the calendar year of ``date_``.
 
-        Each task writes its own rows, clustered by year, source, station and
-        day, so no year is funnelled through one task and Parquet min/max
-        statistics skip row groups for source, station or date predicates.
+        Rows are gathered by year first, and large years split again, so a
+        year gets as many files as its size asks for. Files are clustered by
+        source, station and day, so Parquet min/max statistics skip row groups
+        for predicates on them.
         """
         out = facts.select(*FACT_COLUMNS, F.lit(run_id).alias("run_id"), F.year("date_").alias("year"))
-        out = out.sortWithinPartitions("year", "source", "station_id", "date_")
+        out = out.hint("rebalance", "year").sortWithinPartitions("year", "source", "station_id", "date_")
         self.append("facts", out, partition_by=("year",))
 
     def kpi_names(self) -> DataFrame:
@@ -174,7 +179,15 @@ class Warehouse:
         from stratus.operators.kpi import KPI_KEY, seed_kpi_lookup
         from stratus.operators.merge import new_rows
 
-        self.append("kpi_names", new_rows(seed_kpi_lookup(self.spark, source), self.kpi_names(), KPI_KEY))
+        missing = new_rows(seed_kpi_lookup(self.spark, source), self.kpi_names(), KPI_KEY)
+        if not missing.isEmpty():
+            self.append("kpi_names", missing)
+
+    def kpi_lookup(self, source: str) -> DataFrame:
+        """The stored measure lookup of one source, which holds the built-in rows and any
+        that were added to ``kpi_names``: a new row there adds a measure to all loads."""
+        self.seed_kpi_names(source)
+        return self.kpi_names().where(F.col("source") == source)
 
     def stations(self) -> DataFrame:
         return self.read("stations", STATION_SCHEMA)
@@ -189,10 +202,7 @@ class Warehouse:
         return self.read("manifest", MANIFEST_SCHEMA)
 
     def failed_days(self) -> DataFrame:
-        return self.read("failed_days", FAILED_DAYS_SCHEMA)
-
-    def report_path(self, name: str) -> str:
-        return self.path(f"reports/{name}")
+        return self.read_versioned("failed_days", FAILED_DAYS_SCHEMA)
 
 
 def stored_within(facts: DataFrame, spans: list[tuple[dt.date, dt.date]]) -> DataFrame:

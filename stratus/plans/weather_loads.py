@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from stratus.functions.dates import as_date, parse_compact_date, utc_instant
 from stratus.functions.numbers import strict_double, strict_int
-from stratus.operators.kpi import map_kpi_by_name, seed_kpi_lookup
+from stratus.operators.kpi import map_kpi_by_name
 from stratus.operators.merge import new_rows, pick_first, upsert
 from stratus.operators.quality import enforce_constraints
 from stratus.operators.reports import resume_date
@@ -54,7 +54,7 @@ def load_weather_facts(
     unreadable date stay in the batch so that the gate sees them.
     """
     spark = raw.sparkSession
-    kpi = seed_kpi_lookup(spark, "noaa")
+    kpi = wh.kpi_lookup("noaa")
     start = as_date(history_start)
     resume = stored_resume_date(wh, start)
     since = max(start, resume - dt.timedelta(days=lookback_days))
@@ -120,7 +120,7 @@ def load_weather_dimensions(
     versions are recorded in the manifest only after their table is written.
     """
     spark = station_lines.sparkSession
-    kpi = seed_kpi_lookup(spark, "noaa")
+    kpi = wh.kpi_lookup("noaa")
     result = DimensionLoad()
     manifest_rows: list[tuple] = []
 

@@ -22,7 +22,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stratus.functions.dates import as_date, utc_date
-from stratus.operators.kpi import seed_kpi_lookup
 from stratus.operators.merge import new_rows
 from stratus.operators.weather import conform_weather_facts
 from stratus.plans.dimension_refresh import scheduled_takes
@@ -91,7 +90,7 @@ def refresh_weather_year_files(
     added to the warehouse)."""
     takes = year_file_takes(listing, first_day, last_day, run_time)
     assigned = assign_lines(rows, takes)
-    kpi = seed_kpi_lookup(rows.sparkSession, "noaa")
+    kpi = wh.kpi_lookup("noaa")
     staged = assigned.select(*rows.columns, F.col("modified_at").alias("take_version"), F.col("src_file").alias("take_path"))
     facts = conform_weather_facts(staged, kpi, first_by=("take_version", "take_path"), keep_first_by=True).where(
         F.col("date_") >= F.lit(as_date(history_start))

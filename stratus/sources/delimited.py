@@ -44,6 +44,8 @@ def read_delimited(
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
         .option("multiLine", False)
+        # Else a query of few columns, or a count, would not notice a wrong number of fields.
+        .option("columnPruning", False)
     )
     if path_glob:
         reader = reader.option("pathGlobFilter", path_glob)

@@ -6,6 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from stratus.schemas import AIR_JSON_SCHEMA, AIR_RECORD_SCHEMA
 
@@ -38,6 +39,18 @@ def read_air_ndjson(spark: SparkSession, paths: str | Sequence[str], prefix: str
     return df.select(*cols, *[F.col(f.name) for f in AIR_JSON_SCHEMA.fields]).select(*AIR_RECORD_SCHEMA.fieldNames())
 
 
+def read_air_lines(spark: SparkSession, paths: str | Sequence[str], prefix: str = "airq") -> DataFrame:
+    """Every non-empty line of NDJSON files with the columns of :func:`read_air_ndjson` and
+    ``parsed``: whether the line is a JSON object. One that is not has NULL fields."""
+    schema = StructType([*AIR_JSON_SCHEMA.fields, StructField("_corrupt", StringType())])
+    record = F.from_json("value", schema, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt"})
+    lines = spark.read.text([paths] if isinstance(paths, str) else list(paths)).where(F.length(F.trim("value")) > 0)
+    lines = lines.select(*delivery_columns(F.col("_metadata.file_path"), prefix), record.alias("_record"))
+    parsed = (F.col("_record").isNotNull() & F.col("_record._corrupt").isNull()).alias("parsed")
+    fields = [F.col(f"_record.{f.name}").alias(f.name) for f in AIR_JSON_SCHEMA.fields]
+    return lines.select("delivery_day", "file_name", *fields, parsed).select(*AIR_RECORD_SCHEMA.fieldNames(), "parsed")
+
+
 def day_folders_glob(root: str, folders: Sequence[str]) -> str:
     """One glob over the files directly under the given day folders of ``root``."""
     return f"{root.rstrip('/')}/{{{','.join(folders)}}}/*"

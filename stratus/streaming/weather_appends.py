@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stratus.functions.dates import as_date, parse_compact_date
-from stratus.operators.kpi import seed_kpi_lookup
 from stratus.operators.merge import new_rows
 from stratus.operators.quality import enforce_constraints
 from stratus.operators.weather import conform_weather_facts
@@ -32,7 +31,7 @@ def merge_weather_batch(wh: Warehouse, batch: DataFrame, epoch_id: int, history_
     whole stream in that order whatever the batch boundaries. A gate failure
     raises and stops the stream before anything of the batch is written.
     """
-    kpi = seed_kpi_lookup(batch.sparkSession, "noaa")
+    kpi = wh.kpi_lookup("noaa")
     enforce_constraints(batch, kpi)
     start = as_date(history_start)
     facts = conform_weather_facts(batch, kpi, first_by=("arrived_at",))

@@ -116,8 +116,10 @@ def test_reconcile_counts_start_at_zero(spark):
     root = local(fresh_dir(spark, "test-reconcile"))
     _write_gzip(f"{root}/airq/2021-02-01/a.ndjson.gz", _air_line() + "\n" + _air_line() + "\n")
     _write_gzip(f"{root}/airq/2021-02-02/empty.ndjson.gz", "")
+    # A deliberately broken JSON line, made up for the test, fails its own day only.
+    _write_gzip(f"{root}/airq/2021-02-03/b.ndjson.gz", _air_line() + "\n{not json\n")
     out = {r.delivery_day: (r.lines, r.rows, r.passed) for r in reconcile_air_files(spark, f"{root}/airq/*/*").collect()}
-    assert out == {"2021-02-01": (2, 2, True), "2021-02-02": (0, 0, True)}
+    assert out == {"2021-02-01": (2, 2, True), "2021-02-02": (0, 0, True), "2021-02-03": (2, 1, False)}
 
 
 def test_backfill_years_and_changed_files(spark):
