@@ -51,11 +51,13 @@ def token_counts(docs: DataFrame, tokenizer: str, cache: str, limit: int = 1024)
     store = Warehouse(docs.sparkSession, cache)
     keyed = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("content")).withColumn("digest", F.unhex(F.sha2("content", 256)))
     counts = lambda: store.read("counts", CACHE_SCHEMA).filter(F.col("tokenizer") == version)
-    misses = keyed.select("digest", "content").join(counts().select("digest"), "digest", "left_anti")
     # Copies are dropped in each task before the shuffle, so a text that fills a third of the
-    # corpus reaches the task that encodes it only once per task.
-    distinct = misses.mapInArrow(_first_of_each, misses.schema).repartition("digest")
-    store.append("counts", distinct.mapInArrow(_counter(tokenizer, version), CACHE_SCHEMA))
+    # corpus reaches the task that encodes it only once per task. The cache is matched after
+    # it, by the same partitions, so that texts move once.
+    contents = keyed.select("digest", "content")
+    distinct = contents.mapInArrow(_first_of_each, contents.schema).repartition("digest")
+    misses = distinct.join(counts().select("digest").hint("shuffle_hash"), "digest", "left_anti")
+    store.append("counts", misses.mapInArrow(_counter(tokenizer, version), CACHE_SCHEMA))
     known = counts().groupBy("digest").agg(F.min("n_tokens").alias("n_tokens"))
     sized = keyed.select("doc_id", F.octet_length("content").cast("long").alias("n_bytes"), "digest")
     return sized.join(known, "digest").select("doc_id", "n_bytes", "n_tokens", (F.col("n_tokens") > limit).alias("over_limit"))
