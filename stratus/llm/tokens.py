@@ -18,7 +18,7 @@ from stratus.llm.words import text_bytes, word_hashes
 #: The split of byte-level BPE vocabularies before merging.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Distinct pieces that a worker keeps; beyond that it starts anew.
-KEPT_PIECES = 1 << 20
+KEPT_PIECES = 1 << 19
 
 _AS_IS = np.arange(256, dtype=np.uint8)
 # A space is a safe cut if the characters around it are surely not white space: printable
