@@ -11,7 +11,7 @@ from stratus.operators import kpi as kpi_ops
 from stratus.operators import quality as quality_ops
 from stratus.operators import reports as report_ops
 from stratus.plans.air_loads import AIR_HISTORY_START
-from stratus.plans.reports import air_facts, build_monthly_report as build_report_plan, weather_facts
+from stratus.plans.reports import air_facts, build_monthly_report as build_report_plan, materialize, weather_facts
 from stratus.sources.fixed_width import parse_country_lines, parse_inventory_lines, parse_station_lines
 
 
@@ -34,6 +34,14 @@ def link_checks(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def air_daily_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly air quality of one country with days over the limits, stored as a report that
+    each run replaces."""
+    wh = loaded_warehouse(spark, tables_dir)
+    stations = wh.stations().where(F.col("source") == "openaq")
+    return materialize(wh, f"air_{REPORT_COUNTRY}", report_ops.air_daily_report(air_facts(wh), stations, REPORT_COUNTRY))
+
+
 def shared_country_codes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Country codes held by weather stations and by air stations."""
     wh = loaded_warehouse(spark, tables_dir)

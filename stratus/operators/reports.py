@@ -89,6 +89,29 @@ def monthly_report_all_countries(facts: DataFrame, stations: DataFrame) -> DataF
     return tagged.groupBy("country_id", "station_id", month_of().alias("month")).agg(*_report_measures())
 
 
+# Daily means in µg/m³ above which a day counts as polluted.
+AIR_LIMITS = {"PM25": 15.0, "PM10": 45.0, "NO2": 25.0, "SO2": 40.0, "O3": 100.0, "CO": 4000.0}
+
+
+def air_daily_report(facts: DataFrame, stations: DataFrame, country_id: str = "GM") -> DataFrame:
+    """Monthly air quality per station, measure and unit of one country: mean and largest
+    daily mean, days with a value, and days above the measure's limit.
+
+    NULL means are ignored. Series in ppm have no limit, so their ``days_over`` is
+    NULL. The country filter runs before the aggregate.
+    """
+    limit = F.lit(None).cast("double")
+    for measure, most in AIR_LIMITS.items():
+        limit = F.when((F.col("common_kpi_name") == measure) & (F.col("common_unit") == "µg/m³"), F.lit(most)).otherwise(limit)
+    kept = restrict_to_country(facts, stations, country_id).withColumn("_limit", limit)
+    return kept.groupBy("station_id", month_of().alias("month"), "common_kpi_name", "common_unit").agg(
+        F.avg("data_value").alias("avg_value"),
+        F.max("data_value").alias("max_value"),
+        F.count("data_value").alias("n_days"),
+        F.when(F.max("_limit").isNotNull(), F.count_if(F.col("data_value") > F.col("_limit"))).alias("days_over"),
+    )
+
+
 def moving_average_7day(facts: DataFrame) -> DataFrame:
     """Trailing seven-day mean per station, measure and unit, one row per fact.
 

@@ -13,7 +13,7 @@ from stratus.functions.numbers import strict_double
 from stratus.jobs.common import tables_state
 from stratus.operators.kpi import KPI_SCHEMA
 from stratus.operators.quality import Check, CheckFailed, enforce_checks, run_checks
-from stratus.operators.reports import monthly_climate_report
+from stratus.operators.reports import air_daily_report, monthly_climate_report
 from stratus.plans.air_loads import load_air_quality
 from stratus.plans.reports import materialize
 from stratus.plans.warehouse import Warehouse, fresh_dir
@@ -76,6 +76,19 @@ def test_monthly_report_of_hand_computed_rows(spark):
     ]
 
 
+def test_air_report_of_hand_computed_rows(spark):
+    fact = lambda d, kpi, unit, value: ("A", "openaq", dt.date(2021, 3, d), kpi, unit, value, None)
+    facts = [fact(1, "PM25", "µg/m³", 15.0), fact(2, "PM25", "µg/m³", 16.0), fact(3, "PM25", "µg/m³", None), fact(1, "O3", "ppm", 200.0), fact(1, "CO", "µg/m³", None)]
+    station = {f.name: {"station_id": "A", "country_id": "GM"}.get(f.name) for f in STATION_SCHEMA.fields}
+    report = air_daily_report(spark.createDataFrame(facts, FACT_SCHEMA), spark.createDataFrame([tuple(station.values())], STATION_SCHEMA))
+    month = dt.date(2021, 3, 1)
+    assert sorted(map(tuple, report.collect())) == [
+        ("A", month, "CO", "µg/m³", None, None, 0, 0),
+        ("A", month, "O3", "ppm", 200.0, 200.0, 1, None),
+        ("A", month, "PM25", "µg/m³", 15.5, 16.0, 2, 1),
+    ]
+
+
 def test_a_crashed_first_report_is_built_again(spark):
     wh = Warehouse.fresh(spark, "test-report")
     spark.range(1).write.parquet(wh.path("reports/r/v=1"))  # written, but never committed
