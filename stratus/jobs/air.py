@@ -9,8 +9,8 @@ from stratus.jobs.common import read_table
 from stratus.operators import air as air_ops
 from stratus.operators import kpi as kpi_ops
 from stratus.operators import quality as quality_ops
-from stratus.plans.air_loads import AIR_HISTORY_START
-from stratus.plans.air_loads import load_air_quality as load_air_plan
+from stratus.plans.air_loads import AIR_HISTORY_START, load_air_quality as load_air_plan, reload_failed_days
+from stratus.plans.air_loads import release_quarantined_readings as release_plan
 from stratus.plans.warehouse import Warehouse, fresh_dir
 from stratus.schemas import FACT_COLUMNS
 from stratus.sources.staging import read_staging, stage_raw_batch as stage_batch
@@ -126,3 +126,33 @@ def stage_raw_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
     for day, truncate in STAGING_RUNS:
         stage_batch(flat.where(F.col("delivery_day") == day), path, truncate)
     return read_staging(spark, path)
+
+
+def load_air_with_checks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The log of a load whose checks also ask every delivery day for readings that can be used."""
+    wh = Warehouse.fresh(spark, "air-load")
+    checks = [*quality_ops.air_gate(AIR_HISTORY_START), quality_ops.has_kept_readings(AIR_HISTORY_START)]
+    return load_air_plan(wh, read_table(spark, tables_dir, "air_records"), checks=checks).log.drop("run_id")
+
+
+def reload_failed_air_days(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Facts added by repairing the delivery days that a first load rejected."""
+    wh = Warehouse.fresh(spark, "air-reload")
+    records = read_table(spark, tables_dir, "air_records")
+    load_air_plan(wh, records)
+    return reload_failed_days(wh, records).added
+
+
+# Measures that stations report beside the usual ones, and units spelt with a Greek mu (U+03BC).
+ADDED_AIR_MEASURES = [
+    *[(name, "µg/m³", name.upper(), "µg/m³", "openaq", None, 1.0) for name in ("pm1", "bc")],
+    *[(name, "μg/m³", name.upper(), "µg/m³", "openaq", None, 1.0) for name in ("o3", "co", "no2", "so2", "pm25", "pm10")],
+]
+
+
+def release_quarantined_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Facts added from the quarantine once the lookup knows more measures and spellings."""
+    wh = Warehouse.fresh(spark, "air-release")
+    load_air_plan(wh, read_table(spark, tables_dir, "air_records"))
+    wh.add_kpi_names(spark.createDataFrame(ADDED_AIR_MEASURES, kpi_ops.KPI_SCHEMA))
+    return release_plan(wh)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from stratus.jobs.air import ADDED_AIR_MEASURES
 from stratus.jobs.sql_parts import (
     FAILED_CTE,
     FLAT_CTE,
@@ -10,6 +11,8 @@ from stratus.jobs.sql_parts import (
     KPI_CTE,
     PER_DELIVERY_CTE,
     STATION_KEY,
+    lookup_cte,
+    readings_cte,
 )
 
 FLAT_COLUMNS_SQL = (
@@ -75,7 +78,7 @@ SELECT station_id, date_, common_kpi_name, common_unit, min(delivery_day) AS fir
   max(CASE WHEN delivery_day > first_day THEN abs(data_value - first_mean) END) AS max_abs_diff
 FROM with_first GROUP BY station_id, date_, common_kpi_name, common_unit HAVING count(*) > 1"""
 
-_STATION_ROWS = f"""st_rows AS (
+STATION_ROWS = f"""st_rows AS (
   SELECT f.delivery_day, {STATION_KEY} AS station_id, 'openaq' AS source,
     try_cast(f.latitude AS DOUBLE) AS latitude, try_cast(f.longitude AS DOUBLE) AS longitude,
     -99999.9 AS elevation, f.country AS country_id, substring(f."location", 1, 50) AS name
@@ -83,12 +86,12 @@ _STATION_ROWS = f"""st_rows AS (
   WHERE substring(f.date_utc, 1, 10) >= {HISTORY} AND f."location" IS NOT NULL AND f.country IS NOT NULL
 )"""
 
-DERIVE_AIR_STATIONS_SQL = f"""WITH {FLAT_CTE}, {_STATION_ROWS}
+DERIVE_AIR_STATIONS_SQL = f"""WITH {FLAT_CTE}, {STATION_ROWS}
 SELECT station_id, source, latitude, longitude, elevation, country_id, name FROM (
   SELECT *, row_number() OVER (PARTITION BY station_id ORDER BY latitude NULLS LAST, longitude NULLS LAST, name) AS rn
   FROM st_rows) WHERE rn = 1"""
 
-STATION_COORDINATE_CONFLICTS_SQL = f"""WITH {FLAT_CTE}, {_STATION_ROWS},
+STATION_COORDINATE_CONFLICTS_SQL = f"""WITH {FLAT_CTE}, {STATION_ROWS},
 kept AS (
   SELECT station_id, latitude, longitude FROM (
     SELECT *, row_number() OVER (PARTITION BY station_id ORDER BY latitude NULLS LAST, longitude NULLS LAST) AS rn
@@ -137,3 +140,45 @@ FROM (SELECT *, row_number() OVER (PARTITION BY station_id, date_, common_kpi_na
 STAGE_RAW_BATCH_SQL = (
     f"WITH {FLAT_CTE} SELECT {FLAT_COLUMNS_SQL} FROM flat WHERE delivery_day IN ('2022-06-02', '2022-06-03')"
 )
+
+LOAD_AIR_WITH_CHECKS_SQL = f"""WITH {KPI_CTE}, {FLAT_CTE}, {KEPT_CTE}, {FAILED_CTE}, {STATION_ROWS},
+days AS (
+  SELECT delivery_day, count(*) AS readings, count(*) FILTER (WHERE used) AS kept_readings FROM judged GROUP BY delivery_day
+),
+outcomes AS (
+  SELECT delivery_day, rule, n,
+    CASE rule WHEN 'null_location' THEN 1 WHEN 'null_country' THEN 2 WHEN 'bad_value' THEN 3 ELSE 4 END AS place FROM failed
+  UNION ALL SELECT delivery_day, 'kept_readings', 0, 5 FROM days WHERE kept_readings = 0
+),
+first_failed AS (SELECT delivery_day, arg_min(rule, place) AS failed_check, arg_min(n, place) AS observed FROM outcomes GROUP BY ALL),
+added AS (
+  SELECT min(delivery_day) AS delivery_day, 1 AS fact, 0 AS station FROM kept
+  WHERE delivery_day NOT IN (SELECT delivery_day FROM first_failed) GROUP BY station_id, date_, common_kpi_name, common_unit
+  UNION ALL
+  SELECT min(delivery_day), 0, 1 FROM st_rows
+  WHERE delivery_day NOT IN (SELECT delivery_day FROM first_failed) GROUP BY station_id
+),
+totals AS (SELECT delivery_day, sum(station) AS new_stations, sum(fact) AS new_facts FROM added GROUP BY delivery_day)
+SELECT delivery_day, readings, failed_check, observed, coalesce(new_stations, 0) AS new_stations, coalesce(new_facts, 0) AS new_facts
+FROM days LEFT JOIN first_failed USING (delivery_day) LEFT JOIN totals USING (delivery_day)"""
+
+
+def _added_later(readings: str) -> str:
+    """Means of later readings, the earliest delivery first, for keys the first load did not store."""
+    return f"""SELECT station_id, 'openaq' AS source, date_, common_kpi_name, common_unit,
+  arg_min_null(data_value, delivery_day) AS data_value, CAST(NULL AS VARCHAR) AS observ_time, min(delivery_day) AS delivery_day
+FROM (
+  SELECT delivery_day, station_id, date_, common_kpi_name, common_unit, avg(reading) AS data_value FROM {readings}
+  WHERE ("value" IS NULL OR reading IS NOT NULL) AND date_ IS NOT NULL GROUP BY ALL
+) ANTI JOIN (SELECT * FROM kept WHERE delivery_day NOT IN (SELECT delivery_day FROM failed)) USING (station_id, date_, common_kpi_name, common_unit)
+GROUP BY station_id, date_, common_kpi_name, common_unit"""
+
+
+RELOAD_FAILED_AIR_DAYS_SQL = f"""WITH {KPI_CTE}, {FLAT_CTE}, {KEPT_CTE}, {FAILED_CTE},
+repaired AS (SELECT * FROM kept WHERE delivery_day IN (SELECT delivery_day FROM failed))
+{_added_later('repaired')}"""
+
+RELEASE_QUARANTINED_READINGS_SQL = f"""WITH {KPI_CTE}, {FLAT_CTE}, {KEPT_CTE}, {FAILED_CTE},
+{lookup_cte('learnt', ADDED_AIR_MEASURES)}, {readings_cte('mapped', 'learnt')},
+released AS (SELECT * FROM mapped WHERE delivery_day NOT IN (SELECT delivery_day FROM failed))
+{_added_later('released')}"""

@@ -60,4 +60,11 @@ RESULT_SQL = {
     "link_checks": (warehouse.link_checks, warehouse_sql.LINK_CHECKS_SQL),
     "shared_country_codes": (warehouse.shared_country_codes, warehouse_sql.SHARED_COUNTRY_CODES_SQL),
     "run_checks": (warehouse.run_checks, warehouse_sql.RUN_CHECKS_SQL),
+    "load_air_with_checks": (air.load_air_with_checks, air_sql.LOAD_AIR_WITH_CHECKS_SQL),
+    "reload_failed_air_days": (air.reload_failed_air_days, air_sql.RELOAD_FAILED_AIR_DAYS_SQL),
+    "release_quarantined_readings": (air.release_quarantined_readings, air_sql.RELEASE_QUARANTINED_READINGS_SQL),
+    "backfill_added_measures": (weather.backfill_added_measures, weather_sql.BACKFILL_ADDED_MEASURES_SQL),
+    "complete_inventory": (warehouse.complete_inventory, warehouse_sql.COMPLETE_INVENTORY_SQL),
+    "match_air_with_weather": (warehouse.match_air_with_weather, warehouse_sql.MATCH_AIR_WITH_WEATHER_SQL),
+    "fetch_new_measurements": (warehouse.fetch_new_measurements, warehouse_sql.FETCH_NEW_MEASUREMENTS_SQL),
 }

@@ -17,10 +17,15 @@ def _text(v: str) -> str:
 
 
 # The measure lookup as a VALUES relation, from the same rows the jobs use.
-KPI_CTE = "kpi(orig_kpi_name, orig_unit, common_kpi_name, common_unit, source, factor) AS (VALUES " + ", ".join(
-    f"({_text(r[0])}, {_text(r[1])}, {_text(r[2])}, {_text(r[3])}, {_text(r[4])}, CAST({r[6]} AS DECIMAL(3,1)))"
-    for r in KPI_ROWS
-) + ")"
+def lookup_cte(name: str, rows: list[tuple]) -> str:
+    """Measure lookup rows as a named table."""
+    values = ", ".join(
+        f"({_text(r[0])}, {_text(r[1])}, {_text(r[2])}, {_text(r[3])}, {_text(r[4])}, CAST({r[6]} AS DECIMAL(4,2)))" for r in rows
+    )
+    return f"{name}(orig_kpi_name, orig_unit, common_kpi_name, common_unit, source, factor) AS (VALUES {values})"
+
+
+KPI_CTE = lookup_cte("kpi", KPI_ROWS)
 
 HISTORY = "'2021-02-01'"
 
@@ -56,36 +61,42 @@ UTC_DAY = (
 
 READING = "CASE WHEN isfinite(try_cast(f.\"value\" AS DOUBLE)) THEN try_cast(f.\"value\" AS DOUBLE) END"
 
-# Readings kept for the daily values, with station id, UTC day and numeric reading.
-KEPT_CTE = f"""kept AS (
-  SELECT f.*, k.common_kpi_name, k.common_unit,
-    {STATION_KEY} AS station_id,
-    {UTC_DAY} AS date_,
-    {READING} AS reading
+def readings_cte(name: str, lookup: str) -> str:
+    """Readings a lookup maps, in history and hourly, with station id, UTC day and numeric reading."""
+    return f"""{name} AS (
+  SELECT f.*, k.common_kpi_name, k.common_unit, {STATION_KEY} AS station_id, {UTC_DAY} AS date_, {READING} AS reading
   FROM flat f
-  JOIN kpi k ON k.source = 'openaq' AND f.parameter = k.orig_kpi_name AND f.unit = k.orig_unit
+  JOIN {lookup} k ON k.source = 'openaq' AND f.parameter = k.orig_kpi_name AND f.unit = k.orig_unit
   WHERE substring(f.date_utc, 1, 10) >= {HISTORY}
     AND f.averaging_unit = 'hours' AND f.averaging_value = '1'
     AND f."location" IS NOT NULL AND f.country IS NOT NULL
 )"""
 
+
+KEPT_CTE = readings_cte("kept", "kpi")
+
 # Per-delivery daily means, then the earliest delivery per key.
 PER_DELIVERY_CTE = """per_delivery AS (
   SELECT delivery_day, station_id, date_, common_kpi_name, common_unit, avg(reading) AS data_value
   FROM kept GROUP BY ALL
 )"""
 
-# Delivery days failing the load gate.
-FAILED_CTE = f"""gate_rows AS (
-  SELECT delivery_day, 'null_location' AS rule, count(*) FILTER (WHERE "location" IS NULL) AS n FROM flat GROUP BY delivery_day
-  UNION ALL
-  SELECT delivery_day, 'null_country', count(*) FILTER (WHERE country IS NULL) FROM flat GROUP BY delivery_day
-  UNION ALL
-  SELECT delivery_day, 'bad_value', count(*) FILTER (WHERE "value" IS NOT NULL AND reading IS NULL) FROM kept GROUP BY delivery_day
-  UNION ALL
-  SELECT delivery_day, 'bad_date', count(*) FILTER (WHERE date_ IS NULL) FROM kept GROUP BY delivery_day
+# Delivery days failing the load gate, which also judges readings without a location or country.
+FAILED_CTE = f"""judged AS (
+  SELECT f.*, {UTC_DAY} AS day, {READING} AS reading,
+    coalesce(substring(f.date_utc, 1, 10) >= {HISTORY} AND f.averaging_unit = 'hours' AND f.averaging_value = '1', false)
+      AND EXISTS (SELECT 1 FROM kpi k WHERE k.source = 'openaq' AND k.orig_kpi_name = f.parameter AND k.orig_unit = f.unit) AS used
+  FROM flat f
+),
+broken AS (
+  SELECT delivery_day, unnest(list_filter([
+    CASE WHEN "location" IS NULL THEN 'null_location' END,
+    CASE WHEN country IS NULL THEN 'null_country' END,
+    CASE WHEN used AND "value" IS NOT NULL AND reading IS NULL THEN 'bad_value' END,
+    CASE WHEN used AND day IS NULL THEN 'bad_date' END], lambda r: r IS NOT NULL)) AS rule
+  FROM judged
 ),
-failed AS (SELECT delivery_day, rule, n FROM gate_rows WHERE n > 0)"""
+failed AS (SELECT delivery_day, rule, count(*) AS n FROM broken GROUP BY ALL)"""
 
 
 def cut(line: str, start: int, end: int) -> str:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,8 +12,17 @@ from stratus.operators import air as air_ops
 from stratus.operators import kpi as kpi_ops
 from stratus.operators import quality as quality_ops
 from stratus.operators import reports as report_ops
-from stratus.plans.air_loads import AIR_HISTORY_START
+from stratus.jobs.weather import MERGE_CUTOFF
+from stratus.operators.merge import new_rows
+from stratus.operators.weather import conform_weather_facts
+from stratus.plans.air_loads import AIR_HISTORY_START, load_air_quality
+from stratus.plans.fetches import Selection, fetch_new_measurements as fetch_plan
+from stratus.plans.inventory import widen_air_inventory
+from stratus.plans.matching import match_air_with_weather as match_plan
 from stratus.plans.reports import air_facts, build_monthly_report as build_report_plan, materialize, weather_facts
+from stratus.plans.warehouse import Warehouse, new_run_id
+from stratus.plans.weather_loads import arrived_before, arrived_from, load_weather_dimensions
+from stratus.schemas import FACT_KEY
 from stratus.sources.fixed_width import parse_country_lines, parse_inventory_lines, parse_station_lines
 
 
@@ -61,3 +72,35 @@ def run_checks(spark: SparkSession, tables_dir: str) -> DataFrame:
         Check("air_location_null", quality_ops.count_nulls(air_ops.flatten_air_records(read_table(spark, tables_dir, "air_records")), "location")),
     ]
     return quality_ops.run_checks(checks).drop("_order")
+
+
+def complete_inventory(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The weather inventory with the years of the air stations' facts added."""
+    loaded = loaded_warehouse(spark, tables_dir)
+    wh = Warehouse.fresh(spark, "inventory")
+    wh.replace("inventory", loaded.inventory())
+    return widen_air_inventory(wh, air_facts(loaded))
+
+
+def match_air_with_weather(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily air means beside the same day's weather at the nearest weather station."""
+    return match_plan(loaded_warehouse(spark, tables_dir))
+
+
+# A health study's standing order: central and western Europe since mid-2022.
+STUDY = Selection(dt.date(2022, 7, 1), ("TMAX", "TMIN", "PRCP", "PM25", "PM10", "O3"), (30.0, 60.0), (-15.0, 40.0))
+
+
+def fetch_new_measurements(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What a reader's second fetch returns: the chosen facts stored since the first, before 2023."""
+    wh = Warehouse.fresh(spark, "fetches")
+    load_weather_dimensions(wh, *(read_table(spark, tables_dir, t) for t in ("station_lines", "inventory_lines", "country_lines")))
+    rows, records = read_table(spark, tables_dir, "weather_rows"), read_table(spark, tables_dir, "air_records")
+    kpi = wh.kpi_lookup("noaa")
+    wh.append_facts(conform_weather_facts(arrived_before(rows, MERGE_CUTOFF), kpi), new_run_id())
+    load_air_quality(wh, records.where(F.col("delivery_day") < MERGE_CUTOFF[:10]))
+    fetch_plan(wh, "study", STUDY)
+    later = conform_weather_facts(arrived_from(rows, MERGE_CUTOFF), kpi)
+    wh.append_facts(new_rows(later, wh.facts(), FACT_KEY), new_run_id())
+    load_air_quality(wh, records.where(F.col("delivery_day") >= MERGE_CUTOFF[:10]))
+    return fetch_plan(wh, "study", STUDY)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from stratus.jobs.air_sql import LOAD_AIR_QUALITY_SQL
+from stratus.jobs.air_sql import LOAD_AIR_QUALITY_SQL, STATION_ROWS
 from stratus.jobs.sql_parts import (
     CLIMATE_BY_MONTH,
     FAILED_CTE,
@@ -15,7 +15,7 @@ from stratus.jobs.sql_parts import (
     first_fact_per_key,
     parsed_cte,
 )
-from stratus.jobs.weather_sql import LOAD_WEATHER_FACTS_SQL, STATIONS_CTE
+from stratus.jobs.weather_sql import LOAD_WEATHER_FACTS_SQL, NEW_ROWS_SQL, STATIONS_CTE, UPSERT_INVENTORY_SQL
 from stratus.schemas import COUNTRY_LAYOUT, INVENTORY_LAYOUT, STATION_LAYOUT
 
 COMBINE_SOURCES_SQL = f"({LOAD_WEATHER_FACTS_SQL})\nUNION ALL\n({LOAD_AIR_QUALITY_SQL})"
@@ -103,3 +103,50 @@ c AS (
   UNION ALL SELECT 'air_location_null', (SELECT count(*) FROM flat WHERE "location" IS NULL)
 )
 SELECT "check", observed, CAST(0 AS BIGINT) AS expected_value, true AS must_equal, observed = 0 AS passed FROM c"""
+
+COMPLETE_INVENTORY_SQL = f"""SELECT * FROM ({UPSERT_INVENTORY_SQL})
+UNION ALL
+SELECT station_id, source, common_kpi_name, common_unit, min(year(date_)), max(year(date_))
+FROM ({LOAD_AIR_QUALITY_SQL}) WHERE data_value IS NOT NULL GROUP BY ALL"""
+
+# Air stations with the coordinates of the first delivery day that loaded them.
+_AIR_STATIONS = f"""SELECT * EXCLUDE (place) FROM (
+  WITH {KPI_CTE}, {FLAT_CTE}, {KEPT_CTE}, {FAILED_CTE}, {STATION_ROWS}
+  SELECT station_id, source, latitude, longitude, elevation, country_id, name,
+    row_number() OVER (PARTITION BY station_id ORDER BY delivery_day, latitude NULLS LAST, longitude NULLS LAST, name) AS place
+  FROM st_rows WHERE delivery_day NOT IN (SELECT delivery_day FROM failed)) WHERE place = 1"""
+
+MATCH_AIR_WITH_WEATHER_SQL = f"""WITH weather AS MATERIALIZED ({LOAD_WEATHER_FACTS_SQL}), {STATIONS_CTE},
+pairs AS (
+  SELECT a.station_id, w.station_id AS weather_station_id,
+    12742 * asin(least(1, sqrt(sin(radians(w.latitude - a.latitude) / 2) ^ 2
+      + cos(radians(a.latitude)) * cos(radians(w.latitude)) * sin(radians(w.longitude - a.longitude) / 2) ^ 2))) AS distance_km
+  FROM ({_AIR_STATIONS}) a, stations w
+  WHERE abs(a.latitude) <= 90 AND abs(a.longitude) <= 180 AND abs(w.latitude) <= 90 AND abs(w.longitude) <= 180
+    AND w.station_id IN (SELECT station_id FROM weather)
+),
+nearest AS (
+  SELECT * FROM pairs QUALIFY row_number() OVER (PARTITION BY station_id ORDER BY distance_km, weather_station_id) = 1
+),
+days AS (PIVOT (SELECT station_id, date_, common_kpi_name, data_value FROM weather)
+  ON common_kpi_name IN ('TMAX', 'TMIN', 'PRCP') USING max(data_value) GROUP BY station_id, date_)
+SELECT f.station_id, f.date_, f.common_kpi_name, f.common_unit, f.data_value, weather_station_id, distance_km, "TMAX", "TMIN", "PRCP"
+FROM ({LOAD_AIR_QUALITY_SQL}) f LEFT JOIN nearest n USING (station_id)
+LEFT JOIN days d ON d.station_id = n.weather_station_id AND d.date_ = f.date_"""
+
+FETCH_NEW_MEASUREMENTS_SQL = f"""WITH {KPI_CTE}, {FLAT_CTE}, {KEPT_CTE}, {FAILED_CTE}, {STATIONS_CTE},
+{parsed_cte('names', 'country_lines', COUNTRY_LAYOUT)},
+known AS (SELECT country_id, min_by(country, (file_modified, country)) AS country FROM names GROUP BY country_id),
+later AS (
+  SELECT station_id, date_, common_kpi_name, common_unit FROM kept
+  WHERE delivery_day NOT IN (SELECT delivery_day FROM failed) GROUP BY ALL HAVING min(delivery_day) >= '2023-01-01'
+),
+new_facts AS (
+  SELECT * FROM ({NEW_ROWS_SQL})
+  UNION ALL SELECT * FROM ({LOAD_AIR_QUALITY_SQL}) SEMI JOIN later USING (station_id, date_, common_kpi_name, common_unit)
+)
+SELECT f.station_id, f.source, f.date_, f.common_kpi_name, f.common_unit, f.data_value, f.observ_time,
+  s.name, s.latitude, s.longitude, s.country_id, CASE WHEN f.source = 'noaa' THEN k.country END AS country
+FROM new_facts f JOIN (SELECT * FROM stations UNION ALL {_AIR_STATIONS}) s USING (station_id) LEFT JOIN known k USING (country_id)
+WHERE f.date_ >= DATE '2022-07-01' AND f.common_kpi_name IN ('TMAX', 'TMIN', 'PRCP', 'PM25', 'PM10', 'O3')
+  AND s.latitude BETWEEN 30 AND 60 AND s.longitude BETWEEN -15 AND 40"""

@@ -156,6 +156,23 @@ def load_weather_facts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return wh.fact_rows()
 
 
+# Measures the year files hold beside the usual ones.
+ADDED_WEATHER_MEASURES = [
+    ("TAVG", "1/10°C", "TAVG", "°C", "noaa", None, 0.1),
+    ("TOBS", "1/10°C", "TOBS", "°C", "noaa", None, 0.1),
+    ("AWND", "1/10m/s", "AWND", "km/h", "noaa", None, 0.36),
+    ("WESD", "mm", "WESD", "mm", "noaa", None, 1.0),
+]
+
+
+def backfill_added_measures(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Facts added by a backfill after the stored lookup has gained four measures."""
+    wh = Warehouse.fresh(spark, "added-measures")
+    load_facts_plan(wh, _rows(spark, tables_dir))
+    wh.add_kpi_names(spark.createDataFrame(ADDED_WEATHER_MEASURES, kpi_ops.KPI_SCHEMA))
+    return load_facts_plan(wh, _rows(spark, tables_dir), backfill=True).added
+
+
 def load_weather_dimensions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The station table after loading every dimension file version in order."""
     wh = Warehouse.fresh(spark, "weather-dimensions")

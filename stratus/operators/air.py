@@ -15,7 +15,7 @@ from stratus.functions.dates import parse_iso_day
 from stratus.functions.keys import air_station_key
 from stratus.functions.numbers import finite_decimal
 from stratus.functions.text import empty_to_null
-from stratus.operators.kpi import map_kpi_by_name_unit
+from stratus.operators.kpi import map_kpi_by_name_unit, tag_mapped
 from stratus.operators.merge import pick_first
 from stratus.schemas import FACT_KEY, FLAT_AIR_COLUMNS
 
@@ -225,10 +225,10 @@ def derive_air_stations(flat: DataFrame, start: str) -> DataFrame:
 
 def derive_air_stations_first_delivery(flat: DataFrame, start: str) -> DataFrame:
     """As :func:`derive_air_stations` per delivery day, with the earliest delivery
-    holding a station winning: the result of loading the days one after another."""
+    holding a station winning: the result of loading the days one after another.
+    ``delivery_day`` names that delivery."""
     rows = _air_station_rows(flat, start)
-    first = pick_first(rows, ["station_id"], [F.col("delivery_day"), F.col("latitude"), F.col("longitude")])
-    return first.drop("delivery_day")
+    return pick_first(rows, ["station_id"], [F.col("delivery_day"), F.col("latitude"), F.col("longitude")])
 
 
 def station_coordinate_conflicts(flat: DataFrame, start: str) -> DataFrame:
@@ -247,19 +247,14 @@ REJECT_REASONS = ("before_history", "not_hourly", "unmapped", "null_key", "missi
 
 def quarantine_air_readings(flat: DataFrame, kpi: DataFrame, start: str) -> DataFrame:
     """Rejected readings with the first reason they fail; accepted readings are left out."""
-    lookup = kpi.where(F.col("source") == AIR_SOURCE).select(
-        F.col("orig_kpi_name").alias("_kpi_name"), F.col("orig_unit").alias("_kpi_unit"), F.lit(True).alias("_mapped")
-    )
-    cond = (flat["parameter"] == lookup["_kpi_name"]) & (flat["unit"] == lookup["_kpi_unit"])
-    tagged = flat.join(F.broadcast(lookup), cond, "left")
     reason = (
         F.when(~F.coalesce(in_history(start), F.lit(False)), F.lit(REJECT_REASONS[0]))
         .when(~F.coalesce(is_hourly(), F.lit(False)), F.lit(REJECT_REASONS[1]))
-        .when(F.col("_mapped").isNull(), F.lit(REJECT_REASONS[2]))
+        .when(~F.col("is_mapped"), F.lit(REJECT_REASONS[2]))
         .when(~has_station_key(), F.lit(REJECT_REASONS[3]))
         .when(finite_decimal(F.col("value")).isNull(), F.lit(REJECT_REASONS[4]))
     )
-    return tagged.select(*flat.columns, reason.alias("reason")).where(F.col("reason").isNotNull())
+    return tag_mapped(flat, kpi).select(*flat.columns, reason.alias("reason")).where(F.col("reason").isNotNull())
 
 
 def air_reject_reasons(flat: DataFrame, kpi: DataFrame, start: str) -> DataFrame:

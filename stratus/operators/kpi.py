@@ -68,6 +68,16 @@ def map_kpi_by_name(raw: DataFrame, kpi: DataFrame) -> DataFrame:
     return joined.select(*raw.columns, "common_kpi_name", "common_unit", "factor")
 
 
+def tag_mapped(flat: DataFrame, kpi: DataFrame) -> DataFrame:
+    """Air readings with ``is_mapped``: whether the lookup knows their parameter and unit."""
+    lookup = kpi.where(F.col("source") == "openaq").select(
+        F.col("orig_kpi_name").alias("_kpi_name"), F.col("orig_unit").alias("_kpi_unit")
+    )
+    cond = (flat["parameter"] == lookup["_kpi_name"]) & (flat["unit"] == lookup["_kpi_unit"])
+    tagged = flat.join(F.broadcast(lookup), cond, "left")
+    return tagged.select(*flat.columns, F.col("_kpi_name").isNotNull().alias("is_mapped"))
+
+
 def map_kpi_by_name_unit(flat: DataFrame, kpi: DataFrame) -> DataFrame:
     """Attach common name and unit to air readings matched on (parameter, unit).
 

@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 
 from stratus.functions.dates import parse_compact_date, parse_iso_day
 from stratus.functions.numbers import finite_decimal, is_integer_text
-from stratus.operators.air import has_station_key, in_history, is_hourly
+from stratus.operators.air import in_history, is_hourly
+from stratus.operators.kpi import tag_mapped
 from stratus.operators.merge import broadcast_bounded
 
 
@@ -100,46 +101,71 @@ def null_key_checks(flat: DataFrame) -> DataFrame:
     ).withColumn("passed", (F.col("null_location") == 0) & (F.col("null_country") == 0))
 
 
-AIR_GATE_RULES = ("null_location", "null_country", "bad_value", "bad_date")
+@dataclass(frozen=True)
+class DayCheck:
+    """A check on every delivery day: the number of its readings for which ``rows`` holds,
+    the expected number, and whether they must be equal (or must differ).
 
+    ``rows`` may use the flattened columns and ``is_mapped``."""
 
-def delivery_day_summary(flat: DataFrame, kpi: DataFrame, start: str) -> DataFrame:
-    """One row per delivery day with the count of every gate rule and the span of
-    UTC days of its kept readings, in a single pass over the rows.
+    name: str
+    rows: Column
+    expected: int = 0
+    must_equal: bool = True
 
-    Rules: a NULL location or country on any row; among readings the daily
-    means keep (in history, hourly, mapped, with a station key), a non-null
-    value that is not a finite decimal number, or a UTC day that is not a
-    valid date. ``first_day`` and ``last_day`` span the UTC days of the kept
-    readings, which bounds the stored facts a merge has to probe.
-    """
-    lookup = kpi.where(F.col("source") == "openaq").select(
-        F.col("orig_kpi_name").alias("_kpi_name"), F.col("orig_unit").alias("_kpi_unit"), F.lit(True).alias("_mapped")
-    )
-    cond = (flat["parameter"] == lookup["_kpi_name"]) & (flat["unit"] == lookup["_kpi_unit"])
-    tagged = flat.join(F.broadcast(lookup), cond, "left")
-    kept = F.col("_mapped").isNotNull() & in_history(start) & is_hourly() & has_station_key()
-    day = parse_iso_day(F.col("date_utc"))
-    bad_value = kept & F.col("value").isNotNull() & finite_decimal(F.col("value")).isNull()
-    kept_day = F.when(kept, day)
-    return tagged.groupBy("delivery_day").agg(
-        F.count_if(F.col("location").isNull()).alias("null_location"),
-        F.count_if(F.col("country").isNull()).alias("null_country"),
-        F.count_if(bad_value).alias("bad_value"),
-        F.count_if(kept & day.isNull()).alias("bad_date"),
-        F.min(kept_day).alias("first_day"),
-        F.max(kept_day).alias("last_day"),
+    def broken(self) -> Column:
+        """Whether a day summary with this check's number in the column ``name`` fails it."""
+        same = F.col(self.name) == F.lit(self.expected)
+        return ~same if self.must_equal else same
+
+
+def is_kept(start: str) -> Column:
+    """Predicate: in history, hourly and mapped."""
+    return F.col("is_mapped") & in_history(start) & is_hourly()
+
+
+def air_gate(start: str) -> list[DayCheck]:
+    """The checks an air-quality day has to pass: no reading lacks its location or country,
+    and no kept reading has a value that is not a finite decimal number or an invalid day."""
+    bad_value = F.col("value").isNotNull() & finite_decimal(F.col("value")).isNull()
+    return [
+        DayCheck("null_location", F.col("location").isNull()),
+        DayCheck("null_country", F.col("country").isNull()),
+        DayCheck("bad_value", is_kept(start) & bad_value),
+        DayCheck("bad_date", is_kept(start) & parse_iso_day(F.col("date_utc")).isNull()),
+    ]
+
+
+def has_kept_readings(start: str) -> DayCheck:
+    """A check that a delivery day holds at least one kept reading."""
+    return DayCheck("kept_readings", is_kept(start), must_equal=False)
+
+
+def touched_months(rows: Column) -> Column:
+    """The months of the UTC days of some readings; they bound the stored facts a merge has to probe."""
+    return F.collect_set(F.when(rows, F.trunc(parse_iso_day(F.col("date_utc")), "MM")))
+
+
+def delivery_day_summary(flat: DataFrame, kpi: DataFrame, start: str, checks: Sequence[DayCheck]) -> DataFrame:
+    """One row per delivery day, in a single pass: its ``readings``, the number of every
+    check, and the ``months`` its kept readings fall in."""
+    return tag_mapped(flat, kpi).groupBy("delivery_day").agg(
+        F.count(F.lit(1)).alias("readings"),
+        *[F.count_if(c.rows).alias(c.name) for c in checks],
+        touched_months(is_kept(start)).alias("months"),
     )
 
 
-def gate_failures(summary: DataFrame) -> DataFrame:
-    """(delivery_day, rule, n) for every broken rule of a day summary."""
-    return _unpivot(summary, AIR_GATE_RULES, "rule", "n", keep=["delivery_day"]).where(F.col("n") > 0)
+def gate_failures(summary: DataFrame, checks: Sequence[DayCheck]) -> DataFrame:
+    """(delivery_day, rule, n) for every failed check of a day summary."""
+    failed = [F.when(c.broken(), F.struct(F.lit(c.name).alias("rule"), F.col(c.name).alias("n"))) for c in checks]
+    return summary.select("delivery_day", F.inline(F.array_compact(F.array(*failed))))
 
 
 def failed_delivery_days(flat: DataFrame, kpi: DataFrame, start: str) -> DataFrame:
     """Delivery days whose batch fails the load gate, one row per broken rule with its count."""
-    return gate_failures(delivery_day_summary(flat, kpi, start))
+    checks = air_gate(start)
+    return gate_failures(delivery_day_summary(flat, kpi, start, checks), checks)
 
 
 # ---------------------------------------------------------------- weather constraints

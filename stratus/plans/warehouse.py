@@ -8,6 +8,9 @@ Tables:
 * ``inventory``  years per station and measure, replaced as a whole on each upsert
   (versions under ``inventory/v=<n>``, committed in ``inventory.versions``)
 * ``manifest``   file versions taken by dimension loads
+* ``air_load_log`` outcome of every air delivery day of every load
+* ``quarantine``  air readings no load has used, with the reasons; the latest run that
+  wrote a delivery day (in ``quarantine_days``) replaces what earlier ones kept of it
 * ``failed_days`` air delivery days rejected by the load gate and not repaired since
 * ``reports/<name>`` materialised reports
 
@@ -23,6 +26,9 @@ from __future__ import annotations
 import datetime as dt
 import tempfile
 import uuid
+from collections.abc import Collection, Iterable
+from functools import reduce
+from operator import or_
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -41,6 +47,7 @@ from stratus.schemas import (
     COUNTRY_SCHEMA,
     FACT_COLUMNS,
     FACT_SCHEMA,
+    FLAT_AIR_COLUMNS,
     INVENTORY_SCHEMA,
     STATION_SCHEMA,
 )
@@ -63,7 +70,19 @@ FAILED_DAYS_SCHEMA = StructType(
 VERSION_LOG_SCHEMA = StructType([StructField("version", IntegerType(), False)])
 STORED_FACT_SCHEMA = StructType(
     FACT_SCHEMA.fields
-    + [StructField("run_id", StringType(), True), StructField("year", IntegerType(), True)]
+    + [
+        StructField("delivery_day", StringType(), True),
+        StructField("run_id", StringType(), True),
+        StructField("year", IntegerType(), True),
+    ]
+)
+AIR_LOAD_LOG_SCHEMA = (
+    "run_id string, delivery_day string, readings long, failed_check string, observed long, "
+    "new_stations long, new_facts long"
+)
+QUARANTINE_DAYS_SCHEMA = "delivery_day string, run_id string"
+QUARANTINE_SCHEMA = (
+    ", ".join(f"{c} string" for c in FLAT_AIR_COLUMNS) + ", reasons array<string>, run_id string, delivery_year string"
 )
 
 
@@ -105,7 +124,7 @@ class Warehouse:
 
     # ------------------------------------------------------------ generic tables
 
-    def read(self, name: str, schema: StructType) -> DataFrame:
+    def read(self, name: str, schema: StructType | str) -> DataFrame:
         """A stored table, or an empty one with ``schema`` if nothing was written yet."""
         try:
             return self.spark.read.schema(schema).parquet(self.path(name))
@@ -151,7 +170,8 @@ class Warehouse:
     # ------------------------------------------------------------ named tables
 
     def facts(self) -> DataFrame:
-        """Stored daily facts with their ``year`` partition and ``run_id``."""
+        """Stored daily facts with their ``year`` partition, the ``run_id`` of the load that
+        added them and, for air facts, the ``delivery_day`` they come from."""
         return self.read("facts", STORED_FACT_SCHEMA)
 
     def fact_rows(self) -> DataFrame:
@@ -165,7 +185,10 @@ class Warehouse:
         source, station and day, so Parquet min/max statistics skip row groups
         for predicates on them.
         """
-        out = facts.select(*FACT_COLUMNS, F.lit(run_id).alias("run_id"), F.year("date_").alias("year"))
+        delivery = F.col("delivery_day") if "delivery_day" in facts.columns else F.lit(None).cast("string")
+        out = facts.select(
+            *FACT_COLUMNS, delivery.alias("delivery_day"), F.lit(run_id).alias("run_id"), F.year("date_").alias("year")
+        )
         out = out.hint("rebalance", "year").sortWithinPartitions("year", "source", "station_id", "date_")
         self.append("facts", out, partition_by=("year",))
 
@@ -176,10 +199,16 @@ class Warehouse:
 
     def seed_kpi_names(self, source: str | None = None) -> None:
         """Add the measure lookup rows (of one source, or all) not stored yet."""
-        from stratus.operators.kpi import KPI_KEY, seed_kpi_lookup
+        from stratus.operators.kpi import seed_kpi_lookup
+
+        self.add_kpi_names(seed_kpi_lookup(self.spark, source))
+
+    def add_kpi_names(self, rows: DataFrame) -> None:
+        """Add measure lookup rows whose name, unit and source are not stored yet."""
+        from stratus.operators.kpi import KPI_KEY
         from stratus.operators.merge import new_rows
 
-        missing = new_rows(seed_kpi_lookup(self.spark, source), self.kpi_names(), KPI_KEY)
+        missing = new_rows(rows, self.kpi_names(), KPI_KEY)
         if not missing.isEmpty():
             self.append("kpi_names", missing)
 
@@ -204,6 +233,24 @@ class Warehouse:
     def failed_days(self) -> DataFrame:
         return self.read_versioned("failed_days", FAILED_DAYS_SCHEMA)
 
+    def quarantine(self) -> DataFrame:
+        """Whole air readings that no load has used, with their ``reasons``."""
+        latest = self.read("quarantine_days", QUARANTINE_DAYS_SCHEMA).groupBy("delivery_day").agg(F.max("run_id").alias("run_id"))
+        held = self.read("quarantine", QUARANTINE_SCHEMA)
+        # One row for each delivery day: bounded by the calendar.
+        return held.join(F.broadcast(latest), ["delivery_day", "run_id"], "left_semi").select(*FLAT_AIR_COLUMNS, "reasons")
+
+    def replace_quarantine(self, readings: DataFrame, days: Collection[str], run_id: str) -> None:
+        """Make ``readings`` all that is in quarantine of some delivery days.
+
+        The readings count only once their days are listed, so a write that
+        breaks off leaves the quarantine as it was."""
+        year = F.substring("delivery_day", 1, 4).alias("delivery_year")
+        out = readings.select(*FLAT_AIR_COLUMNS, "reasons", F.lit(run_id).alias("run_id"), year)
+        out = out.hint("rebalance", "delivery_year").sortWithinPartitions("delivery_year", "delivery_day")
+        self.append("quarantine", out, partition_by=("delivery_year",))
+        self.append("quarantine_days", self.spark.createDataFrame([(d, run_id) for d in sorted(days)], QUARANTINE_DAYS_SCHEMA))
+
 
 def stored_within(facts: DataFrame, spans: list[tuple[dt.date, dt.date]]) -> DataFrame:
     """Stored facts inside the union of the given day spans: a partition filter on
@@ -211,9 +258,20 @@ def stored_within(facts: DataFrame, spans: list[tuple[dt.date, dt.date]]) -> Dat
     collide, so nothing is read."""
     if not spans:
         return facts.where(F.lit(False))
-    first, last = min(a for a, _ in spans), max(b for _, b in spans)
-    years = list(range(first.year, last.year + 1))
-    return facts.where(F.col("year").isin(years) & F.col("date_").between(F.lit(first), F.lit(last)))
+    joined: list[list[dt.date]] = []
+    for first, last in sorted(spans):
+        if joined and first <= joined[-1][1] + dt.timedelta(days=1):
+            joined[-1][1] = max(joined[-1][1], last)
+        else:
+            joined.append([first, last])
+    years = sorted({y for first, last in joined for y in range(first.year, last.year + 1)})
+    days = reduce(or_, [F.col("date_").between(F.lit(first), F.lit(last)) for first, last in joined])
+    return facts.where(F.col("year").isin(years) & days)
+
+
+def month_spans(months: Iterable[dt.date]) -> list[tuple[dt.date, dt.date]]:
+    """First and last day of each month, given by its first day."""
+    return [(m, (m + dt.timedelta(days=31)).replace(day=1) - dt.timedelta(days=1)) for m in set(months)]
 
 
 def new_run_id() -> str:

@@ -43,11 +43,14 @@ def load_weather_facts(
     raw: DataFrame,
     history_start: str | dt.date = HISTORY_START,
     lookback_days: int = 0,
+    backfill: bool = False,
 ) -> FactLoad:
     """One incremental weather fact load.
 
     Resumes at the day after the latest stored weather fact (or the history
     start), optionally looking back ``lookback_days`` to pick up late lines.
+    ``backfill`` takes all rows from the history start instead, for example
+    once the stored lookup has gained measures.
     The selected rows are gated (no null id, all staging constraints) before
     anything is written; then conformed and appended for keys not stored yet,
     so stored rows are never replaced and a rerun adds nothing. Rows with an
@@ -56,7 +59,7 @@ def load_weather_facts(
     spark = raw.sparkSession
     kpi = wh.kpi_lookup("noaa")
     start = as_date(history_start)
-    resume = stored_resume_date(wh, start)
+    resume = start if backfill else stored_resume_date(wh, start)
     since = max(start, resume - dt.timedelta(days=lookback_days))
     parsed = parse_compact_date(F.col("date_"))
     # Gate and merge read the same batch: keep it between the two passes.
@@ -64,7 +67,7 @@ def load_weather_facts(
     try:
         enforce_constraints(batch, kpi)
         facts = conform_weather_facts(batch, kpi)
-        stored = wh.facts().where((F.col("year") >= since.year) & (F.col("date_") >= F.lit(since)))
+        stored = wh.facts().where((F.col("source") == "noaa") & (F.col("year") >= since.year) & (F.col("date_") >= F.lit(since)))
         added = new_rows(facts, stored, FACT_KEY)
         run_id = new_run_id()
         wh.append_facts(added, run_id)
