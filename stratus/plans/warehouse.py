@@ -133,6 +133,16 @@ class Warehouse:
                 return self.spark.createDataFrame([], schema)
             raise
 
+    def exists(self, path: str) -> bool:
+        """Whether Parquet files were written under a path."""
+        try:
+            self.spark.read.parquet(path)
+            return True
+        except AnalysisException as e:
+            if "PATH_NOT_FOUND" in str(e) or "UNABLE_TO_INFER_SCHEMA" in str(e):
+                return False
+            raise
+
     def append(self, name: str, df: DataFrame, partition_by: tuple[str, ...] = ()) -> None:
         w = df.write.mode("append")
         if partition_by:

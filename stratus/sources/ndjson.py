@@ -42,9 +42,14 @@ def read_air_ndjson(spark: SparkSession, paths: str | Sequence[str], prefix: str
 def read_air_lines(spark: SparkSession, paths: str | Sequence[str], prefix: str = "airq") -> DataFrame:
     """Every non-empty line of NDJSON files with the columns of :func:`read_air_ndjson` and
     ``parsed``: whether the line is a JSON object. One that is not has NULL fields."""
+    return parse_air_lines(spark.read.text([paths] if isinstance(paths, str) else list(paths)), prefix)
+
+
+def parse_air_lines(text: DataFrame, prefix: str = "airq") -> DataFrame:
+    """The lines of :func:`read_air_lines` from a batch or stream of text files."""
     schema = StructType([*AIR_JSON_SCHEMA.fields, StructField("_corrupt", StringType())])
     record = F.from_json("value", schema, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt"})
-    lines = spark.read.text([paths] if isinstance(paths, str) else list(paths)).where(F.length(F.trim("value")) > 0)
+    lines = text.where(F.length(F.trim("value")) > 0)
     lines = lines.select(*delivery_columns(F.col("_metadata.file_path"), prefix), record.alias("_record"))
     parsed = (F.col("_record").isNotNull() & F.col("_record._corrupt").isNull()).alias("parsed")
     fields = [F.col(f"_record.{f.name}").alias(f.name) for f in AIR_JSON_SCHEMA.fields]

@@ -2,37 +2,27 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, StructField, StructType
 
-from stratus.plans.air_files import line_count_failures, reconcile_air_files
+from stratus.functions.dates import as_date
 from stratus.plans.air_loads import AIR_HISTORY_START, load_air_quality
-from stratus.plans.warehouse import Warehouse
-from stratus.schemas import AIR_JSON_SCHEMA, AIR_RECORD_SCHEMA
-from stratus.sources.ndjson import delivery_columns
-
+from stratus.plans.warehouse import AIR_LOAD_LOG_SCHEMA, Warehouse
+from stratus.schemas import AIR_RECORD_SCHEMA
+from stratus.sources.ndjson import parse_air_lines
 
-# Full path of each record's file, kept for the per-batch line-count check.
-FILE_PATH = "_file_path"
+LANDED_SCHEMA = StructType([*AIR_RECORD_SCHEMA.fields, StructField("parsed", BooleanType())])
 
 
-def air_file_stream(spark: SparkSession, root: str, prefix: str = "airq") -> DataFrame:
-    """Records of new files under ``<root>/<prefix>/<day>/``, with delivery day and
-    file, plus the full file path in ``_file_path``.
+def air_line_stream(spark: SparkSession, root: str, prefix: str = "airq") -> DataFrame:
+    """Lines of new files under ``<root>/<prefix>/<day>/``, parsed with the fixed schema.
 
-    No ``maxFilesPerTrigger``: a micro-batch takes every file that has
-    landed, so a day folder that lands whole is never split. The file age
-    limit is lifted so that late folders are never skipped.
-    """
-    stream = (
-        spark.readStream.schema(AIR_JSON_SCHEMA)
-        .option("mode", "FAILFAST")
-        .option("maxFileAge", "36500d")
-        .json(f"{root.rstrip('/')}/{prefix}/*/")
-    )
-    cols = delivery_columns(F.col("_metadata.file_path"), prefix)
-    record = [F.col(f.name) for f in AIR_JSON_SCHEMA.fields]
-    return stream.select(*cols, *record, F.col("_metadata.file_path").alias(FILE_PATH))
+    The file age limit is lifted so that late folders are never skipped."""
+    text = spark.readStream.format("text").option("maxFileAge", "36500d").load(f"{root.rstrip('/')}/{prefix}/*/")
+    return parse_air_lines(text, prefix)
 
 
 def ingest_new_air_files(
@@ -42,33 +32,49 @@ def ingest_new_air_files(
     wh: Warehouse,
     prefix: str = "airq",
     history_start: str = AIR_HISTORY_START,
+    run_day: str | dt.date | None = None,
 ) -> None:
     """Process every file not processed before, then stop.
 
-    Each micro-batch is gated and merged day by day exactly as
-    :func:`stratus.plans.air_loads.load_air_quality` does, with each day's
-    delivered lines checked against the records parsed from its files. There is no
-    event-time watermark: old reading dates are accepted, subject only to the
-    history start. Run it again after new folders land (or after a crash) and
-    it resumes from the checkpoint.
+    New files first go to a landing table beside the checkpoint. Then each
+    delivery day before ``run_day`` (today in UTC by default), whose folder is
+    complete by then, is gated and merged as a whole, exactly as
+    :func:`stratus.plans.air_loads.load_air_quality` does, however many runs
+    its files took to arrive. A line that can't be parsed fails its day. There
+    is no event-time watermark: old reading dates are accepted, subject only to
+    the history start. Run it again after new files land (or after a crash)
+    and it resumes where it stopped.
     """
+    landed = f"{checkpoint.rstrip('/')}-landed"
 
-    def merge(batch: DataFrame, epoch_id: int) -> None:
-        batch.persist()
-        try:
-            # The files of one micro-batch: a listing-sized list, not data.
-            paths = [r[0] for r in batch.select(FILE_PATH).distinct().collect()]
-            records = batch.select(*AIR_RECORD_SCHEMA.fieldNames())
-            failed = line_count_failures(reconcile_air_files(spark, paths, prefix)) if paths else None
-            load_air_quality(wh, records, history_start, failed)
-        finally:
-            batch.unpersist()
+    def land(batch: DataFrame, epoch_id: int) -> None:
+        # A repeated micro-batch has the same number and replaces its own folder.
+        out = batch.hint("rebalance", "delivery_day").sortWithinPartitions("delivery_day")
+        out.write.mode("overwrite").parquet(f"{landed}/batch={epoch_id}")
 
     query = (
-        air_file_stream(spark, root, prefix)
-        .writeStream.foreachBatch(merge)
+        air_line_stream(spark, root, prefix)
+        .writeStream.foreachBatch(land)
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()
     )
     query.awaitTermination()
+    merge_complete_days(wh, landed, as_date(run_day) if run_day else dt.datetime.now(dt.timezone.utc).date(), history_start)
+
+
+def merge_complete_days(wh: Warehouse, landed: str, run_day: dt.date, history_start: str = AIR_HISTORY_START) -> None:
+    """Load the landed days before ``run_day`` that hold readings the last load of the day did not see."""
+    if not wh.exists(landed):
+        return
+    lines = wh.spark.read.schema(LANDED_SCHEMA).parquet(landed).where(F.col("delivery_day") < F.lit(run_day.isoformat()))
+    counts = lines.groupBy("delivery_day").agg(F.count("*").alias("lines"), F.count_if("parsed").alias("rows"))
+    seen = wh.read("air_load_log", AIR_LOAD_LOG_SCHEMA).groupBy("delivery_day").agg(F.max_by("readings", "run_id").alias("seen"))
+    # One row for each delivery day.
+    days = counts.join(seen, "delivery_day", "left").where(~F.col("rows").eqNullSafe(F.col("seen"))).drop("seen").collect()
+    if not days:
+        return
+    pending = wh.spark.createDataFrame(days, counts.schema)
+    unparsed = pending.where("lines <> rows").select("delivery_day", F.lit("line_count").alias("rule"), F.expr("lines - rows").alias("n"))
+    records = lines.where("parsed").join(F.broadcast(pending.select("delivery_day")), "delivery_day", "left_semi")
+    load_air_quality(wh, records.select(*AIR_RECORD_SCHEMA.fieldNames()), history_start, unparsed)
