@@ -20,13 +20,25 @@ def is_integer_text(c: Column) -> Column:
     return c.rlike(r"^[+-]?[0-9]+$")
 
 
+def no_number(c: Column) -> Column:
+    """True for a non-null text that is not a finite decimal number."""
+    return c.isNotNull() & finite_decimal(c).isNull()
+
+
+def _integer(c: Column) -> Column:
+    return F.when(is_integer_text(c), c.try_cast("int"))
+
+
+def no_integer(c: Column) -> Column:
+    """True for a non-null text that is not an integer."""
+    return c.isNotNull() & _integer(c).isNull()
+
+
 def strict_double(c: Column, what: str) -> Column:
     """Cast text to double; fail the query when a non-null text is not a finite decimal number."""
-    parsed = finite_decimal(c)
-    return F.when(c.isNotNull() & parsed.isNull(), F.raise_error(F.concat(F.lit(f"invalid {what}: "), c))).otherwise(parsed)
+    return F.when(no_number(c), F.raise_error(F.concat(F.lit(f"invalid {what}: "), c))).otherwise(finite_decimal(c))
 
 
 def strict_int(c: Column, what: str) -> Column:
     """Cast integer text to int; fail the query when a non-null text is not an integer."""
-    parsed = F.when(is_integer_text(c), c.try_cast("int"))
-    return F.when(c.isNotNull() & parsed.isNull(), F.raise_error(F.concat(F.lit(f"invalid {what}: "), c))).otherwise(parsed)
+    return F.when(no_integer(c), F.raise_error(F.concat(F.lit(f"invalid {what}: "), c))).otherwise(_integer(c))

@@ -14,6 +14,7 @@ from stratus.operators import reports as report_ops
 from stratus.operators import weather as weather_ops
 from stratus.operators.merge import new_rows as new_rows_op
 from stratus.operators.merge import upsert
+from stratus.plans.changed_files import take_changed_files
 from stratus.plans.reports import materialize, weather_facts
 from stratus.plans.warehouse import Warehouse, fresh_dir, new_run_id
 from stratus.plans.weather_loads import (
@@ -22,6 +23,7 @@ from stratus.plans.weather_loads import (
     arrived_from,
     load_weather_dimensions as load_dimensions_plan,
     load_weather_facts as load_facts_plan,
+    newest_weather_facts,
 )
 from stratus.schemas import FACT_KEY, INVENTORY_COLUMNS, INVENTORY_KEY, STATION_COLUMNS
 from stratus.sources import fixed_width
@@ -189,7 +191,7 @@ def resume_date(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Resume date after loading the rows that arrived before 2023-07-01."""
     wh = Warehouse.fresh(spark, "resume")
     load_facts_plan(wh, arrived_before(_rows(spark, tables_dir), FIRST_RUN_CUTOFF))
-    return report_ops.resume_date(wh.facts(), HISTORY_START, "noaa")
+    return report_ops.resume_date(newest_weather_facts(wh), HISTORY_START, "noaa")
 
 
 def late_weather_catch_up(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -308,16 +310,12 @@ RUN_TIME = dt.time(23, 0, 0)
 def changed_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Files new or strictly newer at the 2022-09-30 run than at the 2022-06-30 run.
 
-    The previous run's taken versions are recorded in a manifest table (as a
-    run does once its load has succeeded); the current run compares the
-    listing with that stored manifest.
+    The previous run adds the versions it takes to a catalogue of files and then to
+    the manifest, with which the current run compares the listing.
     """
     listing = read_table(spark, tables_dir, "file_listing")
     wh = Warehouse.fresh(spark, "changed-files")
-    previous = selection.latest_versions(listing, PREVIOUS_RUN)
-    wh.append("manifest", previous.select(
-        F.lit("file").alias("kind"), "path", "modified_at", F.to_date(F.lit(PREVIOUS_RUN[:10])).alias("run_day")
-    ))
+    take_changed_files(wh, listing, PREVIOUS_RUN, lambda files: wh.append("catalogue", files))
     return selection.changed_files(listing, wh.manifest().select("path", "modified_at"), CURRENT_RUN)
 
 

@@ -72,14 +72,15 @@ def conform_weather_facts(
     return first if keep_first_by or not first_by else first.drop(*first_by)
 
 
-def conform_weather_stations(parsed: DataFrame) -> DataFrame:
-    """Typed station rows from one parsed station file version, one row per station_id.
+def conform_weather_stations(parsed: DataFrame, first_by: tuple[str, ...] = ()) -> DataFrame:
+    """Typed station rows from parsed station lines, one row per station_id.
 
     Rows without an id drop. Coordinates and elevation are parsed strictly
     (text that is not a number fails the query); sentinels such as -999.9 and
     out-of-range coordinates are kept. The country is the id's first two
     characters. A repeated id keeps the smallest (latitude, longitude,
-    elevation, name), NULLs last.
+    elevation, name), NULLs last. ``first_by`` names parsed columns that decide
+    first, such as the modification time when there are several file versions.
     """
     typed = parsed.where(F.col("id").isNotNull()).select(
         F.col("id").alias("station_id"),
@@ -89,24 +90,29 @@ def conform_weather_stations(parsed: DataFrame) -> DataFrame:
         strict_double(F.col("elevation"), "elevation").alias("elevation"),
         F.substring("id", 1, 2).alias("country_id"),
         "name",
+        *first_by,
     )
-    order = [F.col("latitude"), F.col("longitude"), F.col("elevation"), F.col("name")]
-    return pick_first(typed, ["station_id"], order)
+    order = [F.col(c) for c in (*first_by, "latitude", "longitude", "elevation", "name")]
+    return pick_first(typed, ["station_id"], order).drop(*first_by)
 
 
-def conform_countries(parsed: DataFrame) -> DataFrame:
-    """Country rows from one parsed country file version: codes kept as delivered,
-    tagged with the source; a repeated code keeps the smallest name."""
-    typed = parsed.select("country_id", "country", F.lit(WEATHER_SOURCE).alias("source"))
-    return pick_first(typed, ["country_id"], [F.col("country")])
+def conform_countries(parsed: DataFrame, first_by: tuple[str, ...] = ()) -> DataFrame:
+    """Country rows from parsed country lines: codes kept as delivered, tagged with
+    the source; a repeated code keeps the smallest name, after ``first_by``."""
+    typed = parsed.select("country_id", "country", F.lit(WEATHER_SOURCE).alias("source"), *first_by)
+    return pick_first(typed, ["country_id"], [F.col(c) for c in (*first_by, "country")]).drop(*first_by)
 
 
-def conform_inventory(parsed: DataFrame, kpi: DataFrame, id_prefix: str = "") -> DataFrame:
-    """Years covered per station and mapped measure, from one parsed inventory version.
+def conform_inventory(
+    parsed: DataFrame, kpi: DataFrame, id_prefix: str = "", version: tuple[str, ...] = ()
+) -> DataFrame:
+    """Years covered per station and mapped measure, from parsed inventory lines.
 
     Elements outside the noaa lookup drop. Years are parsed strictly; a key
     occurring twice fails the query. ``id_prefix`` can reproduce a prefixed
-    id scheme; by default ids link to the station table unchanged.
+    id scheme; by default ids link to the station table unchanged. ``version``
+    names parsed columns that tell file versions apart; they are kept, and a key
+    may then occur once in each version.
     """
     mapped = map_kpi_by_name(parsed, kpi)
     station_id = F.concat(F.lit(id_prefix), F.col("id")) if id_prefix else F.col("id")
@@ -117,8 +123,9 @@ def conform_inventory(parsed: DataFrame, kpi: DataFrame, id_prefix: str = "") ->
         "common_unit",
         strict_int(F.col("from_year"), "from_year").alias("from_year"),
         strict_int(F.col("until_year"), "until_year").alias("until_year"),
+        *version,
     )
-    return fail_on_repeated_keys(typed, INVENTORY_KEY, "inventory version")
+    return fail_on_repeated_keys(typed, [*version, *INVENTORY_KEY], "inventory version")
 
 
 def weather_key_conflicts(raw: DataFrame, kpi: DataFrame) -> DataFrame:

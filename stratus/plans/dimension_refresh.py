@@ -31,20 +31,20 @@ def scheduled_takes(
     """(path, modified_at, run_day) of the versions the daily runs take, before loading.
 
     Runs happen at ``run_time`` UTC each day; all arithmetic is on epoch
-    seconds, so the session time zone plays no part.
+    microseconds, so the session time zone plays no part.
     """
-    offset = run_time.hour * 3600 + run_time.minute * 60 + run_time.second
+    day = 86_400_000_000
+    offset = ((run_time.hour * 60 + run_time.minute) * 60 + run_time.second) * 1_000_000 + run_time.microsecond
     versions = listing.where(F.col("path").isin(paths)).select("path", "modified_at").distinct()
-    secs = F.unix_seconds(F.col("modified_at"))
     # Index of the first run at or after the version appeared.
-    first_run = F.ceil((secs - F.lit(offset)) / F.lit(86400)).cast("int")
+    first_run = F.ceil((F.unix_micros("modified_at") - F.lit(offset)) / F.lit(day)).cast("int")
     first_run = F.greatest(first_run, F.lit((first_day - dt.date(1970, 1, 1)).days))
     w = Window.partitionBy("path").orderBy("modified_at")
     staged = versions.select(
         "path", "modified_at", first_run.alias("_run"), F.lead("modified_at").over(w).alias("_next")
     )
-    run_secs = F.col("_run").cast("long") * 86400 + F.lit(offset)
-    latest_at_run = F.col("_next").isNull() | (F.unix_seconds(F.col("_next")) > run_secs)
+    run_at = F.col("_run").cast("long") * F.lit(day) + F.lit(offset)
+    latest_at_run = F.col("_next").isNull() | (F.unix_micros("_next") > run_at)
     last = (last_day - dt.date(1970, 1, 1)).days
     return staged.where((F.col("_run") <= F.lit(last)) & latest_at_run).select(
         "path", "modified_at", F.date_from_unix_date("_run").alias("run_day")
@@ -71,6 +71,7 @@ def refresh_dimensions(
     for path, lines in lines_by_path.items():
         mine = takes.where(F.col("path") == path).select(F.col("modified_at").alias("file_modified"))
         picked[path] = lines.join(F.broadcast(mine), "file_modified", "left_semi")
-    load_weather_dimensions(wh, picked[STATIONS_FILE], picked[INVENTORY_FILE], picked[COUNTRIES_FILE])
+    run_days = {(r.path, r.modified_at): r.run_day for r in takes.collect()}  # a few versions of three files
+    load_weather_dimensions(wh, picked[STATIONS_FILE], picked[INVENTORY_FILE], picked[COUNTRIES_FILE], run_days=run_days)
     taken = wh.manifest().select("path", "modified_at")
     return takes.join(taken, ["path", "modified_at"], "left_semi")

@@ -7,7 +7,8 @@ Tables:
 * ``countries``  country dimension, appended first-wins
 * ``inventory``  years per station and measure, replaced as a whole on each upsert
   (versions under ``inventory/v=<n>``, committed in ``inventory.versions``)
-* ``manifest``   file versions taken by dimension loads
+* ``manifest``   file versions taken by loads
+* ``rejected_versions`` versions of dimension files that failed their gate, with the reason
 * ``air_load_log`` outcome of every air delivery day of every load
 * ``quarantine``  air readings no load has used, with the reasons; the latest run that
   wrote a delivery day (in ``quarantine_days``) replaces what earlier ones kept of it
@@ -31,7 +32,7 @@ from functools import reduce
 from operator import or_
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
     DateType,
@@ -67,6 +68,7 @@ FAILED_DAYS_SCHEMA = StructType(
         StructField("n", LongType(), True),
     ]
 )
+REJECTED_VERSIONS_SCHEMA = "path string, modified_at timestamp, reason string"
 VERSION_LOG_SCHEMA = StructType([StructField("version", IntegerType(), False)])
 STORED_FACT_SCHEMA = StructType(
     FACT_SCHEMA.fields
@@ -187,8 +189,9 @@ class Warehouse:
     def fact_rows(self) -> DataFrame:
         return self.facts().select(*FACT_COLUMNS)
 
-    def append_facts(self, facts: DataFrame, run_id: str) -> None:
-        """Append facts, partitioned by the calendar year of ``date_``.
+    def append_facts(self, facts: DataFrame, run_id: str | Column) -> None:
+        """Append facts, partitioned by the calendar year of ``date_``. A load of several
+        runs gives each fact's ``run_id`` as a column.
 
         Rows are gathered by year first, and large years split again, so a
         year gets as many files as its size asks for. Files are clustered by
@@ -240,6 +243,9 @@ class Warehouse:
     def manifest(self) -> DataFrame:
         return self.read("manifest", MANIFEST_SCHEMA)
 
+    def rejected_versions(self) -> DataFrame:
+        return self.read("rejected_versions", REJECTED_VERSIONS_SCHEMA)
+
     def failed_days(self) -> DataFrame:
         return self.read_versioned("failed_days", FAILED_DAYS_SCHEMA)
 

@@ -95,8 +95,3 @@ def list_files(spark, files_glob: str, root: str | None = None) -> DataFrame:
         rel = F.substring_index(F.col("path"), base, -1)
         listing = listing.select(rel.alias("path"), "modified_at", "size_bytes")
     return listing
-
-
-def record_taken(manifest_rows: DataFrame, taken: DataFrame) -> DataFrame:
-    """Manifest rows for versions that a successful load took; call only after the load."""
-    return taken.select("path", "modified_at").join(manifest_rows.select("path", "modified_at"), ["path", "modified_at"], "left_anti")

@@ -127,6 +127,84 @@ def test_dimension_versions_first_wins_and_rerun_is_noop(spark):
     assert wh.stations().count() == 2
 
 
+def test_faulty_dimension_version_leaves_the_others_stored(spark):
+    v1, v2, v3 = (dt.datetime(2021, m, 20, 3, 0) for m in (1, 2, 3))
+    stations = _lines(
+        spark,
+        [
+            ("GME00000001  52.5200   13.4050   34.0    NORDFELD", v1),
+            ("GME00000002  NaN       13.4050   34.0    NOWHERE", v2),
+            ("GME00000003  47.4200   10.9850 2960.0    BERG", v3),
+        ],
+    )
+    inventory = _lines(
+        spark,
+        [
+            ("GME00000001  52.5200   13.4050 TMAX 1950 2021", v1),
+            ("GME00000001  52.5200   13.4050 TMAX 19x0 2022", v2),
+        ],
+    )
+    countries = _lines(spark, [("GM Germany", v1)])
+    wh = Warehouse.fresh(spark, "test-dims-faulty")
+    load_weather_dimensions(wh, stations, inventory, countries, run_days={("wx/stations.txt", v3): dt.date(2021, 4, 1)})
+    assert {r.station_id for r in wh.stations().collect()} == {"GME00000001", "GME00000003"}
+    assert [r.until_year for r in wh.inventory().collect()] == [2021]
+    rejected = {(r.path, r.modified_at, r.reason) for r in wh.rejected_versions().collect()}
+    assert rejected == {("wx/stations.txt", v2, "invalid latitude"), ("wx/inventory.txt", v2, "invalid from_year")}
+    days = {(r.path, r.modified_at): r.run_day for r in wh.manifest().collect()}
+    assert days[("wx/stations.txt", v3)] == dt.date(2021, 4, 1) and days[("wx/stations.txt", v1)] == v1.date()
+
+
+def test_dimension_refresh_takes_a_late_version_one_run_later(spark):
+    from stratus.plans.dimension_refresh import refresh_dimensions
+
+    early, late = dt.datetime(2021, 2, 1, 23), dt.datetime(2021, 2, 3, 23, 0, 0, 1)
+    paths = {
+        "wx/stations.txt": "GME00000001  52.5200   13.4050   34.0    NORDFELD",
+        "wx/inventory.txt": "GME00000001  52.5200   13.4050 TMAX 1950 2021",
+        "wx/countries.txt": "GM Germany",
+    }
+    listing = spark.createDataFrame([(p, v, 1) for p in paths for v in (early, late)], "path string, modified_at timestamp, size_bytes long")
+    lines = {p: _lines(spark, [(line, early), (line, late)]) for p, line in paths.items()}
+    wh = Warehouse.fresh(spark, "test-dims-refresh")
+    taken = refresh_dimensions(wh, listing, lines, dt.date(2021, 1, 1), dt.date(2021, 2, 28), dt.time(23))
+    expected = {(p, v, d) for p in paths for v, d in ((early, dt.date(2021, 2, 1)), (late, dt.date(2021, 2, 4)))}
+    assert {tuple(r) for r in taken.collect()} == expected
+    assert {(r.path, r.modified_at, r.run_day) for r in wh.manifest().collect()} == expected
+
+
+def test_failing_configured_check_stops_a_weather_load(spark):
+    from stratus.operators.quality import Check, count_nulls
+
+    wh = Warehouse.fresh(spark, "test-weather-checks")
+    batch = weather_rows(spark, ["GME00000001,20210201,TMAX,5"])
+    with pytest.raises(CheckFailed, match="has_s_flag"):
+        load_weather_facts(wh, batch, checks=lambda rows: [Check("has_s_flag", count_nulls(rows, "s_flag"))])
+    assert wh.facts().isEmpty()
+    load_weather_facts(wh, batch, checks=lambda rows: [Check("has_id", count_nulls(rows, "id"))])
+    assert wh.facts().count() == 1
+
+
+def test_files_count_as_taken_only_after_their_load(spark):
+    from stratus.plans.changed_files import take_changed_files
+
+    wh = Warehouse.fresh(spark, "test-taken")
+    listing = spark.createDataFrame([("a", dt.datetime(2021, 1, 1), 1), ("b", dt.datetime(2021, 1, 3), 1)], "path string, modified_at timestamp, size_bytes long")
+    seen = []
+
+    def fail(files):
+        raise OSError("made-up fault")
+
+    def load(files):
+        seen.append(sorted(r.path for r in files.collect()))
+
+    with pytest.raises(OSError):
+        take_changed_files(wh, listing, "2021-01-02", fail)
+    for day in ("2021-01-02", "2021-01-04", "2021-01-05"):
+        take_changed_files(wh, listing, day, load)
+    assert seen == [["a"], ["b"], []]
+
+
 def test_seeding_the_lookup_twice_adds_nothing(spark):
     wh = Warehouse.fresh(spark, "test-kpi")
     wh.seed_kpi_names("noaa")

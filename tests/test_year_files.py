@@ -65,3 +65,18 @@ def test_takes_and_lines_match_a_replay_of_daily_runs(spark):
     assert facts == {("2021-01-01", 0.1), ("2021-01-30", 0.2), ("2021-02-01", 0.3), ("2021-02-02", 0.4),
                      ("2021-02-04", 0.5), ("2020-12-31", 0.7)}
     assert sum(r.new_facts for r in out) == 6
+    again = refresh_weather_year_files(wh, listing, rows, FIRST, LAST, RUN, history_start="2020-01-01")
+    assert again.collect() == [] and wh.fact_rows().count() == 6
+
+
+def test_a_later_refresh_takes_up_where_the_last_one_ended(spark):
+    listing = spark.createDataFrame([(p, m, 1) for p, m in VERSIONS], "path string, modified_at timestamp, size_bytes long")
+    rows = spark.createDataFrame(
+        [("GME00000001", d, "TMAX", v, None, None, None, None, p, a) for p, a, d, v in ARRIVALS], WEATHER_ROWS_SCHEMA
+    )
+    wh = Warehouse.fresh(spark, "test-year-files-later")
+    got = []
+    for first, last in ((FIRST, dt.date(2021, 2, 3)), (dt.date(2021, 2, 4), LAST)):
+        out = refresh_weather_year_files(wh, listing, rows, first, last, RUN, history_start="2020-01-01")
+        got += [(r.path, r.modified_at, r.run_day, r.new_lines) for r in out.collect()]
+    assert sorted(got) == brute_force()
