@@ -153,7 +153,7 @@ def per_delivery_means(flat: DataFrame, kpi: DataFrame, start: str) -> DataFrame
 
 def first_delivery_wins(per_delivery: DataFrame) -> DataFrame:
     """Per fact key, the mean of the earliest delivery day holding the key."""
-    return pick_first(per_delivery, FACT_KEY, [F.col("delivery_day")])
+    return pick_first(per_delivery, FACT_KEY, ["delivery_day"])
 
 
 def catch_up_daily_air_means(flat: DataFrame, kpi: DataFrame, start: str) -> DataFrame:
@@ -220,7 +220,7 @@ def derive_air_stations(flat: DataFrame, start: str) -> DataFrame:
     smallest (latitude, longitude), NULLs last.
     """
     rows = _air_station_rows(flat, start).drop("delivery_day")
-    return pick_first(rows, ["station_id"], [F.col("latitude"), F.col("longitude")])
+    return pick_first(rows, ["station_id"], ["latitude", "longitude"])
 
 
 def derive_air_stations_first_delivery(flat: DataFrame, start: str) -> DataFrame:
@@ -228,7 +228,7 @@ def derive_air_stations_first_delivery(flat: DataFrame, start: str) -> DataFrame
     holding a station winning: the result of loading the days one after another.
     ``delivery_day`` names that delivery."""
     rows = _air_station_rows(flat, start)
-    return pick_first(rows, ["station_id"], [F.col("delivery_day"), F.col("latitude"), F.col("longitude")])
+    return pick_first(rows, ["station_id"], ["delivery_day", "latitude", "longitude"])
 
 
 def station_coordinate_conflicts(flat: DataFrame, start: str) -> DataFrame:

@@ -31,9 +31,7 @@ def station_version_changes(parsed: DataFrame) -> DataFrame:
         strict_double(F.col("elevation"), "elevation").alias("elevation"),
         "name",
     )
-    per_version = pick_first(
-        typed, ["file_modified", "station_id"], [F.col(c) for c in TRACKED_STATION_FIELDS]
-    )
+    per_version = pick_first(typed, ["file_modified", "station_id"], TRACKED_STATION_FIELDS)
     w = Window.partitionBy("station_id").orderBy("file_modified")
     prev = per_version.select(
         "*",

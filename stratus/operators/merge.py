@@ -13,21 +13,24 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def pick_first(df: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> DataFrame:
+def pick_first(df: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
     """One row per key: the row that sorts first by ``order`` (ascending, NULLs last).
 
-    Ties on ``order`` are broken by the remaining columns, so the winner is
-    fully deterministic. Implemented as one ``min`` over a struct, which Spark
+    ``order`` holds expressions or, which shuffles less, names of columns. Ties
+    on it are broken by the remaining columns, so the winner is fully deterministic. Implemented as one ``min`` over a struct, which Spark
     pre-aggregates on the map side: a hot key with millions of repeats is
     collapsed before the shuffle, never gathered into one task.
     """
     keys = list(keys)
-    payload = [c for c in df.columns if c not in keys]
+    # A column that is named in the order is carried once, as part of it.
+    place = {o: f"_ord{i}" for i, o in enumerate(order) if isinstance(o, str)}
+    payload = [c for c in df.columns if c not in keys and c not in place]
     parts: list[Column] = []
     for i, o in enumerate(order):
-        parts += [o.isNull().alias(f"_null{i}"), o.alias(f"_ord{i}")]
+        value = F.col(o) if isinstance(o, str) else o
+        parts += [value.isNull().alias(f"_null{i}"), value.alias(f"_ord{i}")]
     winner = F.min(F.struct(*parts, *[F.col(c) for c in payload])).alias("_first")
-    out = [F.col(c) if c in keys else F.col(f"_first.{c}").alias(c) for c in df.columns]
+    out = [F.col(c) if c in keys else F.col(f"_first.{place.get(c, c)}").alias(c) for c in df.columns]
     return df.groupBy(*keys).agg(winner).select(*out)
 
 

@@ -67,8 +67,7 @@ def conform_weather_facts(
         "observ_time",
         *first_by,
     )
-    order = [F.col(c) for c in first_by] + [F.col("data_value"), F.col("observ_time")]
-    first = pick_first(typed, FACT_KEY, order)
+    first = pick_first(typed, FACT_KEY, [*first_by, "data_value", "observ_time"])
     return first if keep_first_by or not first_by else first.drop(*first_by)
 
 
@@ -92,7 +91,7 @@ def conform_weather_stations(parsed: DataFrame, first_by: tuple[str, ...] = ())
         "name",
         *first_by,
     )
-    order = [F.col(c) for c in (*first_by, "latitude", "longitude", "elevation", "name")]
+    order = [*first_by, "latitude", "longitude", "elevation", "name"]
     return pick_first(typed, ["station_id"], order).drop(*first_by)
 
 
@@ -100,7 +99,7 @@ def conform_countries(parsed: DataFrame, first_by: tuple[str, ...] = ()) -> Data
     """Country rows from parsed country lines: codes kept as delivered, tagged with
     the source; a repeated code keeps the smallest name, after ``first_by``."""
     typed = parsed.select("country_id", "country", F.lit(WEATHER_SOURCE).alias("source"), *first_by)
-    return pick_first(typed, ["country_id"], [F.col(c) for c in (*first_by, "country")]).drop(*first_by)
+    return pick_first(typed, ["country_id"], [*first_by, "country"]).drop(*first_by)
 
 
 def conform_inventory(
