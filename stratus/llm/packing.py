@@ -1,13 +1,16 @@
 """Pack documents into fixed windows of tokens, next to documents on the same subject.
 
-Whole windows of a long document stand alone. The rest of each document goes into a shard of
-bounded size with its own inverted index. There, the document that opens a window is the query
-of a BM25 search, and its best unused neighbours fill the window; the one that does not fit is
-cut and opens the next window. Inverse document frequencies come from the whole corpus."""
+Whole windows of a long document stand alone. The rest of each document goes to the shard of
+its subject: a tree of directions in the space of BM25 weights, learned from a sample, halves
+the corpus until each shard is small enough for an inverted index of its own. There, the
+document that opens a window is the query of a BM25 search, and its best unused neighbours fill
+the window; the one that does not fit is cut and opens the next window. Inverse document
+frequencies come from the whole corpus."""
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -17,11 +20,15 @@ from pyspark.sql import functions as F
 
 from stratus.llm.storage import stored
 from stratus.llm.tokens import encoder
-from stratus.llm.words import chunks
+from stratus.llm.words import chunks, mix
 
 #: Tokens and documents of one shard's index, on average.
 SHARD_TOKENS, SHARD_DOCUMENTS = 1 << 20, 1 << 11
 K1, B = 1.2, 0.75
+#: Dimensions that BM25 weights are projected to, and sampled documents of each shard.
+DIMENSIONS, SAMPLE = 128, 48
+#: Range of the noise that tells equal documents apart, so that many of them can be halved too.
+NOISE = 1e-3
 PIECE = "doc_id long, start long, length long, doc_tokens long, ids binary, "
 
 
@@ -81,13 +88,92 @@ def _document_frequencies(size: int):
     return count
 
 
+def _weights(idf: np.ndarray, term: np.ndarray, frequency: np.ndarray, length: np.ndarray, average: float) -> np.ndarray:
+    """BM25 weights of terms in documents of the given lengths."""
+    return (idf[term] * frequency * (K1 + 1) / (frequency + K1 * (1 - B + B * length / average))).astype(np.float32)
+
+
+def subjects(ids: np.ndarray, first: np.ndarray, slot: np.ndarray, idf: np.ndarray, average: float) -> np.ndarray:
+    """A point for each document: its BM25 weights, projected at random and scaled to length 1.
+    `slot` is a number that tells equal documents apart."""
+    axes = _axes(len(idf))
+    noise = mix(slot.astype(np.uint64)[:, None] * np.uint64(DIMENSIONS) + np.arange(DIMENSIONS, dtype=np.uint64))
+    points = ((noise / 2.0**64 - 0.5) * NOISE).astype(np.float32)
+    doc, term, frequency = _terms(ids, first, len(idf))
+    weight = _weights(idf, term, frequency, np.diff(first)[doc], average)
+    bounds = np.searchsorted(doc, np.arange(len(first)))
+    for i, (a, b) in enumerate(zip(bounds[:-1], bounds[1:])):
+        point = weight[a:b] @ axes[term[a:b]]
+        points[i] += point / max(float(np.linalg.norm(point)), 1e-6)
+    return points
+
+
+@lru_cache(1)
+def _axes(size: int) -> np.ndarray:
+    return np.random.default_rng(7).standard_normal((size, DIMENSIONS), np.float32) / np.float32(DIMENSIONS**0.5)
+
+
+def subject_tree(points: np.ndarray, load: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray]:
+    """(directions, thresholds) of a complete binary tree, in level order. Each node cuts its
+    points across the direction in which they differ most, into halves of equal load."""
+    directions, thresholds = np.zeros((2**depth - 1, DIMENSIONS), np.float32), np.zeros(2**depth - 1, np.float32)
+    members = [np.arange(len(points))]
+    for node in range(2**depth - 1):
+        own = members[node]
+        if len(own) > 1:
+            centred = points[own] - points[own].mean(axis=0)
+            direction = centred[np.argmax((centred**2).sum(axis=1))]
+            for _ in range(10):
+                direction = (centred @ direction) @ centred
+                direction /= max(float(np.linalg.norm(direction)), 1e-30)
+            along = points[own] @ direction
+            order = np.argsort(along, kind="stable")
+            sums = np.cumsum(load[own][order])
+            half = min(int(np.searchsorted(sums, sums[-1] / 2)), len(own) - 2)
+            directions[node], thresholds[node] = direction, (along[order[half]] + along[order[half + 1]]) / 2
+            right = along > thresholds[node]
+            members += [own[~right], own[right]]
+        else:
+            members += [own, own[:0]]
+        members[node] = own[:0]
+    return directions, thresholds
+
+
+def subject_shards(points: np.ndarray, directions: np.ndarray, thresholds: np.ndarray) -> np.ndarray:
+    """The leaf of the tree that each point falls into."""
+    node = np.zeros(len(points), np.int64)
+    for _ in range((len(thresholds) + 1).bit_length() - 1):
+        node = 2 * node + 1 + (np.einsum("ij,ij->i", points, directions[node]) > thresholds[node])
+    return node - len(thresholds)
+
+
+def _points(idf: np.ndarray, average: float):
+    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if len(batch):
+                points = subjects(*_ids(batch.column("ids")), np.asarray(batch.column("slot")), idf, average)
+                yield pa.RecordBatch.from_arrays([batch.column("slot"), batch.column("length"), pa.array([p.tobytes() for p in points], pa.binary())], ["slot", "length", "point"])
+
+    return place
+
+
+def _sharder(idf: np.ndarray, average: float, tree: tuple[np.ndarray, np.ndarray]):
+    def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if len(batch):
+                points = subjects(*_ids(batch.column("ids")), np.asarray(batch.column("slot")), idf, average)
+                yield batch.append_column("shard", pa.array(subject_shards(points, *tree)))
+
+    return assign
+
+
 def neighbour_order(ids: np.ndarray, first: np.ndarray, idf: np.ndarray, average: float, window: int) -> np.ndarray:
     """The order in which a shard's documents fill its windows."""
     length = np.diff(first)
     doc, term, frequency = _terms(ids, first, len(idf))
     useful = idf[term] > 0
     doc, term, frequency = doc[useful], term[useful], frequency[useful]
-    weight = (idf[term] * frequency * (K1 + 1) / (frequency + K1 * (1 - B + B * length[doc] / average))).astype(np.float32)
+    weight = _weights(idf, term, frequency, length[doc], average)
     by_doc = np.searchsorted(doc, np.arange(len(length) + 1))
     posting = np.argsort(term, kind="stable")
     posting_doc, posting_weight = doc[posting], weight[posting]
@@ -166,8 +252,15 @@ def pack(docs: DataFrame, tokenizer: str, window: int = 2048, end_id: int = 1) -
         frequency[term] = count
     # A term of more than half of all documents says nothing about a subject.
     idf = np.maximum(0, np.log((n - frequency + 0.5) / (frequency + 0.5))).astype(np.float32)
-    shards = max(1, -(-tokens // SHARD_TOKENS), -(-n // SHARD_DOCUMENTS))
-    shard = F.pmod(F.xxhash64("slot"), F.lit(shards)).alias("shard")
-    packed = rests.select("*", shard).groupBy("shard").applyInArrow(_packer(idf, tokens / max(n, 1), window), PIECE + "sequence_id long, offset long")
+    average = tokens / max(n, 1)
+    depth = (max(1, -(-tokens // SHARD_TOKENS), -(-n // SHARD_DOCUMENTS)) - 1).bit_length()
+    sharded = rests.withColumn("shard", F.lit(0).cast("long"))
+    if depth:
+        drawn = F.pmod(F.xxhash64("slot"), F.lit(n)) < (SAMPLE << depth)
+        sample = rests.filter(drawn).select("slot", "length", "ids").mapInArrow(_points(idf, average), "slot long, length long, point binary").toArrow().sort_by("slot")
+        points = np.frombuffer(b"".join(sample.column("point").to_pylist()), np.float32).reshape(-1, DIMENSIONS)
+        tree = subject_tree(points, np.asarray(sample.column("length")) / SHARD_TOKENS + 1 / SHARD_DOCUMENTS, depth)
+        sharded = rests.mapInArrow(_sharder(idf, average, tree), PIECE + "slot long, shard long")
+    packed = sharded.groupBy("shard").applyInArrow(_packer(idf, average, window), PIECE + "sequence_id long, offset long")
     whole = pieces.filter(F.col("length") == window).select("doc_id", "start", "length", "doc_tokens", "ids", F.col("slot").alias("sequence_id"), F.lit(0).cast("long").alias("offset"))
     return whole.unionByName(packed)

@@ -10,6 +10,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import functions as F
 
+from stratus.llm import packing
 from stratus.llm.decontamination import benchmark_leaks, tiles
 from stratus.llm.exact_search import largest_products
 from stratus.llm.language import language, learn_languages
@@ -62,6 +63,25 @@ def test_packing_is_a_round_trip(spark):
     assert pack(spark.createDataFrame([], ODD_SCHEMA), TOKENIZER).count() == 0
 
 
+def test_packing_finds_neighbours_in_a_corpus_of_many_shards(spark, monkeypatch):
+    """Made-up texts on 100 subjects of eight documents each, too many for one shard."""
+    monkeypatch.setattr(packing, "SHARD_DOCUMENTS", 64)
+    words = [[f"{a}{b}{s}" for a in "bdfgk" for b in "aeiou"] for s in (f"{chr(97 + i // 10)}{chr(107 + i % 10)}" for i in range(100))]
+    rows = [(i, " ".join(random.Random(i).choices(words[i % 100], k=40))) for i in range(800)]
+    sequences = {}
+    for p in pack(spark.createDataFrame(rows, "doc_id long, text string").repartition(4), TOKENIZER, window=512).collect():
+        sequences.setdefault(p.sequence_id, []).append((p.offset, p.doc_id % 100))
+    pairs = [(a[1], b[1]) for s in sequences.values() for a, b in zip(sorted(s), sorted(s)[1:])]
+    assert len(pairs) > 400 and np.mean([a == b for a, b in pairs]) > 0.6
+
+
+def test_equal_documents_fill_shards_evenly():
+    ids, first = np.tile(np.arange(5), 2000), np.arange(0, 10_001, 5)
+    points = packing.subjects(ids, first, np.arange(2000), np.ones(10, np.float32), 5.0)
+    tree = packing.subject_tree(points[::4], np.ones(500), 3)
+    assert np.bincount(packing.subject_shards(points, *tree), minlength=8).max() < 400
+
+
 def test_shards_are_even_and_gapless(spark):
     rows = ODD[:-2] + [(i, "word " * (i % 37), 0) for i in range(1000, 3000)]
     placed = shard(spark.createDataFrame(rows, ODD_SCHEMA), 4).toPandas()
