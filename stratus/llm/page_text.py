@@ -3,8 +3,9 @@
 A streaming parser turns each page into lines, one for each block of text, and counts the
 tags around it. The ratio of text to tags, smoothed by a Gaussian over neighbouring lines, is
 high where an article runs and low in lists of links. The lines over the threshold point out
-the element that holds the article; all lines of that element are its text, short ones too,
-apart from parts that their tag, role or class marks as something else."""
+where the article is. All lines of the article or main element around that place are its text,
+short ones too, apart from parts that their tag, role or class marks as something else. A page
+without such an element gives the smallest one that holds all lines over the threshold."""
 
 from __future__ import annotations
 
@@ -31,8 +32,8 @@ COMMENTS = re.compile(r"(?:^|[\s_-])(?:comments?|replies|reply)(?:$|[\s_-])", re
 #: An open element of the key's kind ends where one of these starts.
 ENDED_BY = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr"}, "td": {"td", "th", "tr"}, "th": {"td", "th", "tr"}, "option": {"option"}}
 UNFINISHED_TAG = re.compile(r"<[A-Za-z/!?][^<>]*\Z")
-#: Standard deviation of the smoothing, in lines, and the share of the selected text that the
-#: article's element has to hold.
+#: Standard deviation of the smoothing, in lines, and the share of the selected text that points
+#: out the article's place.
 SIGMA, SHARE = 1.0, 0.8
 
 
@@ -45,6 +46,7 @@ class _Lines(HTMLParser):
         self.open: list[tuple[str, bool, int]] = []  # tag, skipped, number
         self.text: list[str] = []
         self.tags = self.count = 0
+        self.marked: dict[int, str] = {}  # article and main elements
 
     def end_line(self) -> None:
         text = " ".join("".join(self.text).split())
@@ -84,6 +86,8 @@ class _Lines(HTMLParser):
             self.count += 1
             around = bool(self.open) and self.open[-1][1]
             self.open.append((tag, around or self._skipped(tag, attrs), self.count))
+            if tag in ("article", "main"):
+                self.marked[self.count] = tag
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.handle_starttag(tag, attrs)
@@ -127,7 +131,14 @@ def main_text(html: str | None) -> str:
             for element in around:
                 held[element] = held.get(element, 0) + n
     # Elements are numbered in page order, so the last one that holds enough is the innermost.
-    article = max((e for e, n in held.items() if n >= SHARE * size[content].sum()), default=None)
+    total = size[content].sum()
+    place = max((e for e, n in held.items() if n >= SHARE * total), default=None)
+    article = max((e for e, n in held.items() if n >= total), default=None)
+    if place is not None:
+        path = next(around for _, _, around in lines if place in around)
+        marked = [e for e in path[: path.index(place) + 1] if e in parser.marked]
+        # An article inside another one is a part of it.
+        article = min(marked, key=lambda e: (parser.marked[e] != "article", e), default=article)
     return " ".join(text for text, _, around in lines if article is None or article in around)
 
 

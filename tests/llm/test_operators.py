@@ -139,6 +139,17 @@ def test_page_text_keeps_the_article(spark):
     assert sorted((r.text, r.n_chars) for r in page_text(pages).collect()) == [("", 0), ("é 😀", 3)]
 
 
+def test_page_text_keeps_title_and_lead_beside_a_long_part():
+    long = "".join(f"<p>Paragraph {i} of the long part, which has many words in it.</p>" for i in range(30))
+    parts = "<h1>Title</h1><p>A lead of a few words, long enough to be text.</p>", f'<div class="body">{long}</div>', "<section><p>A short section after it, in words as well.</p></section>"
+    expected = main_text("<article>" + "".join(parts).replace("div", "p") + "</article>")
+    assert expected.startswith("Title A lead") and expected.endswith("as well.")
+    for tag in ("article", "main", "div"):
+        page = f"<body><nav><a href=/>Home</a></nav><{tag}>{''.join(parts)}</{tag}><footer>End</footer></body>"
+        assert main_text(page) == expected
+    assert main_text(f"<main><article><h1>Title</h1><article>{long}</article></article><article><p>Other</article></main>").startswith("Title Paragraph 0")
+
+
 def test_search_equals_brute_force(spark):
     """Random vectors with many equal ones, ties, nulls and one of another length."""
     rng = np.random.default_rng(5)
