@@ -9,13 +9,14 @@ group is a parcel of its own, and is cut only if it would fill much of a shard."
 from __future__ import annotations
 
 import numpy as np
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stratus.llm.storage import stored
 
-#: Levels of parcels, parcels of each level, and the share of all bytes (1 / LARGE) from which
-#: a group is a parcel of its own. A group over 1 / CUT of a shard is cut.
+#: Levels of parcels, parcels of each level, and the share of all bytes, tokens or rows
+#: (1 / LARGE) from which a group is a parcel of its own. A group over 1 / CUT of a shard's
+#: bytes, tokens or rows is cut.
 LEVELS, PARCELS, LARGE, CUT = 10, 512, 4096, 16
 
 
@@ -37,21 +38,25 @@ def shard(docs: DataFrame, shards: int = 16, weights: tuple[float, float, float]
 
     Shards are near equal in size, and as far as that allows in tokens (counted as blanks and
     line ends plus one) and rows; `weights` says how much each counts. Equal texts share a
-    shard unless together they fill more than 1/CUT of one. A null text is stored like an
+    shard unless together they are more than 1/CUT of one's bytes, tokens or rows. A null text is stored like an
     empty one. Rows that repeat a doc_id get slots of their own."""
     text = F.coalesce("text", F.lit(""))
     blanks = F.length(text) - F.length(F.replace(text, F.lit(" "), F.lit("")))
-    rows = stored(docs.select("doc_id", F.xxhash64(text).alias("text_hash"), F.crc32(text).alias("text_crc32"), (F.octet_length(text) + 1).cast("long").alias("size"), (blanks + 1).cast("long").alias("tokens")), "sizes")
-    total = rows.agg(F.sum("size")).first()[0] or 0
-    large = rows.groupBy("text_hash").agg(F.sum("size").alias("_bytes")).filter(F.col("_bytes") * LARGE > total)
-    large = large.select("text_hash", F.ceil(F.col("_bytes") * CUT * shards / max(total, 1)).alias("_cuts"))  # LARGE rows at most
+    rows = stored(docs.select("doc_id", F.xxhash64(text).alias("text_hash"), F.crc32(text).alias("text_crc32"), (F.octet_length(text) + 1).cast("long").alias("size"), (blanks + 1).cast("long").alias("tokens"), F.monotonically_increasing_id().alias("_row")), "sizes")
+    sums = [F.sum("size"), F.sum("tokens"), F.count("*")]
+    share = F.greatest(*(part / F.lit(total or 1) for part, total in zip(sums, rows.agg(*sums).first())))
+    large = rows.groupBy("text_hash").agg(share.alias("_share")).filter(F.col("_share") * LARGE > 1)
+    large = large.select("text_hash", F.ceil(F.col("_share") * CUT * shards).alias("_cuts"))  # 3 * LARGE rows at most
 
-    spread = F.xxhash64("text_hash", F.lit(1))
-    level = F.least(F.lit(LEVELS - 1), F.length(F.regexp_extract(F.lpad(F.bin(F.pmod(spread, F.lit(1 << LEVELS))), LEVELS, "0"), "^0*", 0)))
-    own = F.concat_ws("-", "text_hash", F.pmod(F.xxhash64("doc_id"), F.col("_cuts")))
-    common = F.concat_ws("-", F.lit("level"), level, F.pmod(F.xxhash64("text_hash", F.lit(2)), F.lit(PARCELS)))
+    def level(spread: Column) -> Column:
+        return F.least(F.lit(LEVELS - 1), F.length(F.regexp_extract(F.lpad(F.bin(F.pmod(spread, F.lit(1 << LEVELS))), LEVELS, "0"), "^0*", 0)))
+
+    cut = F.pmod(F.xxhash64("_row"), F.col("_cuts"))
+    # The first cut of a group comes in sizes that halve, to even out the others.
+    own = F.concat_ws("-", "text_hash", cut, F.when((F.col("_cuts") > 1) & (cut == 0), level(F.xxhash64("_row", F.lit(1)))))
+    common = F.concat_ws("-", F.lit("level"), level(F.xxhash64("text_hash", F.lit(1))), F.pmod(F.xxhash64("text_hash", F.lit(2)), F.lit(PARCELS)))
     rows = rows.join(F.broadcast(large), "text_hash", "left").withColumn("parcel", F.when(F.col("_cuts").isNotNull(), own).otherwise(common))
-    sums = rows.groupBy("parcel").agg(F.sum("size"), F.sum("tokens"), F.count("*")).orderBy("parcel").collect()  # LEVELS * PARCELS + LARGE + CUT * shards rows at most
+    sums = rows.groupBy("parcel").agg(*sums).orderBy("parcel").collect()  # LEVELS * (PARCELS + 3 * CUT * shards) + 3 * (LARGE + CUT * shards) rows at most
     sizes = np.array([r[1:] for r in sums], float).reshape(-1, 3)
     chosen = place(sizes, shards, weights)
     before = np.zeros(shards, np.int64)

@@ -93,6 +93,16 @@ def test_shards_are_even_and_gapless(spark):
     assert shard(spark.createDataFrame([], ODD_SCHEMA)).count() == 0
 
 
+def test_many_short_texts_are_spread_too(spark):
+    """A third of all rows have no text, and half of those no id."""
+    rows = [(i, f"{i} " + "word " * (200 + i % 37)) for i in range(4000)] + [(i if i % 2 else None, None) for i in range(2000)]
+    placed = shard(spark.createDataFrame(rows, "doc_id long, text string"), 4).toPandas()
+    assert placed.groupby("shard").size().max() < 1.1 * len(rows) / 4
+    assert placed.groupby("shard")["size"].sum().max() < 1.02 * placed["size"].sum() / 4
+    for _, part in placed.groupby("shard"):
+        assert sorted(part["slot"]) == list(range(len(part)))
+
+
 def test_leaks_are_found_in_any_order(spark):
     item = "alpha beta gamma delta epsilon zeta eta theta iota kappa lambda mu"
     words = item.split()
