@@ -25,6 +25,10 @@ SAMPLE_DOCUMENTS, SAMPLE_WORDS = 2000, 40_000
 #: Longer words are scored in parts of this many bytes; longer pieces are not used.
 WORD_BYTES, PIECE_BYTES = 24, 8
 ROUNDS = 4
+#: How far below a language's median likelihood a text may lie: SPREAD times as far as the
+#: lowest hundredth of its own texts, but at least NEAR, and SHORT / sqrt(symbols) more, since
+#: a few words say little.
+SPREAD, NEAR, SHORT = 2.0, 0.25, 5.0
 UNDETERMINED = "und"
 
 
@@ -114,11 +118,14 @@ class LanguageModel:
         length = (words != 0).sum(axis=1)
         return np.log(forward[length, np.arange(len(words))])
 
-    def text_scores(self, texts: pa.Array) -> np.ndarray:
+    def text_scores(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """(log-probability in each language, symbols) of each text."""
         words, place, first = _distinct_words(texts)
-        sums = np.zeros((len(place) + 1, len(self.languages)))
-        np.cumsum(self.word_scores(words)[place], axis=0, out=sums[1:])
-        return sums[first[1:]] - sums[first[:-1]]
+        each = np.column_stack([self.word_scores(words), (words != 0).sum(axis=1)])
+        sums = np.zeros((len(place) + 1, each.shape[1]))
+        np.cumsum(each[place], axis=0, out=sums[1:])
+        sums = sums[first[1:]] - sums[first[:-1]]
+        return sums[:, :-1], sums[:, -1]
 
 
 def fit_pieces(trie: _Trie, n_pieces: int, words: np.ndarray, count: np.ndarray) -> np.ndarray:
@@ -155,14 +162,18 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays([pa.array(langs[keys // max(len(words), 1)].tolist(), pa.string()), pa.array([words[k].tobytes() for k in keys % max(len(words), 1)], pa.binary()), pa.array(n)], ["lang", "word", "n"])
 
 
-def learn_languages(docs: DataFrame, tokenizer: str) -> LanguageModel:
-    """Fit a model on `docs` (text, lang). Rows without text or lang teach nothing; copies
-    count once. `tokenizer` is a byte-level BPE file, of which only the vocabulary is used."""
+def _sample(docs: DataFrame) -> DataFrame:
+    """Distinct texts with their lang, about SAMPLE_DOCUMENTS of each language."""
     labelled = docs.filter("text is not null and lang is not null").select("text", "lang")
     sizes = labelled.groupBy("lang").agg(F.count("*").alias("_n"))
     draw = F.pmod(F.xxhash64("text"), F.lit(1 << 30)) * F.col("_n") < F.lit(SAMPLE_DOCUMENTS << 30)
-    sample = labelled.join(F.broadcast(sizes), "lang").filter(draw).select("text", "lang").distinct()
-    words = sample.mapInArrow(_count_words, "lang string, word binary, n long").groupBy("lang", "word").agg(F.sum("n").alias("n"))
+    return labelled.join(F.broadcast(sizes), "lang").filter(draw).select("text", "lang").distinct()
+
+
+def learn_languages(docs: DataFrame, tokenizer: str) -> LanguageModel:
+    """Fit a model on `docs` (text, lang). Rows without text or lang teach nothing; copies
+    count once. `tokenizer` is a byte-level BPE file, of which only the vocabulary is used."""
+    words = _sample(docs).mapInArrow(_count_words, "lang string, word binary, n long").groupBy("lang", "word").agg(F.sum("n").alias("n"))
     rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("n"), "word"))
     rows = words.withColumn("_rank", rank).filter(F.col("_rank") <= SAMPLE_WORDS).select("lang", "word", "n").toArrow()
     languages = sorted(set(rows.column("lang").to_pylist()))
@@ -177,23 +188,40 @@ def learn_languages(docs: DataFrame, tokenizer: str) -> LanguageModel:
     return LanguageModel(languages, trie, np.stack(fitted, axis=1))
 
 
+def least_likelihoods(docs: DataFrame, model: LanguageModel) -> dict[str, float]:
+    """The likelihood per symbol that a long text of each language has at least, by those
+    documents of `docs` (text, lang) that the model was learned from."""
+    found = _sample(docs).select("lang", language(F.col("text"), model).alias("found")).filter("found.lang_pred = lang")
+    rows = found.groupBy("lang").agg(F.percentile("found.likelihood", F.array(F.lit(0.01), F.lit(0.5))).alias("part")).collect()
+    return {r.lang: r.part[1] - max(NEAR, SPREAD * (r.part[1] - r.part[0])) for r in rows}
+
+
+def is_likely(found: Column, least: dict[str, float]) -> Column:
+    """Whether a text that `language` gave `found` for is as likely as texts of that language are."""
+    limit = F.coalesce(*(F.when(found["lang_pred"] == name, F.lit(value)) for name, value in least.items()), F.lit(0.0))
+    return found["likelihood"] >= limit - SHORT / F.sqrt(F.greatest(found["symbols"], F.lit(1.0)))
+
+
 def language(text: Column, model: LanguageModel) -> Column:
-    """A struct of lang_pred (a language of the model) and score (its share of the probability
-    of all languages). A text that is null or has no letter, and every text if nothing was
-    learned, is `und` with score 0."""
-    undetermined = F.struct(F.lit(UNDETERMINED).alias("lang_pred"), F.lit(0.0).alias("score"))
+    """A struct of lang_pred (a language of the model), score (its share of the probability
+    of all languages), likelihood (log-probability in it per symbol, a letter's byte or a
+    word's start) and symbols. A text that is null or has no letter, and every text if nothing
+    was learned, is `und` with score 0."""
+    zero = F.lit(0.0)
+    undetermined = F.struct(F.lit(UNDETERMINED).alias("lang_pred"), zero.alias("score"), zero.alias("likelihood"), zero.alias("symbols"))
     if not model.languages:
         return undetermined
     shared = SparkSession.active().sparkContext.broadcast(model)
 
-    @F.arrow_udf("lang_pred string, score double")
+    @F.arrow_udf("lang_pred string, score double, likelihood double, symbols double")
     def predict(texts: pa.Array) -> pa.Array:
-        known, names, certainty = shared.value, [], []
+        known, names, numbers = shared.value, [], [np.zeros((0, 3))]
         for part in chunks(pa.RecordBatch.from_arrays([texts], ["text"]), "text", 2 << 20):
-            scores = known.text_scores(part.column("text"))
+            scores, symbols = known.text_scores(part.column("text"))
             names += [known.languages[i] for i in scores.argmax(axis=1)]
-            certainty.append(1 / np.exp(scores - scores.max(axis=1, keepdims=True)).sum(axis=1))
-        return pa.StructArray.from_arrays([pa.array(names, pa.string()), pa.array(np.concatenate(certainty or [np.zeros(0)]))], ["lang_pred", "score"])
+            best = scores.max(axis=1)
+            numbers.append(np.column_stack([1 / np.exp(scores - best[:, None]).sum(axis=1), best / np.maximum(symbols, 1), symbols]))
+        return pa.StructArray.from_arrays([pa.array(names, pa.string()), *map(pa.array, np.concatenate(numbers).T.copy())], ["lang_pred", "score", "likelihood", "symbols"])
 
     has_letter = F.coalesce(F.regexp_like(text, F.lit(r"\p{L}")), F.lit(False))
     return F.when(has_letter, predict(text)).otherwise(undetermined)

@@ -72,7 +72,7 @@ def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = read_table(spark, tables_dir, "documents")
     held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 5 == 0, F.lit(True))
     model = learn_languages(docs.filter(~held_out), tokenizer_file())
-    return docs.select("doc_id", held_out.alias("held_out"), language(F.col("text"), model).alias("found")).select("doc_id", "held_out", "found.*")
+    return docs.select("doc_id", held_out.alias("held_out"), language(F.col("text"), model).alias("found")).select("doc_id", "held_out", "found.lang_pred", "found.score")
 
 
 def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
