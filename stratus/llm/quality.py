@@ -17,8 +17,8 @@ from pyspark.sql import functions as F
 
 from stratus.llm.words import BLANK_SEPARATED, chunks, text_bytes, word_hashes, word_spans
 
-#: Labelled documents to learn from, and lines of each, at most.
-SAMPLE_DOCUMENTS, SAMPLE_LINES = 4000, 256
+#: Labelled documents to learn from, at most.
+SAMPLE_DOCUMENTS = 4000
 #: Lines of one chain; longer documents give several.
 CHAIN = 4096
 RELABELLINGS, STEPS, PENALTY = 3, 150, 1e-3
@@ -119,6 +119,11 @@ def fit_field(features: np.ndarray, label: np.ndarray, first: np.ndarray, weight
     return value[:-4], value[-4:].reshape(2, 2)
 
 
+def _chains(first: np.ndarray) -> np.ndarray:
+    """The bounds of texts, and of chains within longer ones."""
+    return np.unique(np.concatenate([first, *(np.arange(a, b, CHAIN) for a, b in zip(first[:-1], first[1:]) if b - a > CHAIN)]))
+
+
 @dataclass
 class QualityModel:
     weights: np.ndarray
@@ -128,8 +133,7 @@ class QualityModel:
 
     def good_share(self, measures: np.ndarray, size: np.ndarray, first: np.ndarray) -> np.ndarray:
         """Mean probability of a text's lines to be good, weighted by length; 0 without lines."""
-        chains = np.unique(np.concatenate([first, *(np.arange(a, b, CHAIN) for a, b in zip(first[:-1], first[1:]) if b - a > CHAIN)]))
-        good, _ = marginals(with_neighbours(measures, first) @ self.weights, self.step, chains)
+        good, _ = marginals(with_neighbours(measures, first) @ self.weights, self.step, _chains(first))
         sums = np.r_[0, np.cumsum(good * size)]
         lengths = np.r_[0, np.cumsum(size)]
         return (sums[first[1:]] - sums[first[:-1]]) / np.maximum(lengths[first[1:]] - lengths[first[:-1]], 1)
@@ -162,7 +166,7 @@ def learn_quality(docs: DataFrame, labels: DataFrame) -> QualityModel:
             for part in chunks(batch, "text"):
                 measures, size, first = line_measures(part.column("text"))
                 measures = np.column_stack([measures, size])
-                lines = [measures[a : min(b, a + SAMPLE_LINES)].tobytes() for a, b in zip(first[:-1], first[1:])]
+                lines = [measures[a:b].tobytes() for a, b in zip(first[:-1], first[1:])]
                 yield pa.RecordBatch.from_arrays([part.column("quality"), pa.array(lines, pa.binary())], ["quality", "lines"])
 
     sample = docs.select("doc_id", "text").filter("text is not null").join(F.broadcast(chosen), "doc_id").dropDuplicates(["doc_id"])
@@ -175,15 +179,15 @@ def learn_quality(docs: DataFrame, labels: DataFrame) -> QualityModel:
     good = np.array([quality == 1 for quality, _ in rows])
     first = np.cumsum([0, *map(len, lines)])
     measures, length = np.split(np.concatenate(lines), [MEASURES], axis=1)
-    features = with_neighbours(measures, first)
+    features, chains = with_neighbours(measures, first), _chains(first)
     owner = np.repeat(np.arange(len(rows)), np.diff(first))
     label = good[owner].astype(np.int64)
     for _ in range(RELABELLINGS):
-        weights, step = fit_field(features, label, first, weights, step)
-        found, _ = marginals(features @ weights, step, first)
+        weights, step = fit_field(features, label, chains, weights, step)
+        found, _ = marginals(features @ weights, step, chains)
         worst = np.minimum.reduceat(found, first[:-1])[owner]
         label = (good[owner] | ((found > 0.5) & (found > worst))).astype(np.int64)
-    model = QualityModel(*fit_field(features, label, first, weights, step), 1.0, 0.5)
+    model = QualityModel(*fit_field(features, label, chains, weights, step), 1.0, 0.5)
     share = model.good_share(measures, length[:, 0], first)
     model.centre, model.slope = _best_cut(share, good), 12.0
     return model
