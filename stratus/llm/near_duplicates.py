@@ -189,7 +189,8 @@ def _linked_texts(width: int, percent: int):
 def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
     """One row per row of `docs` (doc_id, text): doc_id, text_hash (xxhash64 of the text),
     n_shingles (distinct runs of `width` blank-separated words, A-Z lower-cased), component_id
-    (the smallest doc_id that links lead to, itself included) and kept (doc_id is that one).
+    (the smallest doc_id that links lead to, itself included), component_hash (the smallest
+    text_hash of that doc_id in the component) and kept (doc_id is component_id).
 
     Two texts are linked if 100 * intersection >= percent * union of their shingle sets. A
     text with fewer than `width` words is one shingle; a null, empty or blank text has none
@@ -219,8 +220,9 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     cells = in_blocks(texts.join(sizes, "component"), "component", F.col("blocks")).groupBy("cell").agg(F.collect_list(F.struct("set_id", "text")).alias("members")).select("members")
     linked = connected_components(cells.mapInArrow(_linked_texts(width, percent), "a binary, b binary"))
 
-    least = filled.groupBy("set_id").agg(F.min("doc_id").alias("least")).join(linked.withColumnRenamed("node", "set_id"), "set_id", "left").withColumn("component", F.coalesce("component", "set_id"))
-    components = least.groupBy("component").agg(F.min("least").alias("component_id"))
-    ids = least.join(components, "component").select("set_id", "component_id")
-    result = filled.join(ids, "set_id").unionByName(rows.filter("n_shingles = 0").withColumn("component_id", F.col("doc_id")))
-    return result.select("doc_id", "text_hash", "n_shingles", "component_id", F.coalesce(F.col("doc_id") == F.col("component_id"), F.col("component_id").isNull()).alias("kept"))
+    row = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "text_hash")
+    least = filled.groupBy("set_id").agg(F.min(row).alias("least")).join(linked.withColumnRenamed("node", "set_id"), "set_id", "left").withColumn("component", F.coalesce("component", "set_id"))
+    components = least.groupBy("component").agg(F.min("least").alias("first"))
+    ids = least.join(components, "component").select("set_id", F.col("first.doc_id").alias("component_id"), F.col("first.text_hash").alias("component_hash"))
+    result = filled.join(ids, "set_id").unionByName(rows.filter("n_shingles = 0").withColumn("component_id", F.col("doc_id")).withColumn("component_hash", F.col("text_hash")))
+    return result.select("doc_id", "text_hash", "n_shingles", "component_id", "component_hash", F.coalesce(F.col("doc_id") == F.col("component_id"), F.col("component_id").isNull()).alias("kept"))

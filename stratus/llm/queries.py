@@ -48,7 +48,7 @@ def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def near_duplicate_components(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Components of documents that share 80 % of their four-word shingles."""
-    return near_duplicates(read_table(spark, tables_dir, "documents"), width=4).drop("text_hash")
+    return near_duplicates(read_table(spark, tables_dir, "documents"), width=4).drop("text_hash", "component_hash")
 
 
 def balanced_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
