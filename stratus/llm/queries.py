@@ -10,14 +10,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stratus.jobs.common import read_table
+from stratus.llm.alignment import aligned_tokens, link_support, token_pairs
+from stratus.llm.byte_pairs import token_bytes, token_ids
 from stratus.llm.decontamination import benchmark_leaks
 from stratus.llm.exact_search import largest_products
+from stratus.llm.importance import draw
 from stratus.llm.language import language, learn_languages
 from stratus.llm.near_duplicates import near_duplicates
 from stratus.llm.packing import pack
 from stratus.llm.page_text import page_text
 from stratus.llm.quality import learn_quality, quality_score
 from stratus.llm.sharding import shard
+from stratus.llm.storage import stored
 from stratus.llm.token_counts import token_counts
 from stratus.llm.url_rules import BLOCKED_HOST_WORDS, host_word_rule, judge_urls, path_rule
 from stratus.plans.warehouse import fresh_dir
@@ -91,3 +95,30 @@ def nearest_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
     finite = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
     steps = F.transform("embedding", lambda x: F.floor(x.cast("double") * 256))
     return largest_products(rows.filter(finite).select("vec_id", steps.alias("vector")), "vec_id % 50 = 0", 5)
+
+
+def benchmark_like_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A draw of 5 % of the documents that favours those worded like the benchmark."""
+    drawn = draw(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark"))
+    return drawn.select("doc_id", "n_features", "weight", "score", "rank")
+
+
+def document_token_alignment(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How the tokens of two vocabularies meet in every document, and how well its links agree
+    with those of the whole corpus."""
+    files = tokenizer_file(), tokenizer_file("piece_bpe_32k.model")
+    aligned = aligned_tokens(read_table(spark, tables_dir, "documents"), *files)
+    digest = F.when(F.col("n_a") > 0, F.sha2("groups", 256)).otherwise("").alias("groups_sha256")
+    aligned = stored(aligned.select("doc_id", "n_a", "n_b", F.size("links").cast("long").alias("n_links"), "links", digest), "alignment")
+    support = link_support(F.col("links"), token_pairs(aligned, *files))
+    found = aligned.select("*", support.alias("_s"))
+    return found.select("doc_id", "n_a", "n_b", F.col("n_links").alias("n_groups"), "n_links", "_s.n_best", "_s.count_sum", "groups_sha256")
+
+
+def document_token_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Digests of every document's token ids and of the text that they decode to."""
+    ranks = tokenizer_file("byte_bpe_multi_50k.tiktoken")
+    encoded = read_table(spark, tables_dir, "documents").select("doc_id", token_ids(F.col("text"), ranks).alias("ids"))
+    decoded = encoded.select("*", token_bytes(F.col("ids"), ranks).alias("decoded"))
+    ids = F.concat_ws(",", F.col("ids").cast("array<string>"))
+    return decoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), F.sha2(ids, 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))

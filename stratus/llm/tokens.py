@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import hashlib
 import json
+import re
 from functools import lru_cache
 
 import numpy as np
@@ -18,7 +19,10 @@ from stratus.llm.words import text_bytes, word_hashes
 #: The split of byte-level BPE vocabularies before merging.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Distinct pieces that a worker keeps; beyond that it starts anew.
-KEPT_PIECES = 1 << 19
+KEPT_PIECES = 1 << 18
+#: White space from which a run counts as very long.
+LONG_RUN = 100_000
+LONG_BLANK = re.compile(r"\s{%d}" % LONG_RUN)
 
 _AS_IS = np.arange(256, dtype=np.uint8)
 # A space is a safe cut if the characters around it are surely not white space: printable
@@ -40,7 +44,8 @@ class TextEncoder:
 
     vocabulary_size: int
 
-    def __init__(self, path: str):
+    def __init__(self, path: str, plain: bool = False):
+        """`plain` takes the strings of special tokens in a text as ordinary text."""
         if path.endswith(".model"):
             import sentencepiece
 
@@ -53,6 +58,7 @@ class TextEncoder:
             tokenizer = Tokenizer.from_file(path)
             tokenizer.no_padding()
             tokenizer.no_truncation()
+            tokenizer.encode_special_tokens = plain
             self.vocabulary_size = tokenizer.get_vocab_size()
             self._encode = lambda texts: [tokenizer.encode(t, add_special_tokens=False).ids for t in texts]
 
@@ -63,25 +69,20 @@ class TextEncoder:
         return np.array([i for x in ids for i in x], np.uint32), np.cumsum([0, *map(len, ids)])
 
 
-class PieceEncoder(TextEncoder):
-    """The same ids for byte-level BPE files, with each distinct piece encoded once."""
+class PieceCache(TextEncoder):
+    """Encodes each distinct piece of many texts once. Subclasses encode lists of pieces."""
 
-    def __init__(self, vocabulary: dict[bytes, int], special: dict[str, int]):
-        import tiktoken
-
-        self.vocabulary = vocabulary
-        self._bpe = tiktoken.Encoding("pieces", pat_str=SPLIT, mergeable_ranks=vocabulary, special_tokens=special)
-        self.vocabulary_size = max([*vocabulary.values(), *special.values()]) + 1
-        self._length = np.zeros(self.vocabulary_size, np.int64)
-        for token, i in [*vocabulary.items(), *((s.encode(), i) for s, i in special.items())]:
-            self._length[i] = len(token)
+    def __init__(self):
         self._forget()
 
     def _forget(self) -> None:
         self._known, self._at, self._n, self._ids = np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.uint32)
 
-    def _tokens(self, text: bytes) -> np.ndarray:
-        return np.asarray(self._bpe.encode_to_numpy(text.decode("utf-8", "replace"), allowed_special="all"), np.uint32)
+    def encode_pieces(self, pieces: list[bytes], alone: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """(ids, at, n): ids of all pieces, in any order, and where those of each piece begin
+        and how many they are. Pieces that are not `alone` begin with a space and a visible
+        character and end with one, so they may be joined."""
+        raise NotImplementedError
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         data, offsets = text_bytes(texts)
@@ -121,20 +122,46 @@ class PieceEncoder(TextEncoder):
 
     def _learn(self, data: np.ndarray, pieces: np.ndarray, start: np.ndarray, end: np.ndarray, alone: np.ndarray) -> None:
         raw = data.tobytes()
+        ids, at, n = self.encode_pieces([raw[i:j] for i, j in zip(start, end)], alone)
+        at = at + len(self._ids)
+        self._ids = np.concatenate([self._ids, ids])
+        order = np.argsort(np.concatenate([self._known, pieces]), kind="stable")
+        self._known, self._at, self._n = (np.concatenate(x)[order] for x in ((self._known, pieces), (self._at, at), (self._n, n)))
+
+
+class PieceEncoder(PieceCache):
+    """The ids of a byte-level BPE file, by the `tiktoken` library."""
+
+    def __init__(self, vocabulary: dict[bytes, int], special: dict[str, int], path: str):
+        import tiktoken
+
+        super().__init__()
+        self.vocabulary, self._path = vocabulary, path
+        self._bpe = tiktoken.Encoding("pieces", pat_str=SPLIT, mergeable_ranks=vocabulary, special_tokens=special)
+        self.vocabulary_size = max([*vocabulary.values(), *special.values()]) + 1
+        self._length = np.zeros(self.vocabulary_size, np.int64)
+        for token, i in [*vocabulary.items(), *((s.encode(), i) for s, i in special.items())]:
+            self._length[i] = len(token)
+
+    def _tokens(self, piece: bytes) -> np.ndarray:
+        text = piece.decode("utf-8", "replace")
+        # The split of `tiktoken` has no room for very long runs of white space.
+        if len(text) > LONG_RUN and LONG_BLANK.search(text):
+            return TextEncoder(self._path, plain=not self._bpe.special_tokens_set).encode(pa.array([text]))[0]
+        return np.asarray(self._bpe.encode_to_numpy(text, allowed_special="all"), np.uint32)
+
+    def encode_pieces(self, pieces: list[bytes], alone: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         inner = np.flatnonzero(~alone)
-        joined = self._tokens(b"".join([raw[i:j] for i, j in zip(start[inner], end[inner])])) if len(inner) else np.zeros(0, np.uint32)
-        bounds = np.searchsorted(np.cumsum(self._length[joined]), np.cumsum(end[inner] - start[inner])) + 1
+        joined = self._tokens(b"".join([pieces[i] for i in inner])) if len(inner) else np.zeros(0, np.uint32)
+        bounds = np.searchsorted(np.cumsum(self._length[joined]), np.cumsum([len(pieces[i]) for i in inner])) + 1
         n = np.zeros(len(pieces), np.int64)
         n[inner] = np.diff(np.r_[0, bounds]) if len(inner) else 0
-        single = [self._tokens(raw[start[i] : end[i]]) for i in np.flatnonzero(alone)]
+        single = [self._tokens(pieces[i]) for i in np.flatnonzero(alone)]
         n[alone] = [len(x) for x in single]
         at = np.zeros(len(pieces), np.int64)
         at[inner] = np.r_[0, np.cumsum(n[inner])][:-1]
         at[alone] = len(joined) + np.r_[0, np.cumsum(n[alone])][:-1]
-        at += len(self._ids)
-        self._ids = np.concatenate([self._ids, joined, *single])
-        order = np.argsort(np.concatenate([self._known, pieces]), kind="stable")
-        self._known, self._at, self._n = (np.concatenate(x)[order] for x in ((self._known, pieces), (self._at, at), (self._n, n)))
+        return np.concatenate([joined, *single]), at, n
 
 
 @lru_cache(maxsize=2)
@@ -154,5 +181,5 @@ def encoder(path: str) -> TextEncoder:
             if merges == sorted(merges):
                 shown = [b for b in range(256) if 0x21 <= b < 0x7F or 0xA1 <= b < 0xAD or 0xAE <= b]
                 byte = {chr(b): b for b in shown} | {chr(256 + i): b for i, b in enumerate(b for b in range(256) if b not in shown)}
-                return PieceEncoder({bytes(byte[c] for c in t): i for t, i in vocabulary.items()}, special)
+                return PieceEncoder({bytes(byte[c] for c in t): i for t, i in vocabulary.items()}, special, path)
     return TextEncoder(path)
