@@ -16,7 +16,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import lru_cache, reduce
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -26,7 +26,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stratus.llm.storage import stored
-from stratus.llm.tokens import PieceCache, PieceEncoder, encoder
+from stratus.llm.tokens import PieceCache, PieceEncoder, byte_vocabulary
 from stratus.llm.words import chunks, text_bytes
 
 #: Texts of more bytes than this are aligned in ranges of about RANGE characters. A range's
@@ -74,10 +74,10 @@ class PieceModel(PieceCache):
 
 @dataclass
 class Fragment:
-    """What is known of a stretch of text: tokens of both tokenizers before (`head`) and after
-    (`tail`) its closed groups. If no tokens end together, all are in the tail and `open` is true."""
+    """What is known of a stretch of text: the tokens of both tokenizers up to the first common
+    end (`head`), the closed groups after it as text, the links of all common ends, and the
+    tokens after the last one (`tail`). Without a common end, all tokens are in the tail."""
 
-    open: bool
     head_a: np.ndarray
     head_b: np.ndarray
     groups: str
@@ -87,35 +87,39 @@ class Fragment:
     n_a: int
     n_b: int
 
+    def __add__(self, other: Fragment) -> Fragment:
+        """The fragment of this stretch and the one that follows it."""
+        closed = len(other.links) > 0
+        a, b = (np.concatenate(x) for x in ((self.tail_a, other.head_a if closed else other.tail_a), (self.tail_b, other.head_b if closed else other.tail_b)))
+        links, n_a, n_b = np.concatenate([self.links, other.links]), self.n_a + other.n_a, self.n_b + other.n_b
+        if not closed:
+            return Fragment(self.head_a, self.head_b, self.groups, links, a, b, n_a, n_b)
+        if not len(self.links):
+            return Fragment(a, b, other.groups, links, other.tail_a, other.tail_b, n_a, n_b)
+        between = f"{','.join(map(str, a))}|{','.join(map(str, b))};"
+        return Fragment(self.head_a, self.head_b, self.groups + between + other.groups, links, other.tail_a, other.tail_b, n_a, n_b)
 
-FRAGMENT = "struct<open: boolean, head_a: array<int>, head_b: array<int>, groups: string, links: array<int>, tail_a: array<int>, tail_b: array<int>, n_a: long, n_b: long>"
+
+FRAGMENT = "struct<head_a: array<int>, head_b: array<int>, groups: string, links: array<long>, tail_a: array<int>, tail_b: array<int>, n_a: long, n_b: long>"
 
 
 class Alignment:
-    """The two vocabularies. A link is known by its place in `pairs` (id of A, id of B): all
-    pairs of tokens of which one ends with the other's bytes, since others never end together.
-    Their number is bounded by the lengths of all tokens."""
+    """The vocabularies of a byte-level BPE file and a sentencepiece model."""
 
     def __init__(self, a: str, b: str):
-        plain = encoder(a)
-        if not isinstance(plain, PieceEncoder) or not b.endswith(".model"):
+        found = byte_vocabulary(a)
+        if not found or not b.endswith(".model"):
             raise ValueError("needs a byte-level BPE file and a sentencepiece model")
-        self.a, self.b = PieceEncoder(plain.vocabulary, {}, a), PieceModel(b)
-        tokens = [b""] * plain.vocabulary_size
-        for token, i in plain.vocabulary.items():
+        vocabulary, _ = found
+        self.a, self.b = PieceEncoder(vocabulary, {}, a), PieceModel(b)
+        tokens = [b""] * self.a.vocabulary_size
+        for token, i in vocabulary.items():
             tokens[i] = token
         self._bytes = ByteTable(tokens), ByteTable(self.b.tokens)
         self._digits = ByteTable([b"%d," % i for i in range(max(len(tokens), len(self.b.tokens)))])
-        same: dict[bytes, list[int]] = {}
-        for i, token in enumerate(self.b.tokens):
-            same.setdefault(token, []).append(i)
-        pairs = {(i, j) for i, token in enumerate(tokens) for k in range(len(token)) for j in same.get(token[k:], ())}
-        pairs |= {(plain.vocabulary[token[k:]], j) for j, token in enumerate(self.b.tokens) for k in range(len(token)) if token[k:] in plain.vocabulary}
-        self.pairs = np.array(sorted(pairs), np.int64)
-        self._codes = self.pairs @ [1 << 32, 1]
 
     def link(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
-        return np.searchsorted(self._codes, (a.astype(np.int64) << 32) + b).astype(np.int32)
+        return (a.astype(np.int64) << 32) + b
 
     def tokens(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
         """(a, first_a, b, first_b): the ids of both tokenizers for a space and each text, and
@@ -187,27 +191,12 @@ class Alignment:
         last_a, last_b = self.common_ends(a, b, *before) if len(a) and len(b) else (np.zeros(len(a), bool), np.zeros(len(b), bool))
         none = np.zeros(0, np.int64)
         if not last_a.any():
-            return Fragment(True, none, none, "", none, a, b, len(a), len(b))
+            return Fragment(none, none, "", none, a, b, len(a), len(b))
         start_a, start_b = last_a.argmax() + 1, last_b.argmax() + 1
         end_a, end_b = len(a) - last_a[::-1].argmax(), len(b) - last_b[::-1].argmax()
-        inner = [x[i:j] for x, i, j in ((a, start_a, end_a), (last_a, start_a, end_a), (b, start_b, end_b), (last_b, start_b, end_b))]
+        inner = a[start_a:end_a], last_a[start_a:end_a], b[start_b:end_b], last_b[start_b:end_b]
         groups = self.spell(*inner)[0].tobytes().decode("ascii") if len(inner[0]) else ""
-        return Fragment(False, a[:start_a], b[:start_b], groups, self.link(inner[0][inner[1]], inner[2][inner[3]]), a[end_a:], b[end_b:], len(a), len(b))
-
-    def join(self, x: Fragment, y: Fragment) -> Fragment:
-        """The fragment of two stretches that follow each other."""
-        n_a, n_b = x.n_a + y.n_a, x.n_b + y.n_b
-        between = np.concatenate([x.tail_a, y.tail_a if y.open else y.head_a]), np.concatenate([x.tail_b, y.tail_b if y.open else y.head_b])
-        if y.open:
-            return Fragment(x.open, x.head_a, x.head_b, x.groups, x.links, *between, n_a, n_b)
-        if x.open:
-            return Fragment(False, *between, y.groups, y.links, y.tail_a, y.tail_b, n_a, n_b)
-        groups, links = self.close(*between)
-        return Fragment(False, x.head_a, x.head_b, x.groups + groups + y.groups, np.concatenate([x.links, links, y.links]), y.tail_a, y.tail_b, n_a, n_b)
-
-    def close(self, a: np.ndarray, b: np.ndarray) -> tuple[str, np.ndarray]:
-        """One group of the tokens of both sides, as text, and its link."""
-        return f"{','.join(map(str, a))}|{','.join(map(str, b))};", self.link(a[-1:], b[-1:])
+        return Fragment(a[:start_a], b[:start_b], groups, self.link(a[last_a], b[last_b]), a[end_a:], b[end_b:], len(a), len(b))
 
 
 @lru_cache(maxsize=1)
@@ -251,20 +240,9 @@ def _align_long(docs: DataFrame, a: str, b: str) -> DataFrame:
 
     def joined(rows: pd.DataFrame) -> pd.DataFrame:
         found = [None if f is None else Fragment(**f) for f in rows.sort_values("no")["fragment"]]
-        whole = None if None in found else vars(reduce(alignment(a, b).join, found))
+        whole = None if None in found else vars(sum(found[1:], found[0]))
         return rows[["_row", "no"]].iloc[:1].assign(no=rows["no"].min() // FAN, fragment=[whole])
 
-    def finish(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            out = []
-            for row, f in zip(batch["_row"], batch["fragment"]):
-                if f is None:
-                    out.append((row, 0, 0, "", []))
-                    continue
-                groups, links = alignment(a, b).close(f["head_a"], f["head_b"])
-                out.append((row, f["n_a"], f["n_b"], (groups + f["groups"])[:-1], np.r_[links, f["links"]].astype(np.int32)))
-            yield pd.DataFrame(out, columns=["_row", *COLUMNS[1:]])
-
     columns = f"_row long, doc_id {docs.schema['doc_id'].dataType.simpleString()}, no long, window string, skip long, keep long"
     windows = stored(docs.withColumn("_row", F.monotonically_increasing_id()).mapInArrow(cut, columns), "ranges")
     schema = f"_row long, no long, fragment {FRAGMENT}"
@@ -273,63 +251,64 @@ def _align_long(docs: DataFrame, a: str, b: str) -> DataFrame:
     while last:
         fragments = fragments.groupBy("_row", F.floor(F.col("no") / FAN).alias("_step")).applyInPandas(joined, schema)
         last //= FAN
-    whole = fragments.mapInPandas(finish, "_row long, n_a long, n_b long, groups string, links array<int>")
+    part = {name: F.col(f"fragment.{name}") for name in Fragment.__annotations__}
+    spelled = [F.concat_ws(",", part[side].cast("array<string>")) for side in ("head_a", "head_b")]
+    text = F.concat(spelled[0], F.lit("|"), spelled[1], F.lit(";"), part["groups"])
+    found = F.col("fragment").isNotNull()
+    whole = fragments.select(
+        "_row",
+        *(F.when(found, part[n]).otherwise(0).alias(n) for n in ("n_a", "n_b")),
+        F.when(found, F.substring(text, F.lit(1), F.length(text) - 1)).otherwise("").alias("groups"),
+        F.when(found, part["links"]).otherwise(F.array().cast("array<long>")).alias("links"),
+    )
     return windows.filter("no = 0").select("_row", "doc_id").join(whole, "_row").select(*COLUMNS)
 
 
 def aligned_tokens(docs: DataFrame, a: str, b: str) -> DataFrame:
     """One row per row of `docs` (doc_id, text): doc_id, the number of tokens of each tokenizer
-    (n_a, n_b), groups (ids of both in text order, `a1,a2|b1;a3|b2,b3`) and links (see
-    `token_pairs`), one for each group.
+    (n_a, n_b), groups (ids of both in text order, `a1,a2|b1;a3|b2,b3`) and links, one for each
+    group: the ids of the two tokens that end it, as in `token_pairs`.
 
     `a` is the path of a byte-level BPE file (.json), which encodes a space and the text, `b` that
     of a sentencepiece model that adds the space itself. No special tokens are added, and their
     strings are ordinary text. A text that is null or empty, or that the tokens of either don't
     give back, has no tokens and no groups."""
     size = F.coalesce(F.octet_length("text"), F.lit(0))
-    schema = f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, n_a long, n_b long, groups string, links array<int>"
+    schema = f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, n_a long, n_b long, groups string, links array<long>"
 
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in chunks(batch, "text", 1 << 20):
+            for part in chunks(batch, "text", 1 << 19):
                 yield alignment(a, b).texts(part)
 
     docs = docs.select("doc_id", "text")
     return docs.filter(size <= LONG_TEXT).mapInArrow(align, schema).unionByName(_align_long(docs.filter(size > LONG_TEXT), a, b))
 
 
-def token_pairs(aligned: DataFrame, a: str, b: str) -> DataFrame:
-    """How often each pair of tokens is linked: link, a_id, b_id and n."""
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(0, np.int64)
-        for batch in batches:
-            some = np.bincount(batch.column("links").flatten(), minlength=len(total))
-            some[: len(total)] += total
-            total = some
-        link = np.flatnonzero(total)
-        pairs = alignment(a, b).pairs[link].T.copy() if len(link) else np.zeros((2, 0), np.int64)
-        yield pa.RecordBatch.from_arrays([*map(pa.array, (link, *pairs, total[link]))], ["link", "a_id", "b_id", "n"])
+def token_pairs(aligned: DataFrame) -> DataFrame:
+    """How often each pair of tokens is linked: link (a_id * 2**32 + b_id), a_id, b_id and n.
 
-    counts = aligned.select("links").mapInArrow(count, "link long, a_id long, b_id long, n long")
-    return counts.groupBy("link", "a_id", "b_id").agg(F.sum("n").alias("n"))
+    Of two tokens that end together, one ends with all bytes of the other. So the number of
+    pairs is bounded by the lengths of all tokens of both vocabularies, whatever the corpus."""
+    counts = aligned.select(F.explode("links").alias("link")).groupBy("link").agg(F.count("*").alias("n"))
+    return counts.select("link", F.shiftright("link", 32).alias("a_id"), F.col("link").bitwiseAND((1 << 32) - 1).alias("b_id"), "n")
 
 
 def link_support(links: Column, pairs: DataFrame) -> Column:
     """A struct of n_best, the links whose pair is the most frequent one of its token of B, and
     count_sum, the sum of the frequencies of all links' pairs.
 
-    `pairs` are those of `token_pairs`; the two vocabularies bound their number."""
-    rows = pairs.toPandas()
-    count, best = (np.zeros(int(rows["link"].max() if len(rows) else 0) + 1, np.int64) for _ in range(2))
-    count[rows["link"]] = rows["n"]
-    best[rows["link"]] = rows["n"] == rows.groupby("b_id")["n"].transform("max")
-    shared = pairs.sparkSession.sparkContext.broadcast((best, count))
+    `pairs` are those of `token_pairs`, few enough to be sent to every worker."""
+    rows = pairs.toPandas().sort_values("link")
+    best = rows["n"] == rows.groupby("b_id")["n"].transform("max")
+    known = [rows["link"].to_numpy(np.int64), best.to_numpy(np.int64), rows["n"].to_numpy(np.int64)]
+    shared = pairs.sparkSession.sparkContext.broadcast(known)
 
     @F.arrow_udf("n_best long, count_sum long")
     def support(lists: pa.Array) -> pa.Array:
         ends = np.r_[0, np.cumsum(pa.compute.list_value_length(lists).to_numpy())]
-        found = lists.flatten().to_numpy()
-        return pa.StructArray.from_arrays([pa.array(np.diff(np.r_[0, np.cumsum(x[found])][ends])) for x in shared.value], ["n_best", "count_sum"])
+        links, *sums = shared.value
+        found = np.searchsorted(links, lists.flatten().to_numpy())
+        return pa.StructArray.from_arrays([pa.array(np.diff(np.r_[0, np.cumsum(x[found])][ends])) for x in sums], ["n_best", "count_sum"])
 
     return support(links)

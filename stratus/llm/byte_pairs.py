@@ -20,6 +20,12 @@ from stratus.llm.tokens import SPLIT, PieceCache
 from stratus.llm.words import chunks
 
 
+# Signs after a letter begin a pre-token.
+_LETTER, _SIGN = np.zeros((2, 256), bool)
+_LETTER[[b for b in range(128) if chr(b).isalpha()]] = True
+_SIGN[[b for b in range(0x21, 0x7F) if not chr(b).isalnum()]] = True
+
+
 class RankQueue:
     """Positions waiting under their merge rank.
 
@@ -34,9 +40,9 @@ class RankQueue:
 
     def push(self, ranks: np.ndarray, positions: np.ndarray) -> None:
         """Add positions, each under its own rank."""
-        order = np.argsort(ranks, kind="stable")
+        order = ranks.argsort()
         ranks, positions = ranks[order], positions[order]
-        first = [0, *(np.flatnonzero(ranks[1:] != ranks[:-1]) + 1).tolist()] if len(ranks) else []
+        first = [0, *((ranks[1:] != ranks[:-1]).nonzero()[0] + 1).tolist()] if len(ranks) else []
         for rank, start, end in zip(ranks[first].tolist(), first, [*first[1:], len(ranks)]):
             bucket = self._buckets.get(rank)
             if bucket is not None:
@@ -83,15 +89,15 @@ class BytePairs(PieceCache):
         # Every way to make a token of two others. The end of a pre-token has an id beyond all.
         self._base = self.vocabulary_size + 1
         pairs = {ranks[t[:i]] * self._base + ranks[t[i:]]: rank for t, rank in ranks.items() for i in range(1, len(t)) if t[:i] in ranks and t[i:] in ranks}
-        self._pairs = np.sort(np.fromiter(pairs, np.int64))
-        self._merged = np.array([pairs[p] for p in self._pairs.tolist()] + [-1], np.int32)
+        pairs[self._base**2] = -1
+        self._pairs = np.array(sorted(pairs), np.int64)
+        self._merged = np.array([pairs[p] for p in self._pairs.tolist()], np.int32)
 
     def _rank(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """The rank of each pair of ids, or -1."""
         pair = left.astype(np.int64) * self._base + right
-        place = np.searchsorted(self._pairs, pair)
-        place[self._pairs[np.minimum(place, len(self._pairs) - 1)] != pair] = len(self._pairs)
-        return self._merged[place]
+        place = self._pairs.searchsorted(pair)
+        return np.where(self._pairs[place] == pair, self._merged[place], -1)
 
     def merge(self, data: np.ndarray, first: np.ndarray, one_by_one: bool = False) -> tuple[np.ndarray, np.ndarray]:
         """(ids, at): the ids of pre-tokens and for each the number of ids before it (one entry
@@ -122,22 +128,28 @@ class BytePairs(PieceCache):
             follows = at[1:] == after[at[:-1]]
             if follows.any():  # of pairs that overlap, every second one merges
                 place = np.arange(len(at))
-                start = np.maximum.accumulate(np.where(np.r_[False, follows], 0, place))
+                start = np.maximum.accumulate(np.where(np.append(False, follows), 0, place))
                 at = at[(place - start) % 2 == 0]
             joined = after[at]
             end = after[joined]
-            # Where merged pairs adjoin, the left one meets the first part of the right one at first.
-            meets = at[1:][at[1:] == end[:-1]]
-            between = self._rank(np.full(len(meets), rank), token[meets]) if len(meets) else meets
-            again.append(meets[(between >= 0) & (between < rank)])
-            after[at], before[end], before[n], token[at], waiting[joined], alive[joined] = end, at, n, rank, -1, False
             left = before[at]
-            left = left[(left != n) & np.r_[True, at[1:] != end[:-1]][: len(at)]]
-            changed = np.concatenate([left, at])
+            adjoin = at[1:] == end[:-1]
+            if adjoin.any():
+                # The left one of two merged pairs meets the first part of the right one at first.
+                meets = at[1:][adjoin]
+                between = self._rank(np.full(len(meets), rank), token[meets])
+                again.append(meets[(between >= 0) & (between < rank)])
+                left[1:][adjoin] = n
+            after[at], before[end], before[n], token[at], waiting[joined], alive[joined] = end, at, n, rank, -1, False
+            changed = np.concatenate([left[left != n], at])
             new = self._rank(token[changed], token[after[changed]])
             waiting[changed] = new
-            again.append(changed[(new >= 0) & (new < rank)])
-            queue.push(new[new >= 0], changed[new >= 0])
+            some = new >= 0
+            new, changed = new[some], changed[some]
+            lower = new < rank
+            if lower.any():
+                again.append(changed[lower])
+            queue.push(new, changed)
         ids, at = token[:n][alive], np.r_[0, np.cumsum(alive)][first]
         again = np.unique(np.searchsorted(first, np.concatenate(again), "right") - 1)
         if len(again) and not one_by_one:
@@ -147,25 +159,28 @@ class BytePairs(PieceCache):
             ids, at = np.concatenate(parts), np.cumsum([0, *map(len, parts)])
         return ids, at
 
+    def cuts(self, data: np.ndarray) -> np.ndarray:
+        return np.flatnonzero(_LETTER[data[:-1]] & _SIGN[data[1:]]) + 1
+
+    def _pre_tokens(self, piece: bytes) -> list[bytes]:
+        text = piece.decode("utf-8", "replace")
+        if text[1:].isalpha() and (text[0] == " " or text[0].isalpha()):
+            return [piece]
+        return [t.encode() for t, _ in self._split.pre_tokenize_str(text)]
+
     def encode_pieces(self, pieces: list[bytes], alone: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        order = np.argsort(alone, kind="stable")
-        inner = len(pieces) - int(alone.sum())
-        texts = [b"".join([pieces[i] for i in order[:inner]]), *(pieces[i] for i in order[inner:])]
-        parts = [t.encode() for text in texts for t, _ in self._split.pre_tokenize_str(text.decode("utf-8", "replace"))]
-        length = np.fromiter(map(len, parts), np.int64, len(parts))
+        found = [self._pre_tokens(p) for p in pieces]
+        parts = [p for some in found for p in some]
         # A pre-token that is a token as a whole needs no merges.
         whole = np.fromiter((self.ranks.get(p, -1) for p in parts), np.int64, len(parts))
-        rest = np.flatnonzero(whole < 0)
-        merged, at = self.merge(np.frombuffer(b"".join([parts[i] for i in rest]), np.uint8), np.r_[0, np.cumsum(length[rest])])
+        rest = [parts[i] for i in np.flatnonzero(whole < 0)]
+        merged, at = self.merge(np.frombuffer(b"".join(rest), np.uint8), np.cumsum([0, *map(len, rest)]))
         n = np.ones(len(parts), np.int64)
-        n[rest] = np.diff(at)
+        n[whole < 0] = np.diff(at)
         ids = np.repeat(whole, n)
         ids[ids < 0] = merged
-        ends = np.cumsum([len(pieces[i]) for i in order])
-        bounds = np.r_[0, np.cumsum(n)][np.r_[0, np.searchsorted(np.cumsum(length), ends) + 1]]
-        first, counts = np.zeros(len(pieces), np.int64), np.zeros(len(pieces), np.int64)
-        first[order], counts[order] = bounds[:-1], np.diff(bounds)
-        return ids.astype(np.uint32), first, counts
+        first = np.r_[0, np.cumsum(n)][np.cumsum([0, *map(len, found)])]
+        return ids.astype(np.uint32), first[:-1], np.diff(first)
 
     def decode(self, ids: list[int]) -> bytes:
         """The bytes that ids stand for. They need not be valid UTF-8."""

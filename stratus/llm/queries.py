@@ -110,7 +110,7 @@ def document_token_alignment(spark: SparkSession, tables_dir: str) -> DataFrame:
     aligned = aligned_tokens(read_table(spark, tables_dir, "documents"), *files)
     digest = F.when(F.col("n_a") > 0, F.sha2("groups", 256)).otherwise("").alias("groups_sha256")
     aligned = stored(aligned.select("doc_id", "n_a", "n_b", F.size("links").cast("long").alias("n_links"), "links", digest), "alignment")
-    support = link_support(F.col("links"), token_pairs(aligned, *files))
+    support = link_support(F.col("links"), token_pairs(aligned))
     found = aligned.select("*", support.alias("_s"))
     return found.select("doc_id", "n_a", "n_b", F.col("n_links").alias("n_groups"), "n_links", "_s.n_best", "_s.count_sum", "groups_sha256")
 

@@ -18,7 +18,7 @@ from stratus.llm.words import text_bytes, word_hashes
 
 #: The split of byte-level BPE vocabularies before merging.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-#: Distinct pieces that a worker keeps; beyond that it starts anew.
+#: Distinct pieces that a worker keeps; beyond that it drops those it hasn't met lately.
 KEPT_PIECES = 1 << 18
 #: White space from which a run counts as very long.
 LONG_RUN = 100_000
@@ -77,6 +77,18 @@ class PieceCache(TextEncoder):
 
     def _forget(self) -> None:
         self._known, self._at, self._n, self._ids = np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.uint32)
+        self._turn, self._met = 0, np.zeros(0, np.int32)
+
+    def _forget_old(self) -> None:
+        """Drop at least half of all pieces, those met longest ago."""
+        keep = self._met > np.partition(self._met, len(self._met) // 2)[len(self._met) // 2] if len(self._met) else slice(0)
+        self._known, self._met, at, self._n = self._known[keep], self._met[keep], self._at[keep], self._n[keep]
+        self._at = np.cumsum(self._n) - self._n
+        self._ids = self._ids[np.repeat(at - self._at, self._n) + np.arange(self._n.sum())]
+
+    def cuts(self, data: np.ndarray) -> np.ndarray:
+        """Where else than before spaces a new piece may begin. Such pieces are never joined."""
+        return np.zeros(0, np.int64)
 
     def encode_pieces(self, pieces: list[bytes], alone: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """(ids, at, n): ids of all pieces, in any order, and where those of each piece begin
@@ -92,7 +104,7 @@ class PieceCache(TextEncoder):
         space = np.flatnonzero(data[1:-1] == 0x20) + 1
         before, after = data[space - 1], data[space + 1]
         space = space[(_ASCII[before] | ((before >= 0x80) & _LEAD[data[space - 2]])) & (_ASCII[after] | _LEAD[after])]
-        edges = np.sort(np.concatenate([space, offsets]))
+        edges = np.sort(np.concatenate([space, self.cuts(data), offsets]))
         edges = edges[np.r_[True, edges[1:] != edges[:-1]]]
         start, end = edges[:-1], edges[1:]
         # A text's first and last piece may touch white space or nothing; they stand alone.
@@ -106,15 +118,15 @@ class PieceCache(TextEncoder):
         pieces = hashes[index]
         place = np.empty(len(order), np.int64)
         place[order] = np.cumsum(distinct) - 1
-        known = np.searchsorted(self._known, pieces)
-        known[known == len(self._known)] = 0
-        new = self._known[known] != pieces if len(self._known) else np.ones(len(pieces), bool)
+        new = ~np.isin(pieces, self._known, assume_unique=True)
+        if len(self._known) + new.sum() > KEPT_PIECES:
+            self._forget_old()
+            new = ~np.isin(pieces, self._known, assume_unique=True)
         if new.any():
-            if len(self._known) + new.sum() > KEPT_PIECES:
-                self._forget()
-                new[:] = True
             self._learn(data, pieces[new], start[index[new]], end[index[new]], alone[index[new]])
-            known = np.searchsorted(self._known, pieces)
+        known = np.searchsorted(self._known, pieces)
+        self._turn += 1
+        self._met[known] = self._turn
         at, n = self._at[known][place], self._n[known][place]
         first = np.r_[0, np.cumsum(n)]
         ids = self._ids[np.repeat(at - first[:-1], n) + np.arange(first[-1])]
@@ -126,7 +138,8 @@ class PieceCache(TextEncoder):
         at = at + len(self._ids)
         self._ids = np.concatenate([self._ids, ids])
         order = np.argsort(np.concatenate([self._known, pieces]), kind="stable")
-        self._known, self._at, self._n = (np.concatenate(x)[order] for x in ((self._known, pieces), (self._at, at), (self._n, n)))
+        met = np.full(len(pieces), self._turn, np.int32)
+        self._known, self._at, self._n, self._met = (np.concatenate(x)[order] for x in ((self._known, pieces), (self._at, at), (self._n, n), (self._met, met)))
 
 
 class PieceEncoder(PieceCache):
@@ -164,22 +177,30 @@ class PieceEncoder(PieceCache):
         return np.concatenate([joined, *single]), at, n
 
 
+def byte_vocabulary(path: str) -> tuple[dict[bytes, int], dict[str, int]] | None:
+    """(tokens, special tokens) of a byte-level BPE file whose merges are numbered in their
+    order and which adds no other step; None for other tokenizers."""
+    if not path.endswith(".json"):
+        return None
+    with open(path, encoding="utf-8") as f:
+        spec = json.load(f)
+    model, before = spec["model"], spec.get("pre_tokenizer") or {}
+    plain = before.get("type") == "ByteLevel" and before.get("use_regex", True) and not before.get("add_prefix_space") and not spec.get("normalizer") and not model.get("unk_token") and not model.get("dropout")
+    added = spec.get("added_tokens", [])
+    if not plain or any(t["lstrip"] or t["rstrip"] or t["single_word"] for t in added):
+        return None
+    special = {t["content"]: t["id"] for t in added}
+    vocabulary = {t: i for t, i in model["vocab"].items() if t not in special}
+    merges = [vocabulary["".join(m) if isinstance(m, list) else m.replace(" ", "")] for m in model["merges"]]
+    if merges != sorted(merges):
+        return None
+    shown = [b for b in range(256) if 0x21 <= b < 0x7F or 0xA1 <= b < 0xAD or 0xAE <= b]
+    byte = {chr(b): b for b in shown} | {chr(256 + i): b for i, b in enumerate(b for b in range(256) if b not in shown)}
+    return {bytes(byte[c] for c in t): i for t, i in vocabulary.items()}, special
+
+
 @lru_cache(maxsize=2)
 def encoder(path: str) -> TextEncoder:
-    """The encoder of a tokenizer file: by pieces if it is a byte-level BPE whose merges are
-    numbered in their order and which adds no other step, else text by text."""
-    if path.endswith(".json"):
-        with open(path, encoding="utf-8") as f:
-            spec = json.load(f)
-        model, before = spec["model"], spec.get("pre_tokenizer") or {}
-        plain = before.get("type") == "ByteLevel" and before.get("use_regex", True) and not before.get("add_prefix_space") and not spec.get("normalizer") and not model.get("unk_token") and not model.get("dropout")
-        added = spec.get("added_tokens", [])
-        if plain and not any(t["lstrip"] or t["rstrip"] or t["single_word"] for t in added):
-            special = {t["content"]: t["id"] for t in added}
-            vocabulary = {t: i for t, i in model["vocab"].items() if t not in special}
-            merges = [vocabulary["".join(m) if isinstance(m, list) else m.replace(" ", "")] for m in model["merges"]]
-            if merges == sorted(merges):
-                shown = [b for b in range(256) if 0x21 <= b < 0x7F or 0xA1 <= b < 0xAD or 0xAE <= b]
-                byte = {chr(b): b for b in shown} | {chr(256 + i): b for i, b in enumerate(b for b in range(256) if b not in shown)}
-                return PieceEncoder({bytes(byte[c] for c in t): i for t, i in vocabulary.items()}, special, path)
-    return TextEncoder(path)
+    """The encoder of a tokenizer file: by pieces where that gives the same ids, else text by text."""
+    found = byte_vocabulary(path)
+    return PieceEncoder(*found, path) if found else TextEncoder(path)

@@ -184,3 +184,34 @@ def test_learned_scores_on_held_out_documents(spark):
     assert {r.doc_id for r in odd if r.found.lang_pred == "und"} == {1, 2, 3, 8}
     assert all(0 <= r.score <= 1 and 0 <= r.found.score <= 1 for r in odd)
     assert learn_languages(docs.limit(0), TOKENIZER).languages == []
+
+
+ARTICLE = "".join(f"<p>Paragraph {i} of the article, which has quite some words in it.</p>" for i in range(8))
+
+
+def test_page_text_doesnt_judge_wrappers_by_their_class():
+    expected = main_text(f"<article>{ARTICLE}</article>")
+    for name in ("page has-sidebar", "no-sidebar", "ad-free", "comments-off widget", "related"):
+        for tag in ("article", "div"):
+            assert main_text(f'<body><nav><a href=/>Home</a></nav><div class="{name}"><{tag}>{ARTICLE}</{tag}></div></body>') == expected
+
+
+def test_page_text_inside_an_article_drops_only_what_is_no_text():
+    for name in ("share-price", "notice", "related work"):
+        assert "fell by a tenth" in main_text(f'<article>{ARTICLE}<div class="{name}">The price fell by a tenth.</div></article>')
+    for block in ('<div class="ad">Buy now</div>', '<div class="newsletter-signup">Buy now</div>', '<ul class="share"><li><a href=/>Buy now</a></ul>'):
+        assert "Buy now" not in main_text(f"<article>{ARTICLE}{block}{ARTICLE}</article>")
+
+
+def test_page_text_without_article_leaves_a_second_column():
+    column = "".join(f"<div><h4><a href=/{i}>Item {i}</a></h4><span>{i} min</span></div>" for i in range(9))
+    assert main_text(f"<body><div><div><h1>A title of some words</h1>{ARTICLE}</div><div>{column}</div></div></body>") == "A title of some words " + main_text(f"<article>{ARTICLE}</article>")
+
+
+def test_page_text_takes_unclosed_tags_in_linear_time():
+    import time
+
+    start = time.process_time()
+    for tags in ("<div>x", "<b>x", "<b>x<br>", "<b></i>x", "<div></section>x", "<li><p>x"):
+        assert main_text(tags * 50_000).startswith("x")
+    assert time.process_time() - start < 30

@@ -133,7 +133,7 @@ def test_alignment_equals_a_plain_loop(spark):
     texts = ODD + odd_texts(3, ["the", "ing", " ", "  ", "\n", "日", "é", "1", "Ab", "'s", " of", " re"])
     docs = frame(spark, texts)
     aligned = aligned_tokens(docs, BYTES, PIECES).cache()
-    pairs = token_pairs(aligned, BYTES, PIECES).cache()
+    pairs = token_pairs(aligned).cache()
     expected = aligned_plainly([r.text for r in docs.collect()])
     names = {r.link: (r.a_id, r.b_id) for r in pairs.collect()}
     found = Counter((r.n_a, r.n_b, r.groups, *(names[i] for i in r.links)) for r in aligned.collect())
@@ -158,9 +158,11 @@ def test_fragments_join_in_any_order(monkeypatch):
         assert len(found) > 3
         while len(found) > 1:
             i = rng.randrange(len(found) - 1)
-            found[i : i + 2] = [model.join(*found[i : i + 2])]
-        groups, _ = model.close(found[0].head_a, found[0].head_b)
-        assert (found[0].n_a, found[0].n_b, (groups + found[0].groups)[:-1]) == expected[:3]
+            found[i : i + 2] = [found[i] + found[i + 1]]
+        whole = found[0]
+        groups = f"{','.join(map(str, whole.head_a))}|{','.join(map(str, whole.head_b))};{whole.groups}"
+        assert (whole.n_a, whole.n_b, groups[:-1]) == expected[:3]
+        assert [(link >> 32, link % (1 << 32)) for link in whole.links.tolist()] == expected[3]
 
 
 WORD = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
