@@ -7,7 +7,7 @@ where the article is. All lines of the article or main element around that place
 short ones too. On a page without such an element the place grows from the innermost element
 that holds most of those lines, as long as what is added is mostly such lines too. Parts that
 their tag, role or class marks as something else are left out; a class alone never rules out
-what holds an article or most of a page's text."""
+what holds an article or most of its text."""
 
 from __future__ import annotations
 
@@ -169,7 +169,8 @@ def main_text(html: str | None) -> str:
 
     def is_other(element: int) -> bool:
         names = page.names[element]
-        if not names.strip() or articles[element] or 2 * size[element] > size[0]:
+        main = 2 * size[element] > size[0] and (in_article[element] or not articles[0])
+        if not names.strip() or articles[element] or main:
             return False
         often = not in_article[element] or 2 * linked[element] > size[element]
         return bool(NEVER_TEXT.search(names) or often and OFTEN_NOT_TEXT.search(names))

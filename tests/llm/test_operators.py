@@ -203,6 +203,10 @@ def test_page_text_inside_an_article_drops_only_what_is_no_text():
         assert "Buy now" not in main_text(f"<article>{ARTICLE}{block}{ARTICLE}</article>")
 
 
+def test_page_text_leaves_an_advert_longer_than_the_article():
+    assert main_text(f'<body><div class="ad">{ARTICLE}</div><article><h1>Title</h1><p>Few words.</article></body>') == "Title Few words."
+
+
 def test_page_text_without_article_leaves_a_second_column():
     column = "".join(f"<div><h4><a href=/{i}>Item {i}</a></h4><span>{i} min</span></div>" for i in range(9))
     assert main_text(f"<body><div><div><h1>A title of some words</h1>{ARTICLE}</div><div>{column}</div></div></body>") == "A title of some words " + main_text(f"<article>{ARTICLE}</article>")
