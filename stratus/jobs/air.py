@@ -156,3 +156,21 @@ def release_quarantined_readings(spark: SparkSession, tables_dir: str) -> DataFr
     load_air_plan(wh, read_table(spark, tables_dir, "air_records"))
     wh.add_kpi_names(spark.createDataFrame(ADDED_AIR_MEASURES, kpi_ops.KPI_SCHEMA))
     return release_plan(wh)
+
+
+# Measures that need a conversion, each under both spellings of its unit (U+00B5 and U+03BC).
+CONVERTED_AIR_MEASURES = [
+    (name, unit, name.upper(), common_unit, "openaq", None, factor)
+    for name, common_unit, factor in (("bc", "ng/m³", 1000.0), ("pm1", "µg/m³", 1.0))
+    for unit in ("µg/m³", "μg/m³")
+]
+
+
+def backfill_added_air_measures(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Facts added by loading all deliveries again after the stored lookup has gained two
+    measures, one of which is stored in another unit than it is delivered in."""
+    wh = Warehouse.fresh(spark, "added-air-measures")
+    records = read_table(spark, tables_dir, "air_records")
+    load_air_plan(wh, records)
+    wh.add_kpi_names(spark.createDataFrame(CONVERTED_AIR_MEASURES, kpi_ops.KPI_SCHEMA))
+    return load_air_plan(wh, records).added.select(*FACT_COLUMNS)

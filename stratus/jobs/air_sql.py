@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from stratus.jobs.air import ADDED_AIR_MEASURES
+from stratus.jobs.air import ADDED_AIR_MEASURES, CONVERTED_AIR_MEASURES
 from stratus.jobs.sql_parts import (
     FAILED_CTE,
     FLAT_CTE,
@@ -14,6 +14,7 @@ from stratus.jobs.sql_parts import (
     lookup_cte,
     readings_cte,
 )
+from stratus.operators.kpi import KPI_ROWS
 
 FLAT_COLUMNS_SQL = (
     'delivery_day, file_name, date_utc, date_local, parameter, "value", unit, "location", city, country, '
@@ -182,3 +183,13 @@ RELEASE_QUARANTINED_READINGS_SQL = f"""WITH {KPI_CTE}, {FLAT_CTE}, {KEPT_CTE}, {
 {lookup_cte('learnt', ADDED_AIR_MEASURES)}, {readings_cte('mapped', 'learnt')},
 released AS (SELECT * FROM mapped WHERE delivery_day NOT IN (SELECT delivery_day FROM failed))
 {_added_later('released')}"""
+
+# All days are judged and averaged again by the wider lookup; only its new measures are new facts.
+BACKFILL_ADDED_AIR_MEASURES_SQL = f"""WITH {lookup_cte('kpi', [*KPI_ROWS, *CONVERTED_AIR_MEASURES])}, {FLAT_CTE}, {KEPT_CTE}, {FAILED_CTE},
+means AS (
+  SELECT delivery_day, station_id, date_, common_kpi_name, common_unit,
+    avg(reading * CASE common_kpi_name WHEN 'BC' THEN 1000 ELSE 1 END) AS data_value
+  FROM kept WHERE common_kpi_name IN ('BC', 'PM1') AND delivery_day NOT IN (SELECT delivery_day FROM failed) GROUP BY ALL
+)
+SELECT station_id, 'openaq', date_, common_kpi_name, common_unit, data_value, NULL FROM means
+QUALIFY row_number() OVER (PARTITION BY station_id, date_, common_kpi_name, common_unit ORDER BY delivery_day) = 1"""

@@ -67,4 +67,12 @@ RESULT_SQL = {
     "complete_inventory": (warehouse.complete_inventory, warehouse_sql.COMPLETE_INVENTORY_SQL),
     "match_air_with_weather": (warehouse.match_air_with_weather, warehouse_sql.MATCH_AIR_WITH_WEATHER_SQL),
     "fetch_new_measurements": (warehouse.fetch_new_measurements, warehouse_sql.FETCH_NEW_MEASUREMENTS_SQL),
+    "facts_with_station_history": (weather.facts_with_station_history, weather_sql.FACTS_WITH_STATION_HISTORY_SQL),
+    "update_monthly_stats": (weather.update_monthly_stats, weather_sql.UPDATE_MONTHLY_STATS_SQL),
+    "find_weather_spells": (weather.find_weather_spells, weather_sql.FIND_WEATHER_SPELLS_SQL),
+    "flag_seasonal_outliers": (weather.flag_seasonal_outliers, weather_sql.FLAG_SEASONAL_OUTLIERS_SQL),
+    "find_series_breaks": (weather.find_series_breaks, weather_sql.FIND_SERIES_BREAKS_SQL),
+    "station_trends": (weather.station_trends, weather_sql.STATION_TRENDS_SQL),
+    "climate_totals": (warehouse.climate_totals, warehouse_sql.CLIMATE_TOTALS_SQL),
+    "backfill_added_air_measures": (air.backfill_added_air_measures, air_sql.BACKFILL_ADDED_AIR_MEASURES_SQL),
 }

@@ -20,7 +20,7 @@ def _text(v: str) -> str:
 def lookup_cte(name: str, rows: list[tuple]) -> str:
     """Measure lookup rows as a named table."""
     values = ", ".join(
-        f"({_text(r[0])}, {_text(r[1])}, {_text(r[2])}, {_text(r[3])}, {_text(r[4])}, CAST({r[6]} AS DECIMAL(4,2)))" for r in rows
+        f"({_text(r[0])}, {_text(r[1])}, {_text(r[2])}, {_text(r[3])}, {_text(r[4])}, CAST({r[6]} AS DECIMAL(9,4)))" for r in rows
     )
     return f"{name}(orig_kpi_name, orig_unit, common_kpi_name, common_unit, source, factor) AS (VALUES {values})"
 

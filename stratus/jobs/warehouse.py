@@ -37,6 +37,12 @@ def build_monthly_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return build_report_plan(loaded_warehouse(spark, tables_dir), REPORT_COUNTRY, refresh=True)
 
 
+def climate_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All daily facts summed up by station and by country, per month and per year."""
+    wh = loaded_warehouse(spark, tables_dir)
+    return report_ops.climate_totals(wh.fact_rows(), wh.stations())
+
+
 def link_checks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """References between warehouse tables that point nowhere."""
     wh = loaded_warehouse(spark, tables_dir)

@@ -15,7 +15,7 @@ from stratus.jobs.sql_parts import (
     first_fact_per_key,
     parsed_cte,
 )
-from stratus.jobs.weather_sql import LOAD_WEATHER_FACTS_SQL, NEW_ROWS_SQL, STATIONS_CTE, UPSERT_INVENTORY_SQL
+from stratus.jobs.weather_sql import LOAD_WEATHER_FACTS_SQL, NEW_ROWS_SQL, STATIONS_CTE
 from stratus.schemas import COUNTRY_LAYOUT, INVENTORY_LAYOUT, STATION_LAYOUT
 
 COMBINE_SOURCES_SQL = f"({LOAD_WEATHER_FACTS_SQL})\nUNION ALL\n({LOAD_AIR_QUALITY_SQL})"
@@ -104,7 +104,21 @@ c AS (
 )
 SELECT "check", observed, CAST(0 AS BIGINT) AS expected_value, true AS must_equal, observed = 0 AS passed FROM c"""
 
-COMPLETE_INVENTORY_SQL = f"""SELECT * FROM ({UPSERT_INVENTORY_SQL})
+# File versions with a missing id or a repeated key are left out; of the others, the latest one
+# that holds a key sets its years.
+COMPLETE_INVENTORY_SQL = f"""WITH {KPI_CTE}, {parsed_cte('ip', 'inventory_lines', INVENTORY_LAYOUT)},
+typed AS (
+  SELECT i.file_modified, i.id AS station_id, k.common_kpi_name, k.common_unit,
+    CAST(i.from_year AS INTEGER) AS from_year, CAST(i.until_year AS INTEGER) AS until_year
+  FROM ip i JOIN kpi k ON k.source = 'noaa' AND i.element = k.orig_kpi_name
+),
+failed AS (
+  SELECT file_modified FROM ip WHERE id IS NULL
+  UNION SELECT file_modified FROM typed GROUP BY file_modified, station_id, common_kpi_name, common_unit HAVING count(*) > 1
+)
+SELECT station_id, 'noaa', common_kpi_name, common_unit, from_year, until_year FROM typed
+WHERE file_modified NOT IN (SELECT file_modified FROM failed)
+QUALIFY row_number() OVER (PARTITION BY station_id, common_kpi_name, common_unit ORDER BY file_modified DESC) = 1
 UNION ALL
 SELECT station_id, source, common_kpi_name, common_unit, min(year(date_)), max(year(date_))
 FROM ({LOAD_AIR_QUALITY_SQL}) WHERE data_value IS NOT NULL GROUP BY ALL"""
@@ -150,3 +164,12 @@ SELECT f.station_id, f.source, f.date_, f.common_kpi_name, f.common_unit, f.data
 FROM new_facts f JOIN (SELECT * FROM stations UNION ALL {_AIR_STATIONS}) s USING (station_id) LEFT JOIN known k USING (country_id)
 WHERE f.date_ >= DATE '2022-07-01' AND f.common_kpi_name IN ('TMAX', 'TMIN', 'PRCP', 'PM25', 'PM10', 'O3')
   AND s.latitude BETWEEN 30 AND 60 AND s.longitude BETWEEN -15 AND 40"""
+
+_TOTALS = "common_kpi_name, common_unit, count(*), avg(data_value), min(data_value), max(data_value) FROM known GROUP BY ALL"
+CLIMATE_TOTALS_SQL = f"""WITH {STATIONS_CTE},
+places AS (SELECT station_id, country_id FROM stations UNION ALL SELECT station_id, country_id FROM ({_AIR_STATIONS})),
+known AS (SELECT f.*, country_id FROM ({COMBINE_SOURCES_SQL}) f LEFT JOIN places USING (station_id) WHERE data_value IS NOT NULL)
+SELECT 'station_month', source, country_id, station_id, CAST(date_trunc('month', date_) AS DATE) AS period, {_TOTALS}
+UNION ALL SELECT 'station_year', source, country_id, station_id, CAST(date_trunc('year', date_) AS DATE) AS period, {_TOTALS}
+UNION ALL SELECT 'country_month', source, country_id, NULL, CAST(date_trunc('month', date_) AS DATE) AS period, {_TOTALS}
+UNION ALL SELECT 'country_year', source, country_id, NULL, CAST(date_trunc('year', date_) AS DATE) AS period, {_TOTALS}"""

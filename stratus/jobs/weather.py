@@ -11,6 +11,7 @@ from stratus.jobs.common import REPORT_COUNTRY, loaded_warehouse, read_table
 from stratus.operators import kpi as kpi_ops
 from stratus.operators import quality as quality_ops
 from stratus.operators import reports as report_ops
+from stratus.operators import series as series_ops
 from stratus.operators import weather as weather_ops
 from stratus.operators.merge import new_rows as new_rows_op
 from stratus.operators.merge import upsert
@@ -367,3 +368,55 @@ def weather_arrival_lag(spark: SparkSession, tables_dir: str) -> DataFrame:
     from stratus.operators.history import weather_arrival_lag as lag
 
     return lag(_rows(spark, tables_dir))
+
+
+def facts_with_station_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Weather facts beside the coordinates, elevation and name their station had on that day."""
+    from stratus.plans.station_history import load_station_history, station_history, with_station_details
+
+    wh = Warehouse.fresh(spark, "station-history")
+    load_station_history(wh, parse_station_lines(spark, tables_dir))
+    facts = weather_facts(loaded_warehouse(spark, tables_dir))
+    return with_station_details(facts.select(*FACT_KEY, "data_value"), station_history(wh))
+
+
+# The rows of each load that keeps the monthly statistics up to date arrive before these.
+MONTHLY_LOADS = ("2022-01-01 00:00:00", "2023-01-01 00:00:00", None)
+
+
+def update_monthly_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The stored monthly statistics after three loads, each of which updated them, with the
+    number of the load that touched a row last."""
+    from stratus.plans.monthly_rollup import monthly_table, update_monthly
+
+    wh = Warehouse.fresh(spark, "monthly-stats")
+    last_load, rows = F.lit(None).cast("int"), _rows(spark, tables_dir)
+    for number, until in enumerate(MONTHLY_LOADS, 1):
+        # Late lines reach any month of the history.
+        batch = rows if until is None else arrived_before(rows, until)
+        if number > 1:
+            batch = arrived_from(batch, MONTHLY_LOADS[number - 2])
+        load = load_facts_plan(wh, batch, backfill=True)
+        update_monthly(wh, load.run_id)
+        last_load = F.when(F.col("run_id") == load.run_id, F.lit(number)).otherwise(last_load)
+    return monthly_table(wh).withColumn("last_load", last_load).drop("run_id")
+
+
+def find_weather_spells(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Heat waves and gaps of every weather station's temperature record."""
+    return series_ops.weather_spells(weather_facts(loaded_warehouse(spark, tables_dir)))
+
+
+def flag_seasonal_outliers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily temperatures far from what their station usually measures at that time of year."""
+    return series_ops.seasonal_outliers(weather_facts(loaded_warehouse(spark, tables_dir)))
+
+
+def find_series_breaks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The month in which a station's temperature series shifts, if one stands out."""
+    return series_ops.series_breaks(monthly_stats(spark, tables_dir))
+
+
+def station_trends(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Trends of every weather station's monthly means over the years."""
+    return series_ops.station_trends(monthly_stats(spark, tables_dir))

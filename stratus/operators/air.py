@@ -83,16 +83,16 @@ def hourly_only(flat: DataFrame) -> DataFrame:
 def kept_air_readings(flat: DataFrame, kpi: DataFrame, start: str) -> DataFrame:
     """Readings that feed the daily values: in history, hourly, mapped, with a station key.
 
-    Adds ``station_id``, ``date_`` (the UTC day) and ``reading`` (the value as a
-    double, NULL when it is not a finite decimal number).
+    Adds ``station_id``, ``date_`` (the UTC day) and ``reading`` (the value in the
+    common unit as a double, NULL when it is not a finite decimal number).
     """
-    mapped = map_kpi_by_name_unit(hourly_only(within_history(flat, start)), kpi)
+    mapped = map_kpi_by_name_unit(hourly_only(within_history(flat, start)), kpi, with_factor=True)
     return mapped.where(has_station_key()).select(
         "*",
         air_station_key(F.col("location"), F.col("city"), F.col("country")).alias("station_id"),
         parse_iso_day(F.col("date_utc")).alias("date_"),
-        finite_decimal(F.col("value")).alias("reading"),
-    )
+        (finite_decimal(F.col("value")) * F.col("factor")).alias("reading"),
+    ).drop("factor")
 
 
 def _as_facts(daily: DataFrame, value: Column) -> DataFrame:
@@ -204,8 +204,8 @@ def _air_station_rows(flat: DataFrame, start: str) -> DataFrame:
         "delivery_day",
         air_station_key(F.col("location"), F.col("city"), F.col("country")).alias("station_id"),
         F.lit(AIR_SOURCE).alias("source"),
-        F.col("latitude").try_cast("double").alias("latitude"),
-        F.col("longitude").try_cast("double").alias("longitude"),
+        finite_decimal(F.col("latitude")).alias("latitude"),
+        finite_decimal(F.col("longitude")).alias("longitude"),
         F.lit(AIR_ELEVATION).alias("elevation"),
         F.col("country").alias("country_id"),
         F.substring("location", 1, AIR_NAME_LENGTH).alias("name"),

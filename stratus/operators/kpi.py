@@ -78,18 +78,19 @@ def tag_mapped(flat: DataFrame, kpi: DataFrame) -> DataFrame:
     return tagged.select(*flat.columns, F.col("_kpi_name").isNotNull().alias("is_mapped"))
 
 
-def map_kpi_by_name_unit(flat: DataFrame, kpi: DataFrame) -> DataFrame:
+def map_kpi_by_name_unit(flat: DataFrame, kpi: DataFrame, with_factor: bool = False) -> DataFrame:
     """Attach common name and unit to air readings matched on (parameter, unit).
 
     The match is byte for byte, so pm25 in ppm, Greek-mu units and unknown
-    parameters drop.
+    parameters drop. ``with_factor`` adds the factor that turns a reading into the common unit.
     """
     lookup = kpi.where(F.col("source") == "openaq").select(
         F.col("orig_kpi_name").alias("_kpi_name"),
         F.col("orig_unit").alias("_kpi_unit"),
         "common_kpi_name",
         "common_unit",
+        "factor",
     )
     cond = (flat["parameter"] == lookup["_kpi_name"]) & (flat["unit"] == lookup["_kpi_unit"])
     joined = flat.join(F.broadcast(lookup), cond, "inner")
-    return joined.select(*flat.columns, "common_kpi_name", "common_unit")
+    return joined.select(*flat.columns, "common_kpi_name", "common_unit", *["factor"][: int(with_factor)])

@@ -169,3 +169,33 @@ def shared_country_codes(weather_stations: DataFrame, air_stations: DataFrame) -
         F.count(F.lit(1)).alias("openaq_stations")
     )
     return w.join(a, "country_id", "inner")
+
+
+def climate_totals(facts: DataFrame, stations: DataFrame) -> DataFrame:
+    """Number, mean, smallest and largest daily value per measure at four levels: by station and
+    by country, each per month and per year. NULL values don't count.
+
+    ``level`` tells the levels apart, since a country may be NULL too: facts of unknown stations
+    form a group of their own in each source. The facts are shuffled once, into station-months,
+    from which all levels are summed."""
+    countries = broadcast_bounded(stations.select("station_id", "country_id"))
+    known = facts.where(F.col("data_value").isNotNull()).join(countries, "station_id", "left")
+    measure = ["common_kpi_name", "common_unit"]
+    months = known.groupBy("source", "country_id", "station_id", month_of().alias("_month"), *measure).agg(
+        F.count("*").alias("n"), F.sum("data_value").alias("total"), F.min("data_value").alias("least"), F.max("data_value").alias("most")
+    ).withColumn("_year", F.trunc("_month", "year"))
+    columns = ["source", "country_id", "station_id", "_month", "_year", *measure]
+    by_country = ["source", "country_id", *measure]
+    sets = [[F.col(c) for c in (*by_country, *more)] for more in (["station_id", "_month"], ["station_id", "_year"], ["_month"], ["_year"])]
+    totals = months.groupingSets(sets, *columns).agg(
+        F.concat(
+            F.when(F.grouping("station_id") == 0, "station_").otherwise("country_"),
+            F.when(F.grouping("_month") == 0, "month").otherwise("year"),
+        ).alias("level"),
+        F.sum("n").alias("n_facts"),
+        (F.sum("total") / F.sum("n")).alias("avg_value"),
+        F.min("least").alias("min_value"),
+        F.max("most").alias("max_value"),
+    )
+    period = F.coalesce("_month", "_year").alias("period")
+    return totals.select("level", "source", "country_id", "station_id", period, *measure, "n_facts", "avg_value", "min_value", "max_value")
