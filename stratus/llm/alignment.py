@@ -112,6 +112,7 @@ class Alignment:
             raise ValueError("needs a byte-level BPE file and a sentencepiece model")
         vocabulary, _ = found
         self.a, self.b = PieceEncoder(vocabulary, {}, a), PieceModel(b)
+        self.a.kept = self.b.kept = 1 << 17
         tokens = [b""] * self.a.vocabulary_size
         for token, i in vocabulary.items():
             tokens[i] = token
@@ -278,7 +279,7 @@ def aligned_tokens(docs: DataFrame, a: str, b: str) -> DataFrame:
 
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in chunks(batch, "text", 1 << 19):
+            for part in chunks(batch, "text", 1 << 18):
                 yield alignment(a, b).texts(part)
 
     docs = docs.select("doc_id", "text")

@@ -20,6 +20,8 @@ from stratus.llm.tokens import SPLIT, PieceCache
 from stratus.llm.words import chunks
 
 
+#: Bytes of text whose new pieces share one queue.
+STRETCH = 4 << 20
 # Signs after a letter begin a pre-token.
 _LETTER, _SIGN = np.zeros((2, 256), bool)
 _LETTER[[b for b in range(128) if chr(b).isalpha()]] = True
@@ -75,6 +77,9 @@ class RankQueue:
 class BytePairs(PieceCache):
     """The vocabulary of a rank file: lines of a base64 token and its rank, which is its id."""
 
+    # Merging costs more than keeping.
+    kept = 1 << 20
+
     def __init__(self, path: str, pattern: str):
         from tokenizers import Regex
         from tokenizers.pre_tokenizers import Split
@@ -201,7 +206,7 @@ def token_ids(text: Column, ranks: str) -> Column:
     @F.arrow_udf("array<int>")
     def encode(texts: pa.Array) -> pa.Array:
         found = [pa.array([], pa.list_(pa.int32()))]
-        for part in chunks(pa.RecordBatch.from_arrays([texts], ["text"]), "text"):
+        for part in chunks(pa.RecordBatch.from_arrays([texts], ["text"]), "text", STRETCH):
             ids, first = byte_pairs(ranks).encode(part.column("text"))
             found.append(pa.ListArray.from_arrays(first.astype(np.int32), ids.astype(np.int32)))
         return pa.concat_arrays(found)

@@ -216,7 +216,7 @@ def language(text: Column, model: LanguageModel) -> Column:
     @F.arrow_udf("lang_pred string, score double, likelihood double, symbols double")
     def predict(texts: pa.Array) -> pa.Array:
         known, names, numbers = shared.value, [], [np.zeros((0, 3))]
-        for part in chunks(pa.RecordBatch.from_arrays([texts], ["text"]), "text", 2 << 20):
+        for part in chunks(pa.RecordBatch.from_arrays([texts], ["text"]), "text", 1 << 19):
             scores, symbols = known.text_scores(part.column("text"))
             names += [known.languages[i] for i in scores.argmax(axis=1)]
             best = scores.max(axis=1)

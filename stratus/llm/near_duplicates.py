@@ -90,7 +90,7 @@ def _fixed_binary(values: np.ndarray) -> pa.Array:
 def _sketcher(width: int):
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in chunks(batch, "text", 1 << 20, SET_ROWS):
+            for part in chunks(batch, "text", 1 << 19, SET_ROWS):
                 hashes, first = shingle_sets(part.column("text"), width)
                 yield pa.RecordBatch.from_arrays(
                     [part.column("doc_id"), part.column("text_hash"), pa.array(np.diff(first)), _fixed_binary(_digests(hashes, first)), _fixed_binary(registers(hashes, first))],

@@ -72,6 +72,8 @@ class TextEncoder:
 class PieceCache(TextEncoder):
     """Encodes each distinct piece of many texts once. Subclasses encode lists of pieces."""
 
+    kept = KEPT_PIECES
+
     def __init__(self):
         self._forget()
 
@@ -119,7 +121,7 @@ class PieceCache(TextEncoder):
         place = np.empty(len(order), np.int64)
         place[order] = np.cumsum(distinct) - 1
         new = ~np.isin(pieces, self._known, assume_unique=True)
-        if len(self._known) + new.sum() > KEPT_PIECES:
+        if len(self._known) + new.sum() > self.kept:
             self._forget_old()
             new = ~np.isin(pieces, self._known, assume_unique=True)
         if new.any():
