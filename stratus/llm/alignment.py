@@ -307,9 +307,13 @@ def link_support(links: Column, pairs: DataFrame) -> Column:
 
     @F.arrow_udf("n_best long, count_sum long")
     def support(lists: pa.Array) -> pa.Array:
-        ends = np.r_[0, np.cumsum(pa.compute.list_value_length(lists).to_numpy())]
-        links, *sums = shared.value
-        found = np.searchsorted(links, lists.flatten().to_numpy())
-        return pa.StructArray.from_arrays([pa.array(np.diff(np.r_[0, np.cumsum(x[found])][ends])) for x in sums], ["n_best", "count_sum"])
+        links, *counts = shared.value
+        sums = [np.zeros((2, 0), np.int64)]
+        for start in range(0, len(lists), 500):
+            part = lists.slice(start, 500)
+            ends = np.append(0, np.cumsum(pa.compute.list_value_length(part).to_numpy()))
+            found = np.searchsorted(links, part.flatten().to_numpy())
+            sums.append(np.array([np.diff(np.append(0, np.cumsum(x[found]))[ends]) for x in counts]))
+        return pa.StructArray.from_arrays([*map(pa.array, np.concatenate(sums, axis=1))], ["n_best", "count_sum"])
 
     return support(links)

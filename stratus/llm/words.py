@@ -7,7 +7,9 @@ text, so callers take documents in chunks (`chunks`)."""
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -69,9 +71,20 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data, offsets - offsets[0]
 
 
+@lru_cache
+def return_freed_memory() -> None:
+    """Have the C library give large freed arrays back at once. It otherwise keeps more and more
+    of them, and Spark uses a Python worker for one stage after another."""
+    try:
+        ctypes.CDLL(None).mallopt(-3, 1 << 20)  # M_MMAP_THRESHOLD
+    except (AttributeError, OSError):
+        pass  # another C library
+
+
 def chunks(batch: pa.RecordBatch, column: str, size: int = CHUNK_BYTES, rows: int = 1 << 30) -> Iterator[pa.RecordBatch]:
     """Slices of a batch with at most `rows` rows and `size` bytes of text each; a longer
     text stands alone."""
+    return_freed_memory()
     _, offsets = text_bytes(batch.column(column))
     start = 0
     while start < len(batch):
