@@ -9,7 +9,7 @@ from stratus.functions.dates import as_date, parse_compact_date
 from stratus.operators.merge import new_rows
 from stratus.operators.quality import enforce_constraints
 from stratus.operators.weather import conform_weather_facts
-from stratus.plans.warehouse import Warehouse, stored_within
+from stratus.plans.warehouse import Warehouse, new_run_id, stored_within
 from stratus.plans.weather_loads import HISTORY_START
 from stratus.schemas import FACT_KEY, WEATHER_ROWS_SCHEMA
 
@@ -40,7 +40,7 @@ def merge_weather_batch(wh: Warehouse, batch: DataFrame, epoch_id: int, history_
     day = parse_compact_date(F.col("date_"))
     first, last = batch.where(day >= F.lit(start)).agg(F.min(day), F.max(day)).collect()[0]
     spans = [(first, last)] if first else []
-    wh.append_facts(new_rows(facts, stored_within(wh.facts(), spans), FACT_KEY), f"stream-{epoch_id}")
+    wh.append_facts(new_rows(facts, stored_within(wh.facts(), spans), FACT_KEY), new_run_id())
 
 
 def stream_weather_appends(
