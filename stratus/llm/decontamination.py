@@ -3,14 +3,15 @@
 Runs of five words that a document shares with an item are seeds. Per document and item, the
 longest common passage is marked again and again, each word at most once on either side, so
 an item is found even if its sentences come in another order. A document is contaminated if
-the marked passages cover enough of an item.
+the marked passages cover enough of an item. Passages of one length are found by their running
+hashes, so a text that repeats a word many times takes no more room than any other.
 
 A bit map of fixed size, made from all items, tells each task which runs of a document may be
 seeds; only those are joined with the items."""
 
 from __future__ import annotations
 
-import heapq
+from collections import deque
 from collections.abc import Iterator
 
 import numpy as np
@@ -19,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stratus.llm.storage import stored
-from stratus.llm.words import ALPHANUMERIC, chunks, shingle_hashes, text_bytes, word_hashes, word_spans
+from stratus.llm.words import ALPHANUMERIC, chunks, shingle_hashes, text_bytes, window_hashes, word_hashes, word_spans
 
 #: Bits of the map of possible seeds (4 MB).
 MAP_BITS = 1 << 25
@@ -42,7 +43,8 @@ def _item_seeds(width: int):
         for batch in batches:
             for part in chunks(batch, "text"):
                 hashes, rows, at, words = _seeds(part.column("text"), width)
-                yield pa.RecordBatch.from_arrays([pa.array(hashes.view(np.int64)), part.column("item_id").take(pa.array(rows)), pa.array(at), pa.array(words[rows])], ["seed", "item_id", "item_at", "item_words"])
+                take = pa.array(rows)
+                yield pa.RecordBatch.from_arrays([pa.array(hashes.view(np.int64)), part.column("item").take(take), part.column("item_id").take(take), pa.array(at), pa.array(words[rows])], ["seed", "item", "item_id", "at", "item_words"])
 
     return seeds
 
@@ -56,48 +58,98 @@ def _document_seeds(width: int, bits):
                 bit = hashes & np.uint64(MAP_BITS - 1)
                 hit = (known[(bit >> np.uint64(6)).astype(np.int64)] >> (bit & np.uint64(63)) & np.uint64(1)).astype(bool)
                 take = pa.array(rows[hit])
-                yield pa.RecordBatch.from_arrays([part.column("doc_id").take(take), part.column("text_hash").take(take), pa.array(hashes[hit].view(np.int64)), pa.array(at[hit])], ["doc_id", "text_hash", "seed", "doc_at"])
+                yield pa.RecordBatch.from_arrays([part.column("doc_id").take(take), part.column("text_hash").take(take), pa.array(hashes[hit].view(np.int64)), pa.array(at[hit])], ["doc_id", "text_hash", "seed", "at"])
 
     return seeds
 
 
-def tiles(doc_at: np.ndarray, item_at: np.ndarray, width: int) -> list[tuple[int, int, int]]:
-    """(document position, item position, words) of the tiles that greedy tiling marks, from
-    the positions of all seeds that a document and an item share."""
-    order = np.lexsort((item_at, doc_at - item_at))
-    doc_at, item_at = doc_at[order], item_at[order]
-    new = np.r_[True, (np.diff(doc_at) != 1) | (np.diff(item_at) != 1)]
-    begin = np.flatnonzero(new)
-    runs = [(-int(n) - width + 1, int(doc_at[i]), int(item_at[i])) for i, n in zip(begin, np.diff(np.r_[begin, len(new)]))]
-    heapq.heapify(runs)
-    marked_doc, marked_item, found = set(), set(), []
-    while runs:
-        n, d, i = heapq.heappop(runs)
-        free, parts = 0, []
-        for k in range(-n + 1):
-            if k < -n and d + k not in marked_doc and i + k not in marked_item:
-                free += 1
+class _Side:
+    """Seeds of a document or an item in the order of their positions; those that reach into a
+    marked passage aren't free."""
+
+    def __init__(self, at: np.ndarray, seed: np.ndarray, width: int):
+        order = np.argsort(at)
+        self.at, self.seed, self.width = at[order], seed[order].view(np.uint64), width
+        self.free = np.ones(len(at), bool)
+        self.gap = np.r_[np.diff(self.at) != 1, True]
+
+    def free_runs(self) -> np.ndarray:
+        """For each seed, how many free seeds follow one another from there."""
+        stops = np.flatnonzero(~self.free | self.gap)
+        place = np.arange(len(self.at))
+        stop = stops[np.searchsorted(stops, place)]
+        return stop - place + self.free[stop]
+
+    def passages(self, runs: np.ndarray, seeds: int) -> tuple[np.ndarray, np.ndarray]:
+        """(first seed, hash) of each free passage of that many seeds."""
+        begin = np.flatnonzero(runs >= seeds)
+        return begin, window_hashes(self.seed, seeds)[begin]
+
+    def mark(self, at: int, words: int) -> None:
+        self.free[np.searchsorted(self.at, at - self.width + 1) : np.searchsorted(self.at, at + words)] = False
+
+
+def tiles(doc_at: np.ndarray, doc_seed: np.ndarray, item_at: np.ndarray, item_seed: np.ndarray, width: int) -> list[tuple[int, int, int]]:
+    """(document position, item position, words) of the tiles that greedy tiling marks, longest
+    first, ties by position. Arguments are the positions and hashes of the runs of `width`
+    words that a document and an item share."""
+    doc, item, found = _Side(doc_at, doc_seed, width), _Side(item_at, item_seed, width), []
+    longest = len(item_at)
+    while longest:
+        doc_runs, item_runs = doc.free_runs(), item.free_runs()
+
+        def common(seeds: int) -> tuple[np.ndarray, ...] | None:
+            (places, hashes), (targets, wanted) = doc.passages(doc_runs, seeds), item.passages(item_runs, seeds)
+            same = np.isin(hashes, wanted)
+            return (places[same], hashes[same], targets, wanted) if same.any() else None
+
+        # If a common passage exists, so do all shorter ones: search the greatest length.
+        low, high = 0, min(longest, int(doc_runs.max(initial=0)), int(item_runs.max(initial=0)))
+        best, tried = None, high
+        while low < high:
+            shared = common(tried)
+            if shared:
+                low, best = tried, shared
             else:
-                if free >= width:
-                    parts.append((-free, d + k - free, i + k - free))
-                free = 0
-        if parts == [(n, d, i)]:
-            found.append((d, i, -n))
-            marked_doc.update(range(d, d - n))
-            marked_item.update(range(i, i - n))
-        else:
-            for part in parts:
-                heapq.heappush(runs, part)
+                high = tried - 1
+            tried = (low + high + 1) // 2
+        if best is None:
+            break
+        words, starts = low + width - 1, {}
+        for target, passage in zip(best[2].tolist(), best[3].tolist()):
+            starts.setdefault(passage, deque()).append(target)
+        end = -1
+        for place, passage in zip(best[0].tolist(), best[1].tolist()):
+            at, targets = int(doc.at[place]), starts[passage]
+            if at < end:
+                continue
+            while targets and not (item.free[targets[0]] and item.free[targets[0] + low - 1]):
+                targets.popleft()
+            if targets:
+                begin, end = int(item.at[targets.popleft()]), at + words
+                found.append((at, begin, words))
+                doc.mark(at, words)
+                item.mark(begin, words)
+        longest = low - 1
     return found
 
 
-def _tiler(width: int):
+def _matched_words(doc: pa.StructArray, item: pa.StructArray, width: int, needed: float) -> int:
+    """Words of an item that tiles cover, or 0 if all common runs together cover too few."""
+    doc_at, doc_seed, item_at, item_seed = (np.asarray(side.field(name)) for side in (doc, item) for name in ("at", "seed"))
+    shared = np.isin(item_seed, doc_seed)
+    item_at, item_seed = item_at[shared], item_seed[shared]
+    covered = np.minimum(np.diff(np.sort(item_at)), width).sum() + width
+    if covered < needed:
+        return 0
+    return sum(n for _, _, n in tiles(doc_at, doc_seed, item_at, item_seed, width))
+
+
+def _tiler(width: int, coverage: float):
     def tile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            matched = []
-            for pairs in batch.column("pairs"):
-                at = pairs.values
-                matched.append(sum(n for _, _, n in tiles(np.asarray(at.field("doc_at")), np.asarray(at.field("item_at")), width)))
+            sides = zip(batch.column("doc_seeds"), batch.column("item_seeds"), batch.column("item_words").to_pylist())
+            matched = [_matched_words(doc.values, item.values, width, coverage * words) for doc, item, words in sides]
             yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in ("doc_id", "text_hash", "item_id", "item_words")), pa.array(matched, pa.int64())], ["doc_id", "text_hash", "item_id", "item_words", "matched_words"])
 
     return tile
@@ -113,8 +165,8 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, width: int = 5, cover
     side, match nothing. Items with equal texts count once, under their smallest item_id, and
     equal rows of `docs` give one row."""
     spark = docs.sparkSession
-    items = benchmark.filter("text is not null").groupBy("text").agg(F.min("item_id").alias("item_id"))
-    items = stored(items.mapInArrow(_item_seeds(width), "seed long, item_id long, item_at long, item_words long"), "items")
+    items = benchmark.filter("text is not null").groupBy("text").agg(F.min("item_id").alias("item_id")).withColumn("item", F.xxhash64("text"))
+    items = stored(items.mapInArrow(_item_seeds(width), "seed long, item long, item_id long, at long, item_words long"), "items")
     bit = F.col("seed").bitwiseAND(F.lit(MAP_BITS - 1))
     words = items.select((bit / 64).cast("long").alias("word"), F.expr(f"shiftleft(1L, cast((seed & {MAP_BITS - 1}) % 64 as int))").alias("bit")).groupBy("word").agg(F.bit_or("bit").alias("bits"))
     known = np.zeros(MAP_BITS // 64, np.int64)
@@ -122,7 +174,9 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, width: int = 5, cover
         known[word] = bits
     known = spark.sparkContext.broadcast(known.view(np.uint64))
     hashed = docs.select("doc_id", "text", F.xxhash64(F.coalesce("text", F.lit(""))).alias("text_hash"))
-    found = hashed.mapInArrow(_document_seeds(width, known), "doc_id long, text_hash long, seed long, doc_at long")
-    pairs = found.join(items, "seed").groupBy("doc_id", "text_hash", "item_id", "item_words").agg(F.collect_set(F.struct("doc_at", "item_at")).alias("pairs"))
-    tiled = pairs.mapInArrow(_tiler(width), "doc_id long, text_hash long, item_id long, item_words long, matched_words long")
+    found = hashed.mapInArrow(_document_seeds(width, known), "doc_id long, text_hash long, seed long, at long")
+    seeds = F.collect_set(F.struct("at", "seed"))
+    shared = found.join(items.select("seed", "item").distinct(), "seed").groupBy("doc_id", "text_hash", "item").agg(seeds.alias("doc_seeds"))
+    pairs = shared.join(items.groupBy("item", "item_id", "item_words").agg(seeds.alias("item_seeds")), "item")
+    tiled = pairs.mapInArrow(_tiler(width, coverage), "doc_id long, text_hash long, item_id long, item_words long, matched_words long")
     return tiled.withColumn("coverage", F.col("matched_words") / F.col("item_words")).filter(F.col("coverage") >= coverage)

@@ -19,8 +19,9 @@ from stratus.llm.words import BLANK_SEPARATED, chunks, text_bytes, word_hashes,
 
 #: Labelled documents to learn from, at most.
 SAMPLE_DOCUMENTS = 4000
-#: Lines of one chain; longer documents give several.
-CHAIN = 4096
+#: Lines of a chain that are passed one after another; longer chains are cut into such
+#: blocks, which run side by side and hand their messages on.
+BLOCK = 1024
 RELABELLINGS, STEPS, PENALTY = 3, 150, 1e-3
 
 _CLASSES = (
@@ -72,17 +73,44 @@ def with_neighbours(measures: np.ndarray, first: np.ndarray) -> np.ndarray:
     return np.column_stack([measures, before, after, np.ones(len(measures))])
 
 
+def _block_messages(emission: np.ndarray, weight: np.ndarray, first: np.ndarray, begin: np.ndarray, end: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """What the lines before and after each block of a chain say about its first and last
+    line. Each block is one 2x2 matrix, from its first line's label to its last one's."""
+    before, after = np.ones((len(begin), 2)), np.ones((len(begin), 2))
+    cut = ~np.isin(begin, first)  # blocks that continue a chain
+    inner = np.flatnonzero(cut | np.r_[cut[1:], False])
+    if not len(inner):
+        return before, after
+    through = np.eye(2) * emission[begin[inner]][:, None, :]
+    for i in range(1, int((end - begin)[inner].max())):
+        on = np.flatnonzero(begin[inner] + i < end[inner])
+        step = (through[on] @ weight) * emission[begin[inner[on]] + i][:, None, :]
+        through[on] = step / step.sum(axis=(1, 2), keepdims=True)
+    place = dict(zip(inner.tolist(), through))
+    for k in np.flatnonzero(cut):
+        message = before[k - 1] @ place[k - 1] @ weight
+        before[k] = message / message.sum()
+    for k in np.flatnonzero(cut)[::-1]:
+        message = weight @ place[k] @ after[k]
+        after[k - 1] = message / message.sum()
+    return before, after
+
+
 def marginals(good: np.ndarray, step: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """(probability that each line is good, expected steps between labels) for all chains at
     once. `good` is each line's log-odds, `step` the log-weights from label to label."""
-    size = np.diff(first)
-    order = np.argsort(-size, kind="stable")
-    begin, size = first[:-1][order], size[order]
     emission = np.column_stack([1 / (1 + np.exp(np.clip(good, -30, 30))), 1 / (1 + np.exp(-np.clip(good, -30, 30)))])
     weight = np.exp(step)
+    edges = np.unique(np.concatenate([first, *(np.arange(a, b, BLOCK) for a, b in zip(first[:-1], first[1:]) if b - a > BLOCK)]))
+    before, after = _block_messages(emission, weight, first, edges[:-1], edges[1:])
+    size = np.diff(edges)
+    order = np.argsort(-size, kind="stable")
+    begin, size = edges[:-1][order], size[order]
     forward, backward = emission.copy(), np.ones_like(emission)
+    forward[begin] *= before[order]
+    backward[begin + size - 1] = after[order]
     longest = int(size.max(initial=0))
-    active = np.searchsorted(-size, -np.arange(longest + 1), "left")  # chains longer than i
+    active = np.searchsorted(-size, -np.arange(longest + 1), "left")  # blocks longer than i
     for i in range(longest):
         at = begin[: active[i]] + i
         if i:
@@ -119,11 +147,6 @@ def fit_field(features: np.ndarray, label: np.ndarray, first: np.ndarray, weight
     return value[:-4], value[-4:].reshape(2, 2)
 
 
-def _chains(first: np.ndarray) -> np.ndarray:
-    """The bounds of texts, and of chains within longer ones."""
-    return np.unique(np.concatenate([first, *(np.arange(a, b, CHAIN) for a, b in zip(first[:-1], first[1:]) if b - a > CHAIN)]))
-
-
 @dataclass
 class QualityModel:
     weights: np.ndarray
@@ -133,7 +156,7 @@ class QualityModel:
 
     def good_share(self, measures: np.ndarray, size: np.ndarray, first: np.ndarray) -> np.ndarray:
         """Mean probability of a text's lines to be good, weighted by length; 0 without lines."""
-        good, _ = marginals(with_neighbours(measures, first) @ self.weights, self.step, _chains(first))
+        good, _ = marginals(with_neighbours(measures, first) @ self.weights, self.step, first)
         sums = np.r_[0, np.cumsum(good * size)]
         lengths = np.r_[0, np.cumsum(size)]
         return (sums[first[1:]] - sums[first[:-1]]) / np.maximum(lengths[first[1:]] - lengths[first[:-1]], 1)
@@ -179,15 +202,15 @@ def learn_quality(docs: DataFrame, labels: DataFrame) -> QualityModel:
     good = np.array([quality == 1 for quality, _ in rows])
     first = np.cumsum([0, *map(len, lines)])
     measures, length = np.split(np.concatenate(lines), [MEASURES], axis=1)
-    features, chains = with_neighbours(measures, first), _chains(first)
+    features = with_neighbours(measures, first)
     owner = np.repeat(np.arange(len(rows)), np.diff(first))
     label = good[owner].astype(np.int64)
     for _ in range(RELABELLINGS):
-        weights, step = fit_field(features, label, chains, weights, step)
-        found, _ = marginals(features @ weights, step, chains)
+        weights, step = fit_field(features, label, first, weights, step)
+        found, _ = marginals(features @ weights, step, first)
         worst = np.minimum.reduceat(found, first[:-1])[owner]
         label = (good[owner] | ((found > 0.5) & (found > worst))).astype(np.int64)
-    model = QualityModel(*fit_field(features, label, chains, weights, step), 1.0, 0.5)
+    model = QualityModel(*fit_field(features, label, first, weights, step), 1.0, 0.5)
     share = model.good_share(measures, length[:, 0], first)
     model.centre, model.slope = _best_cut(share, good), 12.0
     return model

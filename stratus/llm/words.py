@@ -136,6 +136,15 @@ def shingle_hashes(words: np.ndarray, first: np.ndarray, width: int) -> tuple[np
         return mix(runs[keep]), row[keep]
 
 
+def window_hashes(values: np.ndarray, width: int) -> np.ndarray:
+    """The hash of every run of `width` values, in time that doesn't depend on the width."""
+    with np.errstate(over="ignore"):
+        powers, inverse = _powers(len(values) + 1)
+        sums = np.zeros(len(values) + 1, np.uint64)
+        np.cumsum(values * powers[: len(values)], out=sums[1:])
+        return mix((sums[width:] - sums[: len(sums) - width]) * inverse[: len(sums) - width])
+
+
 #: Rows of one `shingle_sets` call at most, since a key holds the row in its top byte.
 SET_ROWS = 256
 

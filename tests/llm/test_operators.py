@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import itertools
 import os
 import random
 import zlib
@@ -10,7 +11,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import functions as F
 
-from stratus.llm import packing
+from stratus.llm import packing, quality
 from stratus.llm.decontamination import benchmark_leaks, tiles
 from stratus.llm.exact_search import largest_products
 from stratus.llm.language import language, learn_languages
@@ -115,8 +116,61 @@ def test_leaks_are_found_in_any_order(spark):
 
 def test_tiles_mark_each_word_once():
     # The item's words 0-5 stand twice in the document; the longer match wins.
-    doc, item = np.r_[0:4, 10:12], np.r_[0:4, 0:2]
-    assert tiles(doc, item, 3) == [(0, 0, 6)]
+    doc, item = np.r_[0:4, 10:12], np.r_[0:4]
+    assert tiles(doc, np.r_[0:4, 0:2], item, item, 3) == [(0, 0, 6)]
+
+
+def _plain_tiles(doc: list[int], item: list[int], width: int) -> list[tuple[int, int, int]]:
+    """Mark the longest common passage of unmarked words until none of `width` words is left."""
+    marked_doc, marked_item, found = set(), set(), []
+    while True:
+        best = (width - 1, 0, 0)
+        for d in range(len(doc)):
+            for i in range(len(item)):
+                n = 0
+                while d + n < len(doc) and i + n < len(item) and doc[d + n] == item[i + n] and d + n not in marked_doc and i + n not in marked_item:
+                    n += 1
+                if n > best[0]:
+                    best = (n, d, i)
+        if best[0] < width:
+            return found
+        n, d, i = best
+        found.append((d, i, n))
+        marked_doc.update(range(d, d + n))
+        marked_item.update(range(i, i + n))
+
+
+def test_tiles_equal_plain_greedy_tiling():
+    draw = np.random.default_rng(4)
+    for _ in range(300):
+        words, width = int(draw.integers(1, 5)), int(draw.integers(2, 5))
+        doc, item = (draw.integers(0, words, draw.integers(width, 40)).tolist() for _ in range(2))
+        runs = [np.array([sum((w + 1) * 7**k for k, w in enumerate(side[at : at + width])) for at in range(len(side) - width + 1)]) for side in (doc, item)]
+        assert tiles(np.arange(len(runs[0])), runs[0], np.arange(len(runs[1])), runs[1], width) == _plain_tiles(doc, item, width)
+
+
+def test_leaks_in_a_text_of_one_repeated_word(spark):
+    docs = spark.createDataFrame([(1, "no " * 200_000), (2, "no " * 150)], "doc_id long, text string")
+    bench = spark.createDataFrame([(7, "no " * 400), (7, "yes and " * 200), (None, "no " * 300)], "item_id long, text string")
+    found = benchmark_leaks(docs, bench).collect()
+    assert sorted((r.doc_id, r.item_words, r.matched_words) for r in found) == [(1, 300, 300), (1, 400, 400), (2, 300, 150)]
+
+
+def test_line_labels_equal_a_sum_over_all_labellings(monkeypatch):
+    monkeypatch.setattr(quality, "BLOCK", 3)
+    draw = np.random.default_rng(5)
+    first = np.array([0, 8, 8, 9, 13])
+    good, step = draw.normal(0, 2, 13), draw.normal(0, 1, (2, 2))
+    expected, steps = np.zeros(13), np.zeros((2, 2))
+    for a, b in zip(first[:-1], first[1:]):
+        labellings = list(itertools.product((0, 1), repeat=b - a))
+        weights = np.exp([sum(good[a + i] * y for i, y in enumerate(ys)) + sum(step[pair] for pair in zip(ys, ys[1:])) for ys in labellings])
+        for ys, share in zip(labellings, weights / weights.sum()):
+            expected[a:b] += share * np.array(ys)
+            for pair in zip(ys, ys[1:]):
+                steps[pair] += share
+    found, found_steps = quality.marginals(good, step, first)
+    assert np.allclose(found, expected) and np.allclose(found_steps, steps)
 
 
 def test_url_rules(spark):
@@ -176,11 +230,11 @@ def test_learned_scores_on_held_out_documents(spark):
     docs = spark.read.parquet(f"{tables('0.01')}/documents.parquet")
     labels = spark.read.parquet(f"{tables('0.01')}/labels.parquet")
     held_out = F.pmod("doc_id", F.lit(3)) == 0
-    quality, languages = learn_quality(docs.filter(~held_out), labels), learn_languages(docs.filter(~held_out), TOKENIZER)
-    scored = docs.filter(held_out).join(labels, "doc_id").select("lang", "quality", quality_score(F.col("text"), quality).alias("score"), language(F.col("text"), languages).alias("found")).collect()
+    good_lines, languages = learn_quality(docs.filter(~held_out), labels), learn_languages(docs.filter(~held_out), TOKENIZER)
+    scored = docs.filter(held_out).join(labels, "doc_id").select("lang", "quality", quality_score(F.col("text"), good_lines).alias("score"), language(F.col("text"), languages).alias("found")).collect()
     assert np.mean([(r.score >= 0.5) == (r.quality == 1) for r in scored]) > 0.93
     assert np.mean([r.found.lang_pred == r.lang for r in scored]) > 0.98
-    odd = spark.createDataFrame([*ODD, (8, "123 ...", 0)], ODD_SCHEMA).select("doc_id", quality_score(F.col("text"), quality).alias("score"), language(F.col("text"), languages).alias("found")).collect()
+    odd = spark.createDataFrame([*ODD, (8, "123 ...", 0)], ODD_SCHEMA).select("doc_id", quality_score(F.col("text"), good_lines).alias("score"), language(F.col("text"), languages).alias("found")).collect()
     assert {r.doc_id for r in odd if r.found.lang_pred == "und"} == {1, 2, 3, 8}
     assert all(0 <= r.score <= 1 and 0 <= r.found.score <= 1 for r in odd)
     assert learn_languages(docs.limit(0), TOKENIZER).languages == []
