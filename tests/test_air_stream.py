@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import json
 
+from stratus.plans.air_loads import reload_failed_days
 from stratus.plans.warehouse import Warehouse, fresh_dir
+from stratus.sources.ndjson import read_air_lines
 from stratus.streaming.air_files import ingest_new_air_files
 
 
@@ -32,3 +34,20 @@ def test_a_day_that_lands_in_two_parts_is_merged_as_a_whole(spark):
         assert [r.data_value for r in wh.facts().collect()] == [20.0]
         assert [(r.delivery_day, r.rule, r.n) for r in wh.failed_days().collect()] == [("2021-02-02", "line_count", 1)]
     assert wh.read("air_load_log", "run_id string").distinct().count() == 1
+
+
+def test_a_repaired_day_stays_repaired(spark):
+    root, checkpoint = fresh_dir(spark, "test-files"), fresh_dir(spark, "test-checkpoint")
+    wh = Warehouse.fresh(spark, "test-stream")
+    _deliver(spark, root, "2021-02-01", [_line("10"), _line("-5", 11), "{ made-up broken line"])
+    ingest_new_air_files(spark, root, checkpoint, wh, run_day="2021-02-02")
+    assert {r.delivery_day for r in wh.failed_days().collect()} == {"2021-02-01"} and wh.facts().count() == 0
+    reload_failed_days(wh, read_air_lines(spark, f"{root}/airq/*/").where("parsed"))
+    facts = wh.fact_rows().collect()
+    assert len(facts) == 1
+    _deliver(spark, root, "2021-02-02", [_line("30").replace("pm25", "pm10")])
+    ingest_new_air_files(spark, root, checkpoint, wh, run_day="2021-02-03")
+    assert wh.failed_days().count() == 0
+    assert wh.facts().count() == 2 and facts[0] in wh.fact_rows().collect()
+    logged = wh.read("air_load_log", "run_id string, delivery_day string").collect()
+    assert sorted(r.delivery_day for r in logged) == ["2021-02-01", "2021-02-01", "2021-02-02"]
