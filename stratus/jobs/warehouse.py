@@ -20,6 +20,7 @@ from stratus.plans.fetches import Selection, fetch_new_measurements as fetch_pla
 from stratus.plans.inventory import widen_air_inventory
 from stratus.plans.matching import match_air_with_weather as match_plan
 from stratus.plans.reports import air_facts, build_monthly_report as build_report_plan, materialize, weather_facts
+from stratus.plans.value_summaries import percentiles_for_period as percentiles_plan, summarise_loads
 from stratus.plans.warehouse import Warehouse, new_run_id
 from stratus.plans.weather_loads import arrived_before, arrived_from, load_weather_dimensions
 from stratus.schemas import FACT_KEY
@@ -43,6 +44,18 @@ def climate_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     return report_ops.climate_totals(wh.fact_rows(), wh.stations())
 
 
+# A year that crosses the calendar's, as seasons do.
+CLIMATE_YEAR = (dt.date(2021, 7, 1), dt.date(2022, 6, 30))
+
+
+def percentiles_for_period(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Percentiles of the daily values per country and measure from July 2021 to June 2022,
+    answered from the summaries stored per station and month."""
+    wh = loaded_warehouse(spark, tables_dir)
+    summarise_loads(wh, [r[0] for r in wh.facts().select("run_id").distinct().collect()])  # one for each load
+    return percentiles_plan(wh, *CLIMATE_YEAR)
+
+
 def link_checks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """References between warehouse tables that point nowhere."""
     wh = loaded_warehouse(spark, tables_dir)
