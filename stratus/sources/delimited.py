@@ -89,13 +89,18 @@ def read_weather_year_files(spark: SparkSession, paths: str | Sequence[str], pre
     """Headerless comma-separated weather year files into the eight positional text
     columns, plus ``src_file``: the object path from ``prefix`` on.
 
-    gzip files cannot be split, so each file is one read task; the lines are
-    spread over the cluster before any further work when there are fewer
-    files than cores.
+    gzip files cannot be split, so each file is one read task. With fewer files
+    than cores, that task only takes the lines apart; they are spread over the
+    cluster before their fields are parsed, by the rules of :func:`read_delimited`.
     """
-    df = read_delimited(spark, paths, WEATHER_CSV_COLUMNS, sep=",", header=False)
+    text = spark.read.text([paths] if isinstance(paths, str) else list(paths))
+    lines = text.select("value", F.col("_metadata.file_path").alias("_file"))
+    schema = ", ".join(f"{c} string" for c in WEATHER_CSV_COLUMNS)
+    fields = F.from_csv("value", schema, {"sep": ",", "escape": '"', "mode": "FAILFAST"})
     src = F.regexp_extract(F.col("_file"), "(" + prefix.strip("/") + "/[^/]+)$", 1)
-    return spread(df.select(*WEATHER_CSV_COLUMNS, src.alias("src_file")))
+    # Blank lines hold no row. Unlike a plain column, inline() parses every line even for a count.
+    rows = spread(lines).where(F.col("value").rlike(r"[^\x00-\x20]"))
+    return rows.select(F.inline(F.array(fields)), src.alias("src_file"))
 
 
 def quoted_line(df: DataFrame, sep: str = "|") -> F.Column:

@@ -182,3 +182,23 @@ def test_load_from_files_gates_on_line_counts(spark):
     rows = spark.createDataFrame([("2021-02-01", 1)], "delivery_day string, rows long")
     out = reconcile_counts(lines, rows, lines.select("delivery_day")).collect()[0]
     assert (out.lines, out.rows, out.passed) == (2, 1, False)
+
+
+def test_year_file_lines_are_parsed_after_they_are_spread(spark, tmp_path):
+    path = tmp_path / "wx/by_year/2022.csv.gz"
+    path.parent.mkdir(parents=True)
+    # Made-up lines, among them a blank one and one with quotes; the file is two joined gzip parts.
+    parts = ['GM1,20220101,TMAX,10,,,S,0700\n\n', '"GM ""2"", b",20220102,TMIN,-5,,, ,\n']
+    path.write_bytes(b"".join(gzip.compress(p.encode()) for p in parts))
+    rows = read_weather_year_files(spark, str(path))
+    assert rows.rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
+    text = rows._jdf.queryExecution().executedPlan().toString()
+    assert text.index("from_csv") < text.index("Exchange") and "RoundRobin" not in text
+    assert sorted(tuple(r) for r in rows.collect()) == [
+        ('GM "2", b', "20220102", "TMIN", "-5", None, None, " ", None, "wx/by_year/2022.csv.gz"),
+        ("GM1", "20220101", "TMAX", "10", None, None, "S", "0700", "wx/by_year/2022.csv.gz"),
+    ]
+    # A count needs no field, but notices a line with too few of them all the same.
+    path.write_bytes(gzip.compress(b"GM1,20220101,TMAX\n"))
+    with pytest.raises(Exception, match="(?i)malformed"):
+        read_weather_year_files(spark, str(path)).count()
