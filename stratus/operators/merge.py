@@ -35,9 +35,12 @@ def pick_first(df: DataFrame, keys: Sequence[str], order: Sequence[Column | str]
 
 
 def new_rows(batch: DataFrame, target: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Batch rows whose key is not stored in ``target`` yet; values are not compared."""
+    """Batch rows whose key is not stored in ``target`` yet; values are not compared.
+
+    The stored keys are never broadcast: sorted keys take so little room in files that
+    millions of them look small enough for it, and then fill the driver's memory."""
     keys = list(keys)
-    return batch.join(target.select(*keys), keys, "left_anti").select(*batch.columns)
+    return batch.join(target.select(*keys).hint("merge"), keys, "left_anti").select(*batch.columns)
 
 
 def fail_on_repeated_keys(df: DataFrame, keys: Sequence[str], what: str) -> DataFrame:

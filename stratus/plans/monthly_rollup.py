@@ -87,7 +87,7 @@ def update_monthly(wh: Warehouse, run_id: str) -> None:
     reported = wh.read("reports/climate_by_load", REPORT_SCHEMA).where(F.col("run_id") == run_id)
     if reported.isEmpty():
         touched = own.select("station_id", "month").distinct()
-        months = monthly_table(wh).join(touched, ["station_id", "month"], "left_semi")
+        months = monthly_table(wh).join(touched.hint("merge"), ["station_id", "month"], "left_semi")
         wh.append("reports/climate_by_load", _climate(months).withColumn("run_id", F.lit(run_id)))
     _fold(wh)
 

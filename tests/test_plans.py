@@ -45,3 +45,34 @@ def test_stored_fact_probe_prunes_years_and_days(spark):
     text = plan(new_rows(wh.fact_rows(), stored, FACT_KEY))
     assert "PartitionFilters: [isnotnull(year" in text and "= 2023)" in text
     assert "(date_" in text and ">= 2023-12-01" in text
+
+
+def test_stored_keys_are_never_broadcast(spark):
+    from stratus.operators.merge import new_rows
+
+    batch, stored = spark.range(10).toDF("k"), spark.range(3).toDF("k")
+    added = new_rows(batch, stored, ["k"])
+    assert "Broadcast" not in plan(added)
+    assert sorted(r.k for r in added.collect()) == list(range(3, 10))
+
+
+def test_loads_read_stored_tables_without_caching_them(spark, monkeypatch):
+    from pyspark.sql.classic.dataframe import DataFrame
+
+    from stratus.jobs.common import read_table
+    from stratus.plans.air_loads import load_air_quality
+    from stratus.plans.warehouse import Warehouse, fresh_dir
+    from stratus.plans.weather_loads import load_weather_facts
+    from stratus.streaming.weather_appends import stream_weather_appends
+
+    def persist(*args):
+        raise AssertionError("a whole batch was cached")
+
+    monkeypatch.setattr(DataFrame, "persist", persist)
+    wh = Warehouse.fresh(spark, "test-uncached")
+    rows = read_table(spark, tables("0.001"), "weather_rows")
+    load_weather_facts(wh, rows)
+    load_air_quality(wh, read_table(spark, tables("0.001"), "air_records"))
+    landing = fresh_dir(spark, "test-uncached-landing")
+    rows.write.parquet(f"{landing}/first")
+    stream_weather_appends(spark, f"{landing}/*", fresh_dir(spark, "test-uncached-checkpoint"), Warehouse.fresh(spark, "test-stream"))
