@@ -52,19 +52,22 @@ def _season_outliers(reach: int, times: int, least: int):
         # Whole numbers of millionths, times two for each median of an even number.
         value = np.rint(series["data_value"].to_numpy() * 1e6).astype(np.int64)
         order = np.argsort(day, kind="stable")
-        first = np.searchsorted(day[order], np.arange(366))
-        found = np.zeros((3, 365), np.int64)
-
-        def doubled_median(x: np.ndarray) -> int:
-            x = np.sort(x)
-            return int(x[(len(x) - 1) // 2] + x[len(x) // 2])
-
-        for d in np.unique(day):
-            near = np.arange(d - reach, d + reach + 1) % 365
-            window = value[order[np.concatenate([np.arange(first[n], first[n + 1]) for n in near])]]
-            middle = doubled_median(window)
-            found[:, d] = middle, doubled_median(np.abs(2 * window - middle)), len(window)
-        middle, spread, n = found[:, day]
+        held = np.bincount(day, minlength=365)
+        # One row for each day of the year with its values of all years; free places sort last.
+        free = np.iinfo(np.int64).max
+        by_day = np.full((365, held.max()), free)
+        by_day[day[order], np.arange(len(day)) - np.repeat(np.cumsum(held) - held, held)] = value[order]
+        days = np.unique(day)
+        near = (days[:, None] + np.arange(-reach, reach + 1)) % 365
+        windows, sizes = by_day[near].reshape(len(days), -1), held[near].sum(axis=1)
+
+        def doubled_medians(x: np.ndarray) -> np.ndarray:
+            x, row = np.sort(x, axis=1), np.arange(len(x))
+            return x[row, (sizes - 1) // 2] + x[row, sizes // 2]
+
+        middles = doubled_medians(windows)
+        spreads = doubled_medians(np.where(windows == free, free, np.abs(2 * windows - middles[:, None])))
+        middle, spread, n = np.stack([middles, spreads, sizes])[:, np.searchsorted(days, day)]
         far = (2 * np.abs(2 * value - middle) > times * spread) & (n >= least)
         kept = series[far].copy()
         return kept.assign(median_value=middle[far] / 2e6, mad_value=spread[far] / 4e6, n_values=n[far])
