@@ -56,6 +56,12 @@ def stored_resume_date(wh: Warehouse, history_start: str | dt.date = HISTORY_STA
     return resume_date(newest_weather_facts(wh), history_start, "noaa").collect()[0]["resume_date"]
 
 
+def _dated_since(raw: DataFrame, since: dt.date) -> DataFrame:
+    """Raw rows dated on or after ``since``, and those with an unreadable date."""
+    parsed = parse_compact_date(F.col("date_"))
+    return raw.where((parsed >= F.lit(since)) | parsed.isNull())
+
+
 def load_weather_facts(
     wh: Warehouse,
     raw: DataFrame,
@@ -77,26 +83,23 @@ def load_weather_facts(
     unreadable date stay in the batch so that the gate sees them. ``checks``
     makes further checks from the selected rows; the first that fails stops the
     load. ``resume`` is the resume date, if the caller has looked it up already.
+    ``raw`` is read once by the gate and once by the merge, so rows that are
+    costly to read are best cached by the caller.
     """
     spark = raw.sparkSession
     kpi = wh.kpi_lookup("noaa")
     start = as_date(history_start)
     resume = start if backfill else resume or stored_resume_date(wh, start)
     since = max(start, resume - dt.timedelta(days=lookback_days))
-    parsed = parse_compact_date(F.col("date_"))
-    # Gate and merge read the same batch: keep it between the two passes.
-    batch = raw.where((parsed >= F.lit(since)) | parsed.isNull()).persist()
-    try:
-        enforce_constraints(batch, kpi)
-        if checks is not None:
-            enforce_checks(run_checks(checks(batch)))
-        facts = conform_weather_facts(batch, kpi)
-        stored = wh.facts().where((F.col("source") == "noaa") & (F.col("year") >= since.year) & (F.col("date_") >= F.lit(since)))
-        added = new_rows(facts, stored, FACT_KEY)
-        run_id = new_run_id()
-        wh.append_facts(added, run_id)
-    finally:
-        batch.unpersist()
+    batch = _dated_since(raw, since)
+    enforce_constraints(batch, kpi)
+    if checks is not None:
+        enforce_checks(run_checks(checks(batch)))
+    facts = conform_weather_facts(batch, kpi)
+    stored = wh.facts().where((F.col("source") == "noaa") & (F.col("year") >= since.year) & (F.col("date_") >= F.lit(since)))
+    added = new_rows(facts, stored, FACT_KEY)
+    run_id = new_run_id()
+    wh.append_facts(added, run_id)
     return FactLoad(run_id, resume, since, wh.facts().where(F.col("run_id") == run_id).select(*FACT_COLUMNS))
 
 
@@ -234,8 +237,12 @@ def load_weather_files(
     resume = stored_resume_date(wh, start)
     since = max(start, resume - dt.timedelta(days=lookback_days))
     paths = [f"{root.rstrip('/')}/{p}" for p in backfill_year_files(since, run_date, prefix)]
-    rows = read_weather_year_files(wh.spark, paths, prefix)
-    return load_weather_facts(wh, rows, history_start, lookback_days, checks=checks, resume=resume)
+    # Compressed files are slow to read, and gate and merge both need their rows.
+    rows = _dated_since(read_weather_year_files(wh.spark, paths, prefix), since).persist()
+    try:
+        return load_weather_facts(wh, rows, history_start, lookback_days, checks=checks, resume=resume)
+    finally:
+        rows.unpersist()
 
 
 def load_dimension_files(wh: Warehouse, root: str, run_day: dt.date | None = None) -> DimensionLoad:
