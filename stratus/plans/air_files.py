@@ -49,9 +49,13 @@ def load_air_files(
     line-count check of each day to the gate, and load as
     :func:`stratus.plans.air_loads.load_air_quality` does. A line that can't be
     parsed fails its delivery day, not the others."""
-    lines = read_air_lines(spark, files_glob, prefix)
-    failed = line_count_failures(reconcile_air_files(spark, files_glob, prefix, lines))
-    return load_air_quality(wh, lines.where("parsed").select(*AIR_RECORD_SCHEMA.fieldNames()), history_start, failed)
+    # Compressed JSON is slow to read, and the load passes over it several times.
+    lines = read_air_lines(spark, files_glob, prefix).persist()
+    try:
+        failed = line_count_failures(reconcile_air_files(spark, files_glob, prefix, lines))
+        return load_air_quality(wh, lines.where("parsed").select(*AIR_RECORD_SCHEMA.fieldNames()), history_start, failed)
+    finally:
+        lines.unpersist()
 
 
 def load_air_day_folders(

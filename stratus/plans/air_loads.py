@@ -58,6 +58,8 @@ def load_air_quality(
     deliveries always win. Readings of passing days that no mean uses are kept
     in quarantine. ``extra_failed`` adds (delivery_day, rule, n) rows from
     checks made on the delivered files themselves, such as line counts.
+    ``records`` is read several times, each time only the columns needed, so
+    records that are costly to read are best cached by the caller.
     """
     return _load_readings(wh, flatten_air_records(records), history_start, checks, extra_failed)
 
@@ -75,11 +77,9 @@ def _load_readings(
     spark = wh.spark
     kpi = wh.kpi_lookup("openaq")
     checks = air_gate(history_start) if checks is None else checks
-    # The summary, both merges and the quarantine read the same rows: flatten them once.
-    flat = readings.persist()
     run_id = new_run_id()
     # One pass over the readings gives one row per delivery day.
-    summary = delivery_day_summary(flat, kpi, history_start, checks)
+    summary = delivery_day_summary(readings, kpi, history_start, checks)
     days = {r["delivery_day"]: r for r in summary.collect()}
     gate = gate_failures(spark.createDataFrame(list(days.values()), summary.schema), checks)
     if extra_failed is not None:
@@ -93,7 +93,7 @@ def _load_readings(
     earlier = wh.failed_days().join(F.broadcast(loaded), "delivery_day", "left_anti")
     failed = spark.createDataFrame([(d,) for d in sorted(failed_days)], "delivery_day string")
     # Rejected delivery days are bounded by the calendar: safe to broadcast.
-    passing = flat.join(F.broadcast(failed), "delivery_day", "left_anti")
+    passing = readings.join(F.broadcast(failed), "delivery_day", "left_anti")
 
     stations = derive_air_stations_first_delivery(passing, history_start)
     stations = new_rows(stations, wh.stations(), ["station_id"])
@@ -108,7 +108,6 @@ def _load_readings(
     wh.replace_quarantine(unused, delivered - failed_days, run_id)
     # Days count as repaired once all of them is written.
     wh.replace("failed_days", earlier.unionByName(spark.createDataFrame(failures, gate.schema)))
-    flat.unpersist()
 
     new_stations = wh.read("stations", "delivery_day string, run_id string").where(F.col("run_id") == run_id)
     counts = [dict(df.groupBy("delivery_day").count().collect()) for df in (new_stations, added)]
