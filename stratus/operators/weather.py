@@ -58,7 +58,7 @@ def conform_weather_facts(
         .otherwise(F.col("id"))
         .alias("station_id"),
         F.lit(WEATHER_SOURCE).alias("source"),
-        F.when(date.isNull(), _fail("invalid weather date: ", F.col("date_"))).otherwise(date).alias("date_"),
+        F.coalesce(date, _fail("invalid weather date: ", F.col("date_"))).alias("date_"),
         "common_kpi_name",
         "common_unit",
         F.when(text.isNotNull() & ~is_integer_text(text), _fail("invalid weather value: ", text))

@@ -58,8 +58,7 @@ def stored_resume_date(wh: Warehouse, history_start: str | dt.date = HISTORY_STA
 
 def _dated_since(raw: DataFrame, since: dt.date) -> DataFrame:
     """Raw rows dated on or after ``since``, and those with an unreadable date."""
-    parsed = parse_compact_date(F.col("date_"))
-    return raw.where((parsed >= F.lit(since)) | parsed.isNull())
+    return raw.where(F.coalesce(parse_compact_date(F.col("date_")) >= F.lit(since), F.lit(True)))
 
 
 def load_weather_facts(
