@@ -200,7 +200,12 @@ def air_redeliveries_ignored(flat: DataFrame, kpi: DataFrame, start: str) -> Dat
 
 
 def _air_station_rows(flat: DataFrame, start: str) -> DataFrame:
-    return within_history(flat, start).where(has_station_key()).select(
+    """The stations named by each delivery day's readings. A station's readings repeat the
+    same few texts, so they are made distinct before any is parsed or hashed. They are also
+    dealt out again, since Spark drops a distinct whose rows go straight into a minimum."""
+    texts = within_history(flat, start).where(has_station_key())
+    texts = texts.select("delivery_day", "location", "city", "country", "latitude", "longitude").distinct().hint("rebalance")
+    return texts.select(
         "delivery_day",
         air_station_key(F.col("location"), F.col("city"), F.col("country")).alias("station_id"),
         F.lit(AIR_SOURCE).alias("source"),

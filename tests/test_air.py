@@ -150,3 +150,11 @@ def test_reject_reasons_take_the_first_failure(spark):
 def test_history_cut_uses_the_utc_day_text(spark, day_text, kept):
     df = flat(air_records(spark, [air_record(utc=day_text)]))
     assert air.within_history(df, START).count() == (1 if kept else 0)
+
+
+def test_station_texts_are_made_distinct_before_they_are_parsed(spark):
+    flat = air.flatten_air_records(air_records(spark, [air_record(), air_record(value="12")]))
+    stations = air.derive_air_stations_first_delivery(flat, "2021-02-01")
+    assert stations.count() == 1
+    plan = stations._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Aggregate") == 2 and "md5" not in plan[plan.rindex("Aggregate") :]
