@@ -260,12 +260,16 @@ def reconcile_counts(lines_by_file: DataFrame, rows_by_file: DataFrame, files: D
     ``files`` lists every delivered file with its ``delivery_day`` (so that a
     day of empty files still appears with 0 lines); ``lines_by_file`` and
     ``rows_by_file`` carry ``delivery_day`` and counts ``lines`` and ``rows``.
+    One table may carry both, which then is read only once.
     Counting starts at zero and no line is taken as a header.
     """
-    days = files.select("delivery_day").distinct()
-    lines = lines_by_file.groupBy("delivery_day").agg(F.sum("lines").alias("lines"))
-    rows = rows_by_file.groupBy("delivery_day").agg(F.sum("rows").alias("rows"))
-    out = days.join(lines, "delivery_day", "left").join(rows, "delivery_day", "left")
+    out = files.select("delivery_day").distinct()
+    if rows_by_file is lines_by_file:
+        sums = [lines_by_file.groupBy("delivery_day").agg(F.sum("lines").alias("lines"), F.sum("rows").alias("rows"))]
+    else:
+        sums = [df.groupBy("delivery_day").agg(F.sum(n).alias(n)) for df, n in ((lines_by_file, "lines"), (rows_by_file, "rows"))]
+    for counts in sums:
+        out = out.join(counts, "delivery_day", "left")
     out = out.select(
         "delivery_day",
         F.coalesce(F.col("lines"), F.lit(0)).cast("bigint").alias("lines"),

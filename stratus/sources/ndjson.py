@@ -14,10 +14,11 @@ from stratus.schemas import AIR_JSON_SCHEMA, AIR_RECORD_SCHEMA
 def delivery_columns(path: Column, prefix: str) -> list[Column]:
     """``delivery_day`` (the day folder) and ``file_name`` (the object path from
     ``prefix`` on) of a delivered file's full path."""
-    p = prefix.strip("/")
+    day_and_file = F.substring_index(path, "/", -2)
+    name = F.concat(F.lit(prefix.strip("/") + "/"), day_and_file)
     return [
-        F.regexp_extract(path, "/([^/]+)/[^/]+$", 1).alias("delivery_day"),
-        F.regexp_extract(path, "(" + p + "/[^/]+/[^/]+)$", 1).alias("file_name"),
+        F.substring_index(day_and_file, "/", 1).alias("delivery_day"),
+        F.when(path.endswith(name), name).otherwise("").alias("file_name"),
     ]
 
 

@@ -112,6 +112,14 @@ def test_day_folders_take_the_previous_day(spark):
     assert got == ["2022-06-01", "2022-06-02"]
 
 
+
+def test_lines_and_records_are_counted_in_one_scan(spark):
+    root = local(fresh_dir(spark, "test-one-scan"))
+    _write_gzip(f"{root}/airq/2021-02-01/a.ndjson.gz", _air_line() + "\n")
+    plan = reconcile_air_files(spark, f"{root}/airq/*")._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("] text") == 1
+
+
 def test_reconcile_counts_start_at_zero(spark):
     root = local(fresh_dir(spark, "test-reconcile"))
     _write_gzip(f"{root}/airq/2021-02-01/a.ndjson.gz", _air_line() + "\n" + _air_line() + "\n")
