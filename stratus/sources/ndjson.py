@@ -58,8 +58,9 @@ def parse_air_lines(text: DataFrame, prefix: str = "airq") -> DataFrame:
 
 
 def day_folders_glob(root: str, folders: Sequence[str]) -> str:
-    """One glob over the files directly under the given day folders of ``root``."""
-    return f"{root.rstrip('/')}/{{{','.join(folders)}}}/*"
+    """One glob for the given day folders of ``root``. Spark reads the files directly under a
+    folder, and lists folders much faster than files that are named one by one."""
+    return f"{root.rstrip('/')}/{{{','.join(folders)}}}"
 
 
 def read_air_day_folders(

@@ -111,6 +111,9 @@ def test_day_folders_take_the_previous_day(spark):
     got = sorted(r.delivery_day for r in read_air_day_folders(spark, root, "2022-06-02", "2022-06-03").collect())
     assert got == ["2022-06-01", "2022-06-02"]
 
+    # Only files directly under a day's folder belong to it.
+    _write_gzip(f"{root}/airq/2022-06-01/kept/y.ndjson.gz", _air_line() + "\n")
+    assert read_air_day_folders(spark, root, "2022-06-02", "2022-06-03").count() == 2
 
 
 def test_lines_and_records_are_counted_in_one_scan(spark):
