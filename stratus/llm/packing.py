@@ -80,8 +80,8 @@ def _document_frequencies(size: int):
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found = np.zeros(size, np.int64)
         for batch in batches:
-            if len(batch):
-                found += np.bincount(_terms(*_ids(batch.column("ids")), size)[1], minlength=size)
+            for part in chunks(batch, "ids"):
+                found += np.bincount(_terms(*_ids(part.column("ids")), size)[1], minlength=size)
         term = np.flatnonzero(found)
         yield pa.RecordBatch.from_arrays([pa.array(term), pa.array(found[term])], ["term", "n"])
 
@@ -150,9 +150,9 @@ def subject_shards(points: np.ndarray, directions: np.ndarray, thresholds: np.nd
 def _points(idf: np.ndarray, average: float):
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            if len(batch):
-                points = subjects(*_ids(batch.column("ids")), np.asarray(batch.column("slot")), idf, average)
-                yield pa.RecordBatch.from_arrays([batch.column("slot"), batch.column("length"), pa.array([p.tobytes() for p in points], pa.binary())], ["slot", "length", "point"])
+            for part in chunks(batch, "ids"):
+                points = subjects(*_ids(part.column("ids")), np.asarray(part.column("slot")), idf, average)
+                yield pa.RecordBatch.from_arrays([part.column("slot"), part.column("length"), pa.array([p.tobytes() for p in points], pa.binary())], ["slot", "length", "point"])
 
     return place
 
@@ -160,9 +160,9 @@ def _points(idf: np.ndarray, average: float):
 def _sharder(idf: np.ndarray, average: float, tree: tuple[np.ndarray, np.ndarray]):
     def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            if len(batch):
-                points = subjects(*_ids(batch.column("ids")), np.asarray(batch.column("slot")), idf, average)
-                yield batch.append_column("shard", pa.array(subject_shards(points, *tree)))
+            for part in chunks(batch, "ids"):
+                points = subjects(*_ids(part.column("ids")), np.asarray(part.column("slot")), idf, average)
+                yield part.append_column("shard", pa.array(subject_shards(points, *tree)))
 
     return assign
 

@@ -13,6 +13,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 CHUNK_BYTES = 1 << 20
 _BASE = np.uint64(0x9E3779B97F4A7C13)
@@ -73,19 +74,20 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 @lru_cache
 def return_freed_memory() -> None:
-    """Have the C library give large freed arrays back at once. It otherwise keeps more and more
-    of them, and Spark uses a Python worker for one stage after another."""
+    """Have the C library give large freed arrays back at once, those of Arrow too. Both otherwise
+    keep more and more of them, and Spark uses a Python worker for one stage after another."""
     try:
         ctypes.CDLL(None).mallopt(-3, 1 << 20)  # M_MMAP_THRESHOLD
     except (AttributeError, OSError):
-        pass  # another C library
+        return  # another C library
+    pa.set_memory_pool(pa.system_memory_pool())
 
 
 def chunks(batch: pa.RecordBatch, column: str, size: int = CHUNK_BYTES, rows: int = 1 << 30) -> Iterator[pa.RecordBatch]:
-    """Slices of a batch with at most `rows` rows and `size` bytes of text each; a longer
-    text stands alone."""
+    """Slices of a batch with at most `rows` rows and `size` bytes of a text or binary column
+    each; a longer value stands alone."""
     return_freed_memory()
-    _, offsets = text_bytes(batch.column(column))
+    offsets = np.cumsum(np.r_[0, np.asarray(pc.binary_length(batch.column(column)).fill_null(0), np.int64)])
     start = 0
     while start < len(batch):
         end = max(start + 1, int(np.searchsorted(offsets, offsets[start] + size, "right")) - 1)

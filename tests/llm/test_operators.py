@@ -5,6 +5,7 @@ from __future__ import annotations
 import itertools
 import os
 import random
+import tracemalloc
 import zlib
 
 import numpy as np
@@ -76,6 +77,17 @@ def test_packing_finds_neighbours_in_a_corpus_of_many_shards(spark, monkeypatch)
     assert len(pairs) > 400 and np.mean([a == b for a, b in pairs]) > 0.6
 
 
+def test_terms_of_many_documents_are_counted_in_little_memory():
+    ids = np.arange(1000, dtype="<u4").tobytes()
+    batch = pa.RecordBatch.from_arrays([pa.array([ids] * 4000, pa.binary())], ["ids"])
+    tracemalloc.start()
+    (found,) = packing._document_frequencies(1000)(iter([batch]))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert found.column("n").to_pylist() == [4000] * 1000
+    assert peak < 2 * batch.nbytes
+
+
 def test_equal_documents_fill_shards_evenly():
     ids, first = np.tile(np.arange(5), 2000), np.arange(0, 10_001, 5)
     points = packing.subjects(ids, first, np.arange(2000), np.ones(10, np.float32), 5.0)
