@@ -1,8 +1,11 @@
-"""Spread rows of poorly splittable inputs over the cluster."""
+"""Spread rows of poorly splittable inputs over the cluster, and list many files at once."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -22,3 +25,16 @@ def spread(df: DataFrame) -> DataFrame:
     if df.rdd.getNumPartitions() < target:
         return df.withColumn("_row", F.monotonically_increasing_id()).repartition(target, "_row").drop("_row")
     return df
+
+
+@contextmanager
+def few_listing_tasks(spark: SparkSession) -> Iterator[None]:
+    """Have Spark list files with a few tasks for each core. By default each folder or file gets
+    a task of its own, which takes much longer to start than to run."""
+    key = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+    usual = spark.conf.get(key)
+    spark.conf.set(key, 4 * spark.sparkContext.defaultParallelism)
+    try:
+        yield
+    finally:
+        spark.conf.set(key, usual)

@@ -13,6 +13,7 @@ from stratus.plans.air_loads import AIR_HISTORY_START, load_air_quality
 from stratus.plans.warehouse import Warehouse
 from stratus.schemas import AIR_RECORD_SCHEMA
 from stratus.sources.ndjson import parse_air_lines
+from stratus.sources.parallelism import few_listing_tasks
 
 LANDED_SCHEMA = StructType([*AIR_RECORD_SCHEMA.fields, StructField("parsed", BooleanType()), StructField("batch", LongType())])
 # What each landed batch holds of each delivery day, and what of it a warehouse has merged.
@@ -53,20 +54,20 @@ def ingest_new_air_files(
 
     def land(batch: DataFrame, epoch_id: int) -> None:
         # A repeated micro-batch has the same number and replaces its own folder.
-        out = batch.hint("rebalance", "delivery_day").sortWithinPartitions("delivery_day")
-        out.write.mode("overwrite").parquet(f"{landed}/batch={epoch_id}")
+        batch.write.mode("overwrite").parquet(f"{landed}/batch={epoch_id}")
         stored = batch.sparkSession.read.schema(LANDED_SCHEMA).parquet(f"{landed}/batch={epoch_id}")
         days = stored.groupBy("delivery_day").agg(F.count("*").alias("lines"), F.count_if("parsed").alias("rows"))
         days.write.mode("overwrite").parquet(f"{landed}-days/batch={epoch_id}")
 
-    query = (
-        air_line_stream(spark, root, prefix)
-        .writeStream.foreachBatch(land)
-        .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start()
-    )
-    query.awaitTermination()
+    with few_listing_tasks(spark):
+        query = (
+            air_line_stream(spark, root, prefix)
+            .writeStream.foreachBatch(land)
+            .option("checkpointLocation", checkpoint)
+            .trigger(availableNow=True)
+            .start()
+        )
+        query.awaitTermination()
     merge_complete_days(wh, landed, as_date(run_day) if run_day else dt.datetime.now(dt.timezone.utc).date(), history_start)
 
 

@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import gzip
 import json
+import os
+import uuid
 
 from stratus.plans.air_loads import reload_failed_days
 from stratus.plans.warehouse import Warehouse, fresh_dir
@@ -51,3 +54,35 @@ def test_a_repaired_day_stays_repaired(spark):
     assert wh.facts().count() == 2 and facts[0] in wh.fact_rows().collect()
     logged = wh.read("air_load_log", "run_id string, delivery_day string").collect()
     assert sorted(r.delivery_day for r in logged) == ["2021-02-01", "2021-02-01", "2021-02-02"]
+
+
+def _last_job(spark) -> int:
+    """The number of a job run just now."""
+    group = uuid.uuid4().hex
+    spark.sparkContext.setJobGroup(group, "")
+    spark.range(1).count()
+    return max(spark.sparkContext.statusTracker().getJobIdsForGroup(group))
+
+
+def _stages_after(spark, last_job: int) -> list[int]:
+    """Numbers of tasks of all stages after a job."""
+    tracker, tasks, job = spark.sparkContext.statusTracker(), [], last_job + 1
+    while (info := tracker.getJobInfo(job)) is not None:
+        stages = [tracker.getStageInfo(s) for s in info.stageIds]
+        tasks += [s.numTasks for s in stages if s is not None]
+        job += 1
+    return tasks
+
+
+def test_many_files_are_listed_by_a_few_tasks(spark, tmp_path):
+    files = 5 * spark.sparkContext.defaultParallelism + 32
+    for i in range(files):
+        os.makedirs(folder := tmp_path / "airq" / f"2021-03-{i % 28 + 1:02d}", exist_ok=True)
+        with gzip.open(folder / f"{i}.ndjson.gz", "wt", encoding="utf-8") as out:
+            out.write(_line(str(i)))
+    last = _last_job(spark)
+    wh = Warehouse.fresh(spark, "test-stream")
+    ingest_new_air_files(spark, f"file://{tmp_path}", fresh_dir(spark, "test-checkpoint"), wh, run_day="2021-04-01")
+    tasks = _stages_after(spark, last)
+    assert tasks and max(tasks) < files
+    assert sum(r.readings for r in wh.read("air_load_log", "readings long").collect()) == files
