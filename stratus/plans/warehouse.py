@@ -263,7 +263,7 @@ class Warehouse:
         breaks off leaves the quarantine as it was."""
         year = F.substring("delivery_day", 1, 4).alias("delivery_year")
         out = readings.select(*FLAT_AIR_COLUMNS, "reasons", F.lit(run_id).alias("run_id"), year)
-        out = out.hint("rebalance", "delivery_year").sortWithinPartitions("delivery_year", "delivery_day")
+        # Whole readings are wide, so they are written where they were read, without a shuffle.
         self.append("quarantine", out, partition_by=("delivery_year",))
         self.append("quarantine_days", self.spark.createDataFrame([(d, run_id) for d in sorted(days)], QUARANTINE_DAYS_SCHEMA))
 

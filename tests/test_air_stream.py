@@ -7,10 +7,14 @@ import json
 import os
 import uuid
 
+from pyspark.sql import functions as F
+
+from stratus.operators.air import flatten_air_records
 from stratus.plans.air_loads import reload_failed_days
 from stratus.plans.warehouse import Warehouse, fresh_dir
 from stratus.sources.ndjson import read_air_lines
 from stratus.streaming.air_files import ingest_new_air_files
+from tests.rows import air_record, air_records
 
 
 def _line(value: str, hour: int = 10) -> str:
@@ -86,3 +90,13 @@ def test_many_files_are_listed_by_a_few_tasks(spark, tmp_path):
     tasks = _stages_after(spark, last)
     assert tasks and max(tasks) < files
     assert sum(r.readings for r in wh.read("air_load_log", "readings long").collect()) == files
+
+
+def test_readings_go_to_the_quarantine_without_a_shuffle(spark):
+    wh = Warehouse.fresh(spark, "test-quarantine")
+    readings = flatten_air_records(air_records(spark, [air_record(), air_record(day="2022-01-01")]))
+    last = _last_job(spark)
+    wh.replace_quarantine(readings.withColumn("reasons", F.array(F.lit("unmapped"))), ["2021-02-01", "2022-01-01"], "run")
+    # One stage writes the readings, one the list of days.
+    assert len(_stages_after(spark, last)) == 2
+    assert sorted(r.delivery_day for r in wh.quarantine().collect()) == ["2021-02-01", "2022-01-01"]
